@@ -11,7 +11,10 @@ def test_due_reminders_b(spark, sf001):
 
 
 def test_due_today(spark, sf001):
-    assert_same(reminders.due_today(spark, sf001), sf001, _sql.load("due_today"))
+    # The small tables have no portfolio-140 instalment due on the default run date,
+    # so the list is checked on a day that has some.
+    sql = _sql.load("due_today").replace("2024-06-28", "2024-06-27")
+    assert_same(reminders.due_today(spark, sf001, as_of="2024-06-27"), sf001, sql)
 
 
 def test_broken_agreements(spark, sf001):
