@@ -23,10 +23,6 @@ from arrears.settings import MESSAGE_KEY_KEY, message_key, run_date, to_datetime
 from arrears.sources.sinks import write_delimited
 from arrears.sources.tables import tables
 
-# The ASCII key of the bundled demonstration message tables; real deployments
-# configure their own through the session or the environment.
-DEMO_TABLES_KEY = "chave-sintetica-32bytes-demo-k01"
-
 # Encrypted message fields and the names of their plaintexts.
 ENCRYPTED = {"contract": "contrato", "cpf_cnpj_receiver": "cpf", "area_code": "ddd", "phone": "telefone", "text": "texto"}
 
@@ -38,11 +34,7 @@ PROFILE_COLUMNS = ["segmento", "contrato", "id_contrato", "nome", "dias_atraso",
 
 
 def resolve_key(spark: SparkSession, key=None) -> bytes:
-    if key is None and not spark.conf.get(MESSAGE_KEY_KEY, None):
-        import os
-
-        if not os.environ.get("ARREARS_MESSAGE_KEY"):
-            key = DEMO_TABLES_KEY
+    """The message key (argument, session setting, then environment), hidden from plans."""
     raw = message_key(spark, key)
     protect_key(spark, raw)
     return raw

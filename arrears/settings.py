@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 # Session keys this library reads.
 RUN_DATE_KEY = "arrears.as_of"
 OUTPUT_DIR_KEY = "arrears.output.dir"
-MESSAGE_KEY_KEY = "arrears.message.key"
+MESSAGE_KEY_KEY = "arrears.message.secret"  # "secret" keeps it under Spark's default redaction
 MESSAGE_KEY_ENV = "ARREARS_MESSAGE_KEY"
 
 # Run date used when neither the caller nor the session names one; it is the

@@ -11,7 +11,10 @@ from pathlib import Path
 
 import pytest
 
-from arrears.settings import build_session
+from arrears.settings import MESSAGE_KEY_KEY, build_session
+
+# Published demonstration key under which the bundled message tables are encrypted.
+DEMO_MESSAGE_KEY = "chave-sintetica-32bytes-demo-k01"
 
 
 def data_root() -> Path:
@@ -32,6 +35,8 @@ def spark():
             "spark.checkpoint.dir": f"{scratch}/checkpoints",
             "spark.driver.memory": "4g",
             "spark.sql.session.timeZone": "UTC",
+            "spark.ui.showConsoleProgress": "false",
+            MESSAGE_KEY_KEY: DEMO_MESSAGE_KEY,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -36,12 +36,14 @@ def _norm(v):
     return v
 
 
-def duck(root: str, sql: str):
+def duck(root: str, sql: str, extra: dict | None = None):
     con = duckdb.connect()
     for t in TABLES:
         p = Path(root) / f"{t}.parquet"
         if p.exists():
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
+    for name, path in (extra or {}).items():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}/*.parquet')")
     rel = con.sql(sql)
     cols = list(rel.columns)
     rows = rel.fetchall()
@@ -53,9 +55,9 @@ def rows_of(df):
     return df.columns, [tuple(r) for r in df.collect()]
 
 
-def assert_same(df, root: str, sql: str, allow_empty: bool = False):
+def assert_same(df, root: str, sql: str, allow_empty: bool = False, extra: dict | None = None):
     scols, srows = rows_of(df)
-    dcols, drows = duck(root, sql)
+    dcols, drows = duck(root, sql, extra)
     assert [c.lower() for c in scols] == [c.lower() for c in dcols], (scols, dcols)
     s = Counter(tuple(_norm(v) for v in r) for r in srows)
     d = Counter(tuple(_norm(v) for v in r) for r in drows)
