@@ -145,12 +145,12 @@ def contacts_b(t) -> tuple[DataFrame, DataFrame, DataFrame]:
     clean_phones = tagged.filter(F.col("_reason").isNull()).select(
         "cd_contrato", "ddd", "numero", full_phone("ddd", "numero").alias("fone"), "movel", "ativo", "bom",
         "confirmado", "dt_ult_cpc", "pontuacao",
-    ).distinct()
+    )
     emails = rows.filter(F.col("canal") == "EMAIL").select(
         "cd_contrato", F.lower(trim_ws("endereco")).alias("email"), "ativo", "bom", "confirmado")
     email_reason = F.when(~F.coalesce(F.col("email").rlike("^[^@]+@[^@]+$"), F.lit(False)), F.lit("email invalido"))
     etagged = emails.withColumn("_reason", email_reason)
-    clean_emails = etagged.filter(F.col("_reason").isNull()).drop("_reason").distinct()
+    clean_emails = etagged.filter(F.col("_reason").isNull()).drop("_reason")
     other = rows.filter(~F.coalesce(F.col("canal").isin("FONE", "EMAIL"), F.lit(False))).select(
         "cd_contrato", F.lit("canal desconhecido").alias("motivo"))
     quarantine = (
@@ -188,7 +188,7 @@ def messages_clean(spark: SparkSession, t, key=None) -> tuple[DataFrame, DataFra
     k = resolve_key(spark, key)
     dec = decrypt_fields(t.mensagem, k)
     failed = F.filter(
-        F.array(*[F.when(F.col(src).isNotNull() & F.col(f"_p_{dst}").isNull(), F.lit(dst)) for src, dst in ENCRYPTED.items()]),
+        F.array(*[F.when(F.col(src).isNotNull() & F.col(f"_p_{dst}").isNull(), F.lit(src)) for src, dst in ENCRYPTED.items()]),
         lambda x: x.isNotNull(),
     )
     tagged = dec.withColumn("_failed", failed)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from arrears.functions.crypto import decrypt_text, encrypt_text
-from arrears.plans import _sql, messages
+from arrears.plans import _sql, ingest, messages
 from tests.oracle import assert_same
 
 # AES-256 known answer (FIPS-197, appendix C.3): key 00..1f, block 00112233..ff.
@@ -68,9 +68,9 @@ def plaintext_views(spark, sf001, tmp_path_factory):
     return views
 
 
-@pytest.mark.parametrize("name", ["message_report_daily", "message_report_period"])
+@pytest.mark.parametrize("name", ["message_report_daily", "message_report_period", "ingest_messages"])
 def test_reports_match_sql_over_plaintext(spark, sf001, plaintext_views, name):
-    job = getattr(messages, name)
+    job = getattr(ingest if name.startswith("ingest") else messages, name)
     sql = _sql.load(name, _sql.PLAINTEXT)
     n = assert_same(job(spark, sf001), sf001, sql, allow_empty=True, extra=plaintext_views[sf001])
     if n == 0:
@@ -97,3 +97,15 @@ def test_enrichment_audit_agrees_with_report(spark, sf001):
     matched = audit["casados_a"] + audit["casados_so_b"]
     assert matched == report.filter(F.col("id_contrato").isNotNull()).count()
     assert set(audit) >= {f"preenchido_b_{c}" for c in messages.PROFILE_COLUMNS}
+
+
+def test_message_quarantine_names_fields_not_values(spark, sf001):
+    from arrears.sources.tables import tables
+
+    clean, bad = ingest.messages_clean(spark, tables(spark, sf001))
+    total = duckdb.sql(f"SELECT count(*) FROM read_parquet('{sf001}/mensagem.parquet')").fetchall()[0][0]
+    assert clean.count() + bad.count() == total
+    assert bad.count() > 0
+    assert bad.columns == ["id_message", "campos"]
+    fields = {f for r in bad.collect() for f in r["campos"].split(",")}
+    assert fields <= set(messages.ENCRYPTED)

@@ -90,5 +90,11 @@ def test_matches_reference_sql(spark, name):
         assert_same(JOBS[name](spark, big), big, sql)
 
 
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_sql_on_odd_rows(spark, odd, name):
+    """The small copy with NULLs, repeated rows and repeated keys."""
+    assert_same(JOBS[name](spark, odd), odd, _sql.load(name), allow_empty=True)
+
+
 def test_every_sql_file_has_a_job():
     assert set(_sql.available()) <= set(JOBS)
