@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from arrears.functions.columns import ts_micros
+from arrears.settings import shared_dir
 
 
 @dataclass(frozen=True)
@@ -99,15 +100,62 @@ def top1(df: DataFrame, keys: list[str], order) -> DataFrame:
     return best.select(*keys, *[F.col(f"_best._row.{c}").alias(c) for c in payload])
 
 
-def rank_within(df: DataFrame, keys: list[str], order, name: str = "rank") -> DataFrame:
-    """Number each key's rows 1, 2, ... by ``order`` (ties broken by the order's last key)."""
-    w = Window.partitionBy(*keys).orderBy(*[o.sort_column() for o in _as_orders(order)])
-    return df.withColumn(name, F.row_number().over(w))
+def _materialised_positions(ordered: DataFrame) -> DataFrame:
+    """Tag each row with its partition and its index inside it, written once to the checkpoint folder.
+
+    Range-partition bounds come from a sample whose seed changes with every
+    evaluation, so the positions are checkpointed (cutting the lineage) before
+    two branches read them.
+    """
+    shared_dir(ordered.sparkSession)
+    tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
+        "_idx", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    )
+    return tagged.checkpoint(eager=True)
+
+
+def rank_within(df: DataFrame, keys: list[str], order, name: str = "rank", partitions: int | None = None) -> DataFrame:
+    """Number each key's rows 1, 2, ... by ``order``, which must end in a column unique within the key.
+
+    A window would sort all of a key's rows in one task. Here rows are
+    range-partitioned on (keys, order) instead, so a hot key spreads over many
+    tasks. Inside a partition a key's rows are contiguous, so a row's rank is
+    its index in the partition minus the index of its key's first row there,
+    plus the key's rows in earlier partitions. Those offsets come from a window
+    over one row per (partition, key), at most one row per partition for any
+    key. Falls back to a window when an order key cannot be encoded.
+    """
+    orders = _as_orders(order)
+    fields = _ascending_fields(df, orders)
+    if fields is None:
+        w = Window.partitionBy(*keys).orderBy(*[o.sort_column() for o in orders])
+        return df.withColumn(name, F.row_number().over(w))
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    columns = df.columns
+    encoded = [f"_{kind}{i}" for i in range(len(orders)) for kind in ("n", "k")]
+    sort_cols = [*keys, *encoded]
+    ordered = df.select("*", *fields).repartitionByRange(n_parts, *sort_cols).sortWithinPartitions(*sort_cols)
+    tagged = _materialised_positions(ordered)
+    per_part = tagged.groupBy("_pid", *keys).agg(F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
+    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select(
+        F.col("_pid").alias("_opid"), *[F.col(k).alias(f"_g{j}") for j, k in enumerate(keys)], "_first",
+        F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_off"),
+    )
+    cond = tagged["_pid"] == offsets["_opid"]
+    for j, k in enumerate(keys):
+        cond = cond & tagged[k].eqNullSafe(offsets[f"_g{j}"])
+    joined = tagged.join(offsets, cond, "inner")
+    rank = (F.col("_off") + F.col("_idx") - F.col("_first") + 1).cast("int")
+    return joined.select(*[F.col(c) for c in columns], rank.alias(name))
 
 
 def top_n(df: DataFrame, keys: list[str], order, n: int, name: str = "rank") -> DataFrame:
-    """The first ``n`` rows per key with their rank; a limit per map task runs before the shuffle."""
-    return rank_within(df, keys, order, name).filter(F.col(name) <= n)
+    """The first ``n`` rows per key with their rank; a limit per map task runs before the shuffle,
+    so a hot key sends at most ``n`` rows per task."""
+    w = Window.partitionBy(*keys).orderBy(*[o.sort_column() for o in _as_orders(order)])
+    return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= n)
 
 
 def top_n_distinct(df: DataFrame, keys: list[str], value: str, order, n: int, name: str = "rank") -> DataFrame:
@@ -158,9 +206,7 @@ def assign_batches(df: DataFrame, order: list[str], size: int, batch: str = "lot
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     cols = [F.col(c) for c in order]
     ordered = df.repartitionByRange(n_parts, *cols).sortWithinPartitions(*cols)
-    tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_idx", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    )
+    tagged = _materialised_positions(ordered)
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(
         "_pid",

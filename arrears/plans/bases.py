@@ -17,7 +17,7 @@ from arrears.functions import labels as L
 from arrears.functions.columns import between_times, date_lit, days_since, full_phone, phone_type, tax_id_key, within_days
 from arrears.operators.joins import latest_with_ties
 from arrears.plans.aging import UNPAID, next_instalment, oldest_unpaid
-from arrears.plans.contacts import best_email, rank_contract_phones
+from arrears.plans.contacts import best_email, top_contract_phone
 from arrears.plans.reminders import latest_phone_for
 from arrears.settings import run_date, to_datetime
 from arrears.sources.sinks import write_snapshot
@@ -69,11 +69,8 @@ def portfolio_master(spark: SparkSession, source, as_of=None) -> DataFrame:
         (F.col("canal") == "FONE") & F.col("ddd").isNotNull() & F.col("numero").isNotNull()
     ).select("cd_contrato", "ddd", "numero", "cd_tipo_fone", "confirmado", "pontuacao", "dt_ult_cpc")
     active_ids = contracts.filter(F.col("ativo") == 1).select("cd_contrato")
-    top_phone = (
-        rank_contract_phones(phones.join(active_ids, "cd_contrato", "left_semi"))
-        .filter(F.col("rank") == 1)
-        .select("cd_contrato", "telefone", L.decode("cd_tipo_fone", L.PHONE_TYPE_B).alias("_tipo"))
-    )
+    top_phone = top_contract_phone(phones.join(active_ids, "cd_contrato", "left_semi")).select(
+        "cd_contrato", "telefone", L.decode("cd_tipo_fone", L.PHONE_TYPE_B).alias("_tipo"))
     emails = best_email(t.cadcontato.join(ids, "cd_contrato", "left_semi")).select("cd_contrato", "email")
     upcoming = next_instalment(instalments, d).select(
         "cd_contrato", F.col("numero_prestacao").alias("proxima_prestacao"),

@@ -115,13 +115,21 @@ def contact_priority():
     ]
 
 
-def rank_contract_phones(phones: DataFrame) -> DataFrame:
-    """One row per (contract, phone string), the best entry supplying its attributes,
-    numbered by contact priority within the contract."""
+def distinct_contract_phones(phones: DataFrame) -> DataFrame:
+    """One row per (contract, phone string); the best-ranked entry supplies its attributes."""
     rows = phones.withColumn("telefone", full_phone("ddd", "numero"))
     tie = [desc("dt_ult_cpc"), asc("cd_tipo_fone"), asc("ddd"), asc("numero")]
-    best = top1(rows, ["cd_contrato", "telefone"], contact_priority()[:-1] + tie)
-    return rank_within(best, ["cd_contrato"], contact_priority())
+    return top1(rows, ["cd_contrato", "telefone"], contact_priority()[:-1] + tie)
+
+
+def rank_contract_phones(phones: DataFrame) -> DataFrame:
+    """Distinct phones of each contract numbered by contact priority."""
+    return rank_within(distinct_contract_phones(phones), ["cd_contrato"], contact_priority())
+
+
+def top_contract_phone(phones: DataFrame) -> DataFrame:
+    """Each contract's first phone by contact priority (an aggregate, no full ranking)."""
+    return top1(distinct_contract_phones(phones), ["cd_contrato"], contact_priority())
 
 
 def ranked_contacts_b(spark: SparkSession, source) -> DataFrame:

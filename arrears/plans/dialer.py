@@ -18,7 +18,6 @@ from arrears.functions.columns import dpd_between, days_since, full_phone, money
 from arrears.operators.joins import exclude_blocked
 from arrears.operators.ranking import asc, desc, rank_within, to_slots, top1, top_n, top_n_distinct
 from arrears.operators.select import conform_layout
-from arrears.operators.sets import union_by_priority
 from arrears.plans.contacts import emails_by_person
 from arrears.settings import run_date
 from arrears.sources.tables import tables
@@ -81,8 +80,9 @@ def ivr_message(spark: SparkSession, source, as_of=None, n: int = 10) -> DataFra
              days_since("prim_venc_original", d).alias("dias_atraso"))
     ranked = dialer_phones(contracts, t.telefone, t.telefone_bloqueado, n)
     rows, names = _with_slots(contracts, ranked, n)
-    by_portfolio = [rows.filter(F.col("id_carteira") == p) for p in (110, 115)]
-    chosen = union_by_priority(by_portfolio, ["num_contrato"], ["id_contr"])
+    # One row per contract number: portfolio 110 before 115, then the smallest id.
+    first = F.when(F.col("id_carteira") == 110, 0).otherwise(1)
+    chosen = top1(rows.withColumn("_prioridade", first), ["num_contrato"], [asc("_prioridade"), asc("id_contr")])
     return chosen.select(
         "num_contrato", "id_contr", "cpf", "nome", L.decode("id_carteira", L.PORTFOLIO_A).alias("carteira"),
         "dias_atraso", *names,
