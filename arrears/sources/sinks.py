@@ -90,8 +90,12 @@ def write_batches(df: DataFrame, path: str, batch: str = "lote", columns: list[s
 
 
 def write_by_segment(df: DataFrame, path: str, segment: str, sep: str = ";") -> int:
-    """One output folder per segment value in a single pass; an empty segment gets none."""
-    out = df.repartition(segment)
+    """One output folder per segment value in a single pass; an empty segment gets none.
+
+    Rows are not shuffled by segment, so a segment holding most rows is still
+    written by every task in parallel (one part file per task and segment).
+    """
+    out = df.sortWithinPartitions(segment)
     return _observed_write(out, lambda d: csv_writer(d, sep).partitionBy(segment).mode("overwrite").csv(path))
 
 
