@@ -6,12 +6,15 @@ compared at sf0.1, where every daily job finds work.
 
 import pytest
 
-from arrears.plans import _sql, aging, bases, campaigns, contacts, dialer, exclusions, ingest, maintenance, messages, reminders
+from arrears.plans import _sql, aging, analytics, bases, campaigns, contacts, dialer, exclusions, ingest, maintenance, messages, reminders
 from arrears.streaming import events
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
 JOBS = {
+    "agreement_outcomes": analytics.agreement_outcomes,
+    "aging_roll_rates": analytics.aging_roll_rates,
+    "contact_hour_profile": analytics.contact_hour_profile,
     "due_reminders_b": reminders.due_reminders_b,
     "due_reminders_a": reminders.due_reminders_a,
     "due_today": reminders.due_today,
