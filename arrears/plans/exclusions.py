@@ -10,12 +10,11 @@ one row per map task before the shuffle.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.functions.columns import exclusion_line, full_phone, tax_id_key, within_days
+from arrears.functions.columns import date_lit, exclusion_line, full_phone, tax_id_key, within_days
 from arrears.operators.ranking import asc, top1
 from arrears.operators.sets import append_sources
 from arrears.plans.contacts import keyword_match
@@ -133,25 +132,63 @@ LABELS = {"A": "ID_CONTR", "B": "CD_CONTRATO"}
 def first_seen_ledger(spark: SparkSession, source, d1=None, d2=None, days: int = 0) -> DataFrame:
     """The ledger after running the agreement feed for each day from ``d1`` to ``d2``.
 
-    Computed set-wise: an id's first day is the earliest run that lists it, and
-    its label is schema A's when A listed it that day. This equals appending
-    new ids run by run, and rerunning a day changes nothing.
+    Computed set-wise in one pass over the tables, whatever the number of
+    days: every event, contact and agreement is expanded to the run days on
+    which it makes the feed list its account, and an id's first day is the
+    earliest of those days; its label is schema A's when A listed it that day.
+    This equals appending new ids run by run, and rerunning a day changes
+    nothing.
     """
     t = tables(spark, source)
     end = to_date(d2) if d2 is not None else run_date(spark)
     start = to_date(d1) if d1 is not None else end - dt.timedelta(days=2)
-    runs = []
-    day = start
-    while day <= end:
-        feed = exclusions_agreements(spark, t, day, days).select("origem", "id")
-        runs.append(feed.withColumn("primeiro_dia", F.lit(day)))
-        day += dt.timedelta(days=1)
-    if not runs:
+    if start > end:
         raise ValueError("d1 must not be after d2")
-    listed = reduce(lambda a, b: a.unionByName(b), runs)
-    first = top1(listed, ["id"], [asc("primeiro_dia"), asc("origem")])
+    lo, hi = date_lit(start), date_lit(end)
+
+    def run_days(first_day, span) -> F.Column:
+        """The run days ``first_day .. first_day + span`` that fall within d1..d2."""
+        every = F.sequence(first_day, F.date_add(first_day, span))
+        return F.filter(every, lambda x: (x >= lo) & (x <= hi))
+
+    recent = F.col("classe").isin(list(CLASSES_RECENT))
+    counted = F.col("classe").isin(list(CLASSES_TODAY)) | recent
+    events_a = (
+        t.historico.filter(counted & within_days("data", start, -2, (end - start).days))
+        .select("id_contr", F.explode(run_days(F.to_date("data"), F.when(recent, 2).otherwise(0))).alias("dia"))
+        .distinct()
+    )
+    contracts_a = t.contrato.filter(
+        F.col("id_carteira").between(110, 115) & F.col("status").isNotNull() & (F.col("status") != 8)
+    ).select("id_contr", tax_id_key("cpf").alias("cpf_key"))
+    reached = (
+        t.telefone.filter(within_days("data_ult_cpc", start, 0, (end - start).days))
+        .select(tax_id_key("cpf").alias("cpf_key"), F.to_date("data_ult_cpc").alias("dia"))
+        .filter(F.col("cpf_key").isNotNull())
+        .distinct()
+    )
+    listed_a = (
+        events_a.join(contracts_a, "id_contr", "inner")
+        .join(reached, ["cpf_key", "dia"], "left_semi")
+        .select(F.lit("A").alias("origem"), F.col("id_contr").alias("id"), "dia")
+    )
+    named = t.cadacionamento.filter(
+        within_days("data_hora", start, 0, (end - start).days) & F.col("evento_nome").isNotNull()
+        & keyword_match("evento_nome", list(AGREEMENT_KEYWORDS)).isNotNull()
+    ).select("cd_contrato", F.to_date("data_hora").alias("dia"))
+    # An agreement due on v is listed on the run days v-30 .. v+2.
+    due = t.cadacordo.filter(
+        within_days("dt_vencimento", start, -2, (end - start).days + 30)
+        & F.col("status").isNotNull() & (F.col("status") != 2)
+    ).select("cd_contrato", F.explode(run_days(F.date_sub(F.to_date("dt_vencimento"), 30), 32)).alias("dia"))
+    contracts_b = t.cadcontrato.filter(F.col("cd_banco").isin(73, 74, 75)).select("cd_contrato")
+    listed_b = (
+        named.unionByName(due).distinct().join(contracts_b, "cd_contrato", "left_semi")
+        .select(F.lit("B").alias("origem"), F.col("cd_contrato").alias("id"), "dia")
+    )
+    first = top1(listed_a.unionByName(listed_b), ["id"], [asc("dia"), asc("origem")])
     label = F.when(F.col("origem") == "A", LABELS["A"]).otherwise(LABELS["B"])
-    return first.select("id", label.alias("rotulo"), "primeiro_dia")
+    return first.select("id", label.alias("rotulo"), F.col("dia").alias("primeiro_dia"))
 
 
 def publish_agreement_feed(spark: SparkSession, source, feed_path: str, ledger_path: str, as_of=None,
@@ -168,7 +205,8 @@ def publish_agreement_feed(spark: SparkSession, source, feed_path: str, ledger_p
     staging = scratch_path(spark, "feed")
     feed.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
-    ordered = staged.repartitionByRange(2, "origem").sortWithinPartitions("origem", "id")
+    # A lines before B lines, each by id: a global sort, written by many tasks in order.
+    ordered = staged.orderBy("origem", "id")
     write_exclusions(ordered, feed_path, mode="overwrite")
     batch = staged.select("id", F.when(F.col("origem") == "A", LABELS["A"]).otherwise(LABELS["B"]).alias("rotulo"),
                           "origem")
