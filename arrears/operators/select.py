@@ -48,8 +48,3 @@ def in_or_null(col, values) -> Column:
 def cast_to(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select and cast the columns of ``schema`` in its order."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-def ddl_schema(ddl: str) -> T.StructType:
-    """Parse a ``name type, ...`` column list into a schema."""
-    return T._parse_datatype_string(ddl)

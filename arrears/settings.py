@@ -54,24 +54,21 @@ def run_date(spark: SparkSession, as_of=None) -> dt.date:
 def shared_dir(spark: SparkSession) -> str:
     """A folder every executor can reach, for checkpoints and staged tables.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only a local-mode session with neither set gets a fresh private folder.
+    The context's checkpoint folder if set, else ``spark.checkpoint.dir``
+    (which then becomes the context's). Only a local-mode session with neither
+    gets a fresh private folder; a cluster without one is an error.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None
-    )
     current = sc.getCheckpointDir()
     if current:
-        return current if not configured else configured
-    if configured:
-        sc.setCheckpointDir(configured)
-        return configured
-    if sc.master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="arrears-")
-        sc.setCheckpointDir(folder)
-        return sc.getCheckpointDir() or folder
-    raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        configured = tempfile.mkdtemp(prefix="arrears-")
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir() or configured
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -112,6 +109,10 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.int96RebaseModeInRead": "CORRECTED",
     "spark.sql.parquet.int96RebaseModeInWrite": "CORRECTED",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Stream state (one row per contract ever seen) lives on local disk, not the executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
