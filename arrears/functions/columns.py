@@ -93,6 +93,30 @@ def safe_divide(total, n, precision: int = 22, scale: int = 6) -> Column:
     return F.try_divide(_c(total), _c(n)).cast(f"decimal({precision},{scale})")
 
 
+def lenient_cast(col, to: str) -> Column:
+    """Cast that yields NULL instead of failing on an unreadable value (e.g. a padded or hyphenated number)."""
+    return _c(col).try_cast(to)
+
+
+def flag(cond: Column, yes="SIM", no="NAO") -> Column:
+    """``yes`` when the condition holds, else ``no``; a NULL condition takes ``no``."""
+    return F.when(F.coalesce(cond, F.lit(False)), F.lit(yes)).otherwise(F.lit(no))
+
+
+# Payment date stored for an instalment that is still unpaid.
+UNPAID_SENTINEL = dt.date(1, 1, 1)
+
+
+def is_unpaid(paid_on) -> Column:
+    """An instalment is unpaid when its payment date is the sentinel; NULL is not unpaid."""
+    return F.coalesce(_c(paid_on) == date_lit(UNPAID_SENTINEL), F.lit(False))
+
+
+def active_or_returned(active, returned_at, as_of: dt.date) -> Column:
+    """In stock: active, or taken back on the run date."""
+    return F.coalesce(_c(active) == 1, F.lit(False)) | F.coalesce(within_days(returned_at, as_of, 0, 0), F.lit(False))
+
+
 def date_lit(d: dt.date) -> Column:
     """A date literal; built from ISO text so that year-1 sentinels survive."""
     return F.lit(d.isoformat()).cast("date")

@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arrears.functions.columns import full_phone, tax_id_key
-from arrears.operators.ranking import asc, desc, top1
+import datetime as dt
+
+from arrears.functions.columns import full_phone, is_unpaid, tax_id_key, within_days
+from arrears.operators.ranking import asc, desc, max_per_key, top1
 
 
 def with_tax_key(df: DataFrame, col: str = "cpf", name: str = "cpf_key") -> DataFrame:
@@ -106,9 +108,7 @@ def latest_with_ties(df: DataFrame, key: str, ts: str, count_name: str | None =
 
     The per-key maximum is an aggregate (partial on the map side), then joined back.
     """
-    latest = df.filter(F.col(ts).isNotNull()).groupBy(key).agg(
-        F.max(ts).alias("_max"), *([] if count_name is None else [])
-    )
+    latest = max_per_key(df.filter(F.col(ts).isNotNull()), [key], ts, "_max")
     joined = df.join(latest, (df[key] == latest[key]) & (df[ts] == latest["_max"]), "inner").drop(latest[key]).drop("_max")
     if count_name is None:
         return joined
@@ -130,3 +130,28 @@ def enrich_by_priority(df: DataFrame, key: str, lookups: list[DataFrame], column
     for c in columns:
         out = out.withColumn(c, F.coalesce(*[F.col(f"_{c}_{i}") for i in range(len(lookups))]))
     return out.drop(*[f"_{c}_{i}" for c in columns for i in range(len(lookups))])
+
+
+def attach_due_window(df: DataFrame, instalments: DataFrame, as_of: dt.date, days: int, key: str = "cd_contrato",
+                      columns=("numero_prestacao", "data_vencimento", "valor_principal")) -> DataFrame:
+    """Left-join each row with its distinct unpaid instalments due within ``as_of`` +/- ``days``.
+
+    A row with several such instalments appears once per instalment; one with
+    none keeps NULLs. The band is applied to the instalments before the join.
+    """
+    band = instalments.filter(
+        is_unpaid("data_pagamento") & within_days("data_vencimento", as_of, -days, days, is_timestamp=False)
+    ).select(key, *columns).distinct()
+    return df.join(band, key, "left")
+
+
+def attach_best_children(df: DataFrame, key: str, children: list[tuple[DataFrame, list]]) -> DataFrame:
+    """Left-join each row with the first child per key of every (child frame, order) pair.
+
+    Each child is reduced to one row per key (top-1, an aggregate) before the
+    join, so a key with many children never multiplies the rows.
+    """
+    out = df
+    for frame, order in children:
+        out = out.join(top1(frame, [key], order), key, "left")
+    return out

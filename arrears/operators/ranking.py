@@ -172,6 +172,32 @@ def top_n_distinct(df: DataFrame, keys: list[str], value: str, order, n: int, na
     return out.drop(*[f"_o{i}" for i in range(len(orders))])
 
 
+def max_per_key(df: DataFrame, keys: list[str], col: str, name: str | None = None) -> DataFrame:
+    """Greatest non-NULL ``col`` per key (partial aggregation on the map side)."""
+    return df.groupBy(*keys).agg(F.max(col).alias(name or col))
+
+
+def ranked_concat(df: DataFrame, keys: list[str], value: str, order, sep: str = ",", name: str = "lista") -> DataFrame:
+    """All distinct non-NULL values per key joined by ``sep``, in ``order``.
+
+    ``order`` is evaluated per (key, value) group, e.g. ``desc(F.max("ts"))``;
+    ties go to the smaller value. The values are folded per (key, value) first,
+    then each key's list is sorted as an array, so no window is needed.
+    """
+    orders = _as_orders(order)
+    aggs = [o.column().alias(f"_o{i}") for i, o in enumerate(orders)]
+    per_value = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(*aggs)
+    ranked = [Order(f"_o{i}", o.desc, o.nulls_last) for i, o in enumerate(orders)] + [asc(value)]
+    fields = _ascending_fields(per_value, ranked)
+    if fields is None:
+        numbered = rank_within(per_value, keys, ranked, "_r")
+        fields = [F.col("_r").alias("_k0")]
+        per_value = numbered
+    packed = F.struct(*fields, F.col(value).alias("_v"))
+    joined = F.array_join(F.transform(F.array_sort(F.collect_list(packed)), lambda x: x["_v"]), sep)
+    return per_value.groupBy(*keys).agg(joined.alias(name))
+
+
 def to_slots(
     ranked: DataFrame,
     keys: list[str],

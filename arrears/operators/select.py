@@ -48,3 +48,28 @@ def in_or_null(col, values) -> Column:
 def cast_to(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select and cast the columns of ``schema`` in its order."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def contactable(df: DataFrame, channel: str = "FONE", active: bool = True, good: bool = True,
+                confirmed=None, mobile: bool = False, complete: bool = True) -> DataFrame:
+    """Contact points usable for a campaign.
+
+    ``channel`` FONE or EMAIL; ``active`` and ``good`` require ativo 1 and
+    bom 1; ``confirmed`` lists accepted confirmation codes (None accepts any);
+    ``mobile`` requires phone type 3; ``complete`` requires both phone parts
+    (or an address for e-mail).
+    """
+    cond = F.col("canal") == channel
+    if active:
+        cond = cond & (F.col("ativo") == 1)
+    if good:
+        cond = cond & (F.col("bom") == 1)
+    if confirmed is not None:
+        cond = cond & F.col("confirmado").isin(list(confirmed))
+    if mobile:
+        cond = cond & (F.col("cd_tipo_fone") == 3)
+    if complete:
+        parts = ["ddd", "numero"] if channel == "FONE" else ["endereco"]
+        for part in parts:
+            cond = cond & F.col(part).isNotNull()
+    return df.filter(cond)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from arrears.functions import labels as L
 from arrears.functions.columns import (
+    UNPAID_SENTINEL,
     date_lit, days_since, format_date, money_br, parse_decimal_br, safe_divide, shift_time, week_of_month,
     weekday_pt, within_days,
 )
@@ -22,7 +23,7 @@ from arrears.operators.ranking import asc, top1
 from arrears.settings import run_date
 from arrears.sources.tables import tables
 
-UNPAID = dt.date(1, 1, 1)
+UNPAID = UNPAID_SENTINEL
 
 
 def oldest_unpaid(instalments: DataFrame) -> DataFrame:

@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrears.functions import labels as L
-from arrears.functions.columns import between_times, date_lit, days_since, full_phone, phone_type, tax_id_key, within_days
-from arrears.operators.joins import latest_with_ties
-from arrears.plans.aging import UNPAID, next_instalment, oldest_unpaid
+from arrears.functions.columns import (
+    active_or_returned, between_times, date_lit, days_since, flag, full_phone, phone_type, tax_id_key, within_days,
+)
+from arrears.operators.joins import attach_due_window, latest_with_ties
+from arrears.plans.aging import next_instalment, oldest_unpaid
 from arrears.plans.contacts import best_email, top_contract_phone
 from arrears.plans.reminders import latest_phone_for
 from arrears.settings import run_date, to_datetime
@@ -48,23 +50,14 @@ def portfolio_master(spark: SparkSession, source, as_of=None) -> DataFrame:
     """Schema-B contracts in stock with DPD, bands, instalments, contact lag and best contacts."""
     t = tables(spark, source)
     d = run_date(spark, as_of)
-    retaken = within_days("dt_hora_retomada", d, 0, 0)
     contracts = t.cadcontrato.filter(
-        F.col("cd_banco").isin(73, 74, 75) & ((F.col("ativo") == 1) | F.coalesce(retaken, F.lit(False)))
+        F.col("cd_banco").isin(73, 74, 75) & active_or_returned("ativo", "dt_hora_retomada", d)
     ).select("cd_contrato", "contrato", "cpf", "nome", "cd_banco", "ativo", "dt_ult_acionamento",
              "cd_status_judicial", "tramite_nome")
     ids = contracts.select("cd_contrato")
     instalments = t.cadprestacao.join(ids, "cd_contrato", "left_semi")
     dpd = oldest_unpaid(instalments).select(
         "cd_contrato", F.datediff(date_lit(d), F.col("vencimento_mais_antigo")).alias("dias_atraso"))
-    current = (
-        instalments.filter(
-            (F.col("data_pagamento") == date_lit(UNPAID)) & within_days("data_vencimento", d, -16, 16, False)
-        )
-        .select("cd_contrato", F.col("numero_prestacao").alias("prestacao_atual"),
-                F.col("data_vencimento").alias("vencimento_atual"), F.col("valor_principal").alias("valor_atual"))
-        .distinct()
-    )
     phones = t.cadcontato.filter(
         (F.col("canal") == "FONE") & F.col("ddd").isNotNull() & F.col("numero").isNotNull()
     ).select("cd_contrato", "ddd", "numero", "cd_tipo_fone", "confirmado", "pontuacao", "dt_ult_cpc")
@@ -76,8 +69,9 @@ def portfolio_master(spark: SparkSession, source, as_of=None) -> DataFrame:
         "cd_contrato", F.col("numero_prestacao").alias("proxima_prestacao"),
         F.col("data_vencimento").alias("proximo_vencimento"))
     out = (
-        contracts.join(dpd, "cd_contrato", "left")
-        .join(current, "cd_contrato", "left")
+        attach_due_window(contracts.join(dpd, "cd_contrato", "left"), instalments, d, 16)
+        .withColumnsRenamed({"numero_prestacao": "prestacao_atual", "data_vencimento": "vencimento_atual",
+                             "valor_principal": "valor_atual"})
         .join(top_phone, "cd_contrato", "left")
         .join(emails, "cd_contrato", "left")
         .join(upcoming, "cd_contrato", "left")
@@ -88,7 +82,7 @@ def portfolio_master(spark: SparkSession, source, as_of=None) -> DataFrame:
         L.stock_class("dias_atraso", "cd_banco").alias("classe_estoque"),
         "prestacao_atual", "vencimento_atual", "valor_atual",
         days_since("dt_ult_acionamento", d).alias("dias_sem_acionamento"),
-        F.when(F.coalesce(F.col("cd_status_judicial") != 0, F.lit(False)), "SIM").otherwise("NAO").alias("judicial"),
+        flag(F.col("cd_status_judicial") != 0, "SIM", "NAO").alias("judicial"),
         "tramite_nome", "telefone",
         F.coalesce(F.col("_tipo"), F.lit("SEM TELEFONE")).alias("tipo_telefone"),
         "email", "proxima_prestacao", "proximo_vencimento",

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrears.functions import labels as L
-from arrears.functions.columns import dpd_between, days_since, full_phone, render_template, within_days
+from arrears.functions.columns import dpd_between, days_since, full_phone, lenient_cast, render_template, within_days
 from arrears.operators.joins import join_best_mobile
 from arrears.operators.ranking import assign_batches, rank_within, top1
+from arrears.operators.select import contactable
 from arrears.plans.contacts import contact_priority
 from arrears.settings import run_date
 from arrears.sources.sinks import write_batches, write_by_segment, write_delimited
@@ -70,10 +71,7 @@ def whatsapp_contact_base(spark: SparkSession, source, as_of=None) -> DataFrame:
     t = tables(spark, source)
     contracts = t.cadcontrato.filter((F.col("ativo") == 1) & F.col("cd_banco").isin(73, 74, 75)).select(
         "cd_contrato", "contrato", "cpf", "nome", "cd_banco")
-    phones = t.cadcontato.filter(
-        (F.col("canal") == "FONE") & (F.col("ativo") == 1) & (F.col("bom") == 1) & (F.col("cd_tipo_fone") == 3)
-        & F.col("confirmado").isin(0, 1) & F.col("ddd").isNotNull() & F.col("numero").isNotNull()
-    ).select("cd_contrato", "ddd", "numero", "confirmado", "pontuacao", "dt_ult_cpc", "cd_tipo_fone")
+    phones = contactable(t.cadcontato, "FONE", confirmed=(0, 1), mobile=True).select("cd_contrato", "ddd", "numero", "confirmado", "pontuacao", "dt_ult_cpc", "cd_tipo_fone")
     phones = phones.join(contracts.select("cd_contrato"), "cd_contrato", "left_semi")
     from arrears.plans.contacts import rank_contract_phones
 
@@ -111,10 +109,8 @@ def _slips_today(t, d: dt.date, need_line: bool) -> DataFrame:
 
 
 def _good_mobiles(t) -> DataFrame:
-    return t.cadcontato.filter(
-        (F.col("canal") == "FONE") & (F.col("ativo") == 1) & (F.col("bom") == 1) & (F.col("confirmado") == 1)
-        & (F.col("cd_tipo_fone") == 3)
-    ).select("cd_contrato", "ddd", "numero")
+    """Active, good, confirmed mobiles with both phone parts."""
+    return contactable(t.cadcontato, "FONE", confirmed=(1,), mobile=True).select("cd_contrato", "ddd", "numero")
 
 
 def payment_sms(spark: SparkSession, source, as_of=None, templates: dict | None = None) -> DataFrame:
@@ -124,7 +120,7 @@ def payment_sms(spark: SparkSession, source, as_of=None, templates: dict | None
     texts = templates or DEFAULT_SMS_TEMPLATES
     slips = _slips_today(t, d, need_line=True)
     phones = _good_mobiles(t).select(
-        "cd_contrato", F.col("ddd").try_cast("bigint").alias("ddd"), F.col("numero").try_cast("bigint").alias("numero")
+        "cd_contrato", lenient_cast("ddd", "bigint").alias("ddd"), lenient_cast("numero", "bigint").alias("numero")
     ).filter(F.col("ddd").isNotNull() & F.col("numero").isNotNull()).distinct()
     message = None
     for bank, text in texts.items():
@@ -143,7 +139,7 @@ def payment_whatsapp(spark: SparkSession, source, as_of=None, template: str = DE
     t = tables(spark, source)
     d = run_date(spark, as_of)
     slips = _slips_today(t, d, need_line=False)
-    phones = _good_mobiles(t).filter(F.col("ddd").isNotNull() & F.col("numero").isNotNull()).distinct()
+    phones = _good_mobiles(t).distinct()
     rows = slips.join(phones, "cd_contrato", "inner").select(
         "cd_contrato", L.decode("cd_banco", L.SEGMENT_B).alias("segmento"), "ddd", "numero",
         render_template(template, "{link}", "boleto_link").alias("mensagem"),

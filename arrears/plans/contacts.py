@@ -17,7 +17,7 @@ from arrears.functions.columns import (
     trim_ws,
 )
 from arrears.operators.joins import best_mobile_per_person, exclude_blocked, latest_phone_per_person, match_blocked
-from arrears.operators.ranking import asc, desc, rank_within, to_slots, top1, top_n_distinct
+from arrears.operators.ranking import asc, desc, rank_within, ranked_concat, to_slots, top1, top_n_distinct
 from arrears.settings import run_date, to_date
 from arrears.sources.tables import tables
 
@@ -94,13 +94,7 @@ def ranked_phone_list(spark: SparkSession, source) -> DataFrame:
     t = tables(spark, source)
     rows = t.telefone.select(tax_id_key("cpf").alias("cpf_key"), full_phone("ddd", "numero").alias("telefone"),
                              "data_ult_cpc").filter(F.col("cpf_key").isNotNull() & F.col("telefone").isNotNull())
-    per_value = rows.groupBy("cpf_key", "telefone").agg(F.max("data_ult_cpc").alias("cpc"))
-    ranked = rank_within(per_value, ["cpf_key"], [desc("cpc"), asc("telefone")])
-    lists = ranked.groupBy("cpf_key").agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("rank", "telefone"))), lambda x: x["telefone"]), ","
-        ).alias("lista")
-    )
+    lists = ranked_concat(rows, ["cpf_key"], "telefone", [desc(F.max("data_ult_cpc"))], ",", "lista")
     contracts = t.contrato.select("id_contr", tax_id_key("cpf").alias("cpf_key"))
     return contracts.join(lists, "cpf_key", "inner").select("id_contr", "lista")
 

@@ -29,6 +29,9 @@ ENCRYPTED = {"contract": "contrato", "cpf_cnpj_receiver": "cpf", "area_code": "d
 # Businesses whose lots the daily report covers.
 REPORT_BUSINESSES = (12, 174, 190, 193, 195, 196, 197)
 
+# Lookups that fill the debtor profile; either may be missing, and the report still has every message.
+PROFILE_SOURCES = ("contrato", "cadcontrato")
+
 PROFILE_COLUMNS = ["segmento", "contrato", "id_contrato", "nome", "dias_atraso", "faixa", "principal", "uf",
                    "saldo_att"]
 
@@ -122,7 +125,7 @@ def _enriched(spark: SparkSession, t, lots: DataFrame, as_of: dt.date, key: byte
 
 def message_report_daily(spark: SparkSession, source, as_of=None, key=None) -> DataFrame:
     """Every message of today's qualifying lots, decrypted and enriched by tax id."""
-    t = tables(spark, source)
+    t = tables(spark, source, optional=PROFILE_SOURCES)
     d = run_date(spark, as_of)
     k = resolve_key(spark, key)
     lots = report_lots(t.lote).filter(within_days("start_date", d, 0, 0))
@@ -144,7 +147,7 @@ def message_report_daily(spark: SparkSession, source, as_of=None, key=None) -> D
 def message_report_period(spark: SparkSession, source, start=None, end=None, as_of=None, key=None) -> DataFrame:
     """Messages of qualifying lots started within ``start..end``, with single-line texts and a
     composed system name."""
-    t = tables(spark, source)
+    t = tables(spark, source, optional=PROFILE_SOURCES)
     d = run_date(spark, as_of)
     k = resolve_key(spark, key)
     t_end = to_datetime(end) if end is not None else dt.datetime.combine(d, dt.time(23, 59, 59))
@@ -165,7 +168,7 @@ def message_report_period(spark: SparkSession, source, start=None, end=None, as_
 
 def message_enrichment_audit(spark: SparkSession, source, as_of=None, key=None) -> DataFrame:
     """Counts behind the daily report's enrichment, one row per metric."""
-    t = tables(spark, source)
+    t = tables(spark, source, optional=PROFILE_SOURCES)
     d = run_date(spark, as_of)
     k = resolve_key(spark, key)
     lots = report_lots(t.lote).filter(within_days("start_date", d, 0, 0))

@@ -96,6 +96,14 @@ class Tables:
         return self._cache[name]
 
 
-def tables(spark: SparkSession, source) -> Tables:
-    """Accept a ``Tables`` or a root folder."""
-    return source if isinstance(source, Tables) else Tables(spark, str(source))
+def tables(spark: SparkSession, source, optional: tuple[str, ...] = ()) -> Tables:
+    """Accept a ``Tables`` or a root folder; ``optional`` tables may be missing (typed empty frames)."""
+    if isinstance(source, Tables):
+        return source
+    return Tables(spark, str(source), optional=optional)
+
+
+def load_sources(spark: SparkSession, root: str, required: list[str], optional: list[str] = ()) -> dict[str, DataFrame]:
+    """Open the tables one report needs; a missing optional one is a typed empty frame."""
+    t = Tables(spark, root, optional=tuple(optional))
+    return {name: t.get(name) for name in [*required, *optional]}

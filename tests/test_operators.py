@@ -132,3 +132,67 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     many = sorted(map(tuple, contacts.ranked_contacts_b(spark, sf0001).collect()), key=str)
     assert few == many
+
+
+def test_ranked_concat_equals_window_listing(spark):
+    from arrears.operators.ranking import ranked_concat
+
+    rows = [("p", "111", dt.datetime(2024, 1, 3)), ("p", "222", None), ("p", "111", dt.datetime(2024, 1, 1)),
+            ("p", "333", dt.datetime(2024, 1, 3)), ("q", "444", None), ("q", None, dt.datetime(2024, 1, 9))]
+    df = spark.createDataFrame(rows, "k string, v string, t timestamp_ntz")
+    got = {r["k"]: r["lista"] for r in ranked_concat(df, ["k"], "v", [desc(F.max("t"))]).collect()}
+    assert got == {"p": "111,333,222", "q": "444"}
+
+
+def test_small_operators(spark):
+    from arrears.functions.columns import active_or_returned, flag, is_unpaid, lenient_cast
+    from arrears.operators.joins import attach_best_children, attach_due_window
+    from arrears.operators.ranking import max_per_key
+    from arrears.operators.select import contactable
+
+    contacts = spark.createDataFrame(
+        [(1, "FONE", "11", "999990000", None, 1, 1, 1, 3), (1, "FONE", "11", None, None, 1, 1, 1, 3),
+         (1, "FONE", "11", "33334444", None, 1, 1, 0, 1), (1, "EMAIL", None, None, "a@b", 1, 1, 1, None),
+         (2, "FONE", "21", "988887777", None, 0, 1, 1, 3)],
+        "cd_contrato long, canal string, ddd string, numero string, endereco string, ativo int, bom int, "
+        "confirmado int, cd_tipo_fone int")
+    assert contactable(contacts, "FONE", confirmed=(1,), mobile=True).count() == 1
+    assert contactable(contacts, "FONE", confirmed=(0, 1)).count() == 2
+    assert contactable(contacts, "EMAIL").count() == 1
+    vals = spark.createDataFrame([(" 11",), ("9999-8888",), (None,), ("x1",)], "v string")
+    assert [r[0] for r in vals.select(lenient_cast("v", "bigint")).collect()] == [11, None, None, None]
+    conds = spark.createDataFrame([(1,), (0,), (None,)], "c int")
+    assert [r[0] for r in conds.select(flag(F.col("c") != 0)).collect()] == ["SIM", "NAO", "NAO"]
+    inst = spark.createDataFrame(
+        [(1, 1, dt.date(2024, 6, 20), dt.date(1, 1, 1), 10), (1, 2, dt.date(2024, 6, 20), dt.date(1, 1, 1), 10),
+         (1, 2, dt.date(2024, 6, 20), dt.date(1, 1, 1), 10), (1, 3, dt.date(2024, 8, 20), dt.date(1, 1, 1), 10),
+         (1, 4, dt.date(2024, 6, 21), None, 10), (2, 1, dt.date(2024, 6, 22), dt.date(2024, 6, 1), 10)],
+        "cd_contrato long, numero_prestacao int, data_vencimento date, data_pagamento date, valor_principal int")
+    assert [r[0] for r in inst.select(is_unpaid("data_pagamento")).collect()] == [True, True, True, True, False, False]
+    base = spark.createDataFrame([(1,), (2,)], "cd_contrato long")
+    due = attach_due_window(base, inst, dt.date(2024, 6, 28), 16)
+    assert sorted((r[0], r[1]) for r in due.select("cd_contrato", "numero_prestacao").collect()) == [
+        (1, 1), (1, 2), (2, None)]
+    best = attach_best_children(base, "cd_contrato", [(inst.select("cd_contrato", "numero_prestacao"),
+                                                       [desc("numero_prestacao")])])
+    assert sorted(map(tuple, best.collect())) == [(1, 4), (2, 1)]
+    assert sorted(map(tuple, max_per_key(inst, ["cd_contrato"], "data_vencimento").collect())) == [
+        (1, dt.date(2024, 8, 20)), (2, dt.date(2024, 6, 22))]
+    stock = spark.createDataFrame([(1, None), (0, dt.datetime(2024, 6, 28, 9)), (0, dt.datetime(2024, 6, 27, 9)),
+                                   (None, None)], "ativo int, retomada timestamp_ntz")
+    got = [r[0] for r in stock.select(active_or_returned("ativo", "retomada", dt.date(2024, 6, 28))).collect()]
+    assert got == [True, True, False, False]
+
+
+def test_report_survives_a_missing_lookup(spark, sf001, scratch):
+    import shutil
+    from pathlib import Path
+
+    from arrears.plans import messages
+
+    for name in ("mensagem", "lote", "contrato"):
+        shutil.copy(Path(sf001) / f"{name}.parquet", Path(scratch) / f"{name}.parquet")
+    full = messages.message_report_daily(spark, sf001)
+    partial = messages.message_report_daily(spark, scratch)
+    assert partial.count() == full.count() > 0
+    assert partial.filter(F.col("segmento").startswith("E&F")).count() == 0
