@@ -1,91 +1,70 @@
-"""Declared schemas of the collection and messaging tables.
+"""Declared schemas of the collection and messaging tables, as Spark DDL.
 
 Schema A keys phones by person (tax id), schema B keys everything by contract
-id, and the messaging tables hold sends with encrypted personal fields.
-Reading with these schemas makes a drifted source fail at scan time.
+id, and the messaging tables hold sends with encrypted personal fields. Money
+is DECIMAL(18,2), times are TIMESTAMP_NTZ. Reading with these schemas makes a
+drifted source fail at scan time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import types as T
-
-_TYPES = {
-    "bigint": T.LongType(),
-    "int": T.IntegerType(),
-    "string": T.StringType(),
-    "date": T.DateType(),
-    "ts": T.TimestampNTZType(),
-    "money": T.DecimalType(18, 2),
-    "price": T.DecimalType(18, 4),
-    "dates": T.ArrayType(T.DateType()),
-}
-
-
-def _schema(spec: str) -> T.StructType:
-    fields = []
-    for item in spec.split(","):
-        name, kind = item.split()
-        fields.append(T.StructField(name, _TYPES[kind], True))
-    return T.StructType(fields)
-
-
-SCHEMAS: dict[str, T.StructType] = {
-    "contrato": _schema(
-        "id_contr bigint, num_contrato string, cpf string, nome string, id_carteira int,"
-        " status int, principal money, prim_venc_original date, data_importacao ts,"
-        " bloqueio string, uf string, saldo_att string, email string,"
-        " fones_importacao string, id_tel bigint"
+SCHEMAS: dict[str, str] = {
+    "contrato": (
+        "id_contr BIGINT, num_contrato STRING, cpf STRING, nome STRING, id_carteira INT, status INT, "
+        "principal DECIMAL(18,2), prim_venc_original DATE, data_importacao TIMESTAMP_NTZ, "
+        "bloqueio STRING, uf STRING, saldo_att STRING, email STRING, fones_importacao STRING, "
+        "id_tel BIGINT"
     ),
-    "acordo": _schema(
-        "id_acordo bigint, id_contr bigint, id_carteira int, status int, dt_acordo ts,"
-        " dt_gravacao ts, total money, num_parcelas int, num_parc_aberto int,"
-        " venc_parc_aberto ts, id_funcionario int, datas_pagamento dates"
+    "acordo": (
+        "id_acordo BIGINT, id_contr BIGINT, id_carteira INT, status INT, dt_acordo TIMESTAMP_NTZ, "
+        "dt_gravacao TIMESTAMP_NTZ, total DECIMAL(18,2), num_parcelas INT, num_parc_aberto INT, "
+        "venc_parc_aberto TIMESTAMP_NTZ, id_funcionario INT, datas_pagamento ARRAY<DATE>"
     ),
-    "telefone": _schema(
-        "id_tel bigint, cpf string, ddd string, numero string, status int, origem int,"
-        " nome_contato string, data_ult_cpc ts, marcacao int"
+    "telefone": (
+        "id_tel BIGINT, cpf STRING, ddd STRING, numero STRING, status INT, origem INT, "
+        "nome_contato STRING, data_ult_cpc TIMESTAMP_NTZ, marcacao INT"
     ),
-    "telefone_bloqueado": _schema(
-        "cpf string, ddd string, numero string, observacao string, inclusao ts,"
-        " origem_cadastro string"
+    "telefone_bloqueado": (
+        "cpf STRING, ddd STRING, numero STRING, observacao STRING, inclusao TIMESTAMP_NTZ, "
+        "origem_cadastro STRING"
     ),
-    "historico": _schema(
-        "id_contr bigint, id_tel bigint, codigo int, classe int, data ts, dt_carga ts"
+    "historico": (
+        "id_contr BIGINT, id_tel BIGINT, codigo INT, classe INT, data TIMESTAMP_NTZ, "
+        "dt_carga TIMESTAMP_NTZ"
     ),
-    "cadcontrato": _schema(
-        "cd_contrato bigint, contrato_unico string, contrato string, cpf string, nome string,"
-        " cd_banco int, ativo int, suspenso string, uf_operacao string, vl_contrato money,"
-        " plano int, dt_processamento ts, dt_ult_acionamento ts, dt_hora_retomada ts,"
-        " cd_ult_evento int, cd_status_judicial int, cd_tramite_judicial int,"
-        " tramite_nome string, dias_atraso int, data_inicio_contrato date,"
-        " desc_modalidade string, fones_cliente string"
+    "cadcontrato": (
+        "cd_contrato BIGINT, contrato_unico STRING, contrato STRING, cpf STRING, nome STRING, "
+        "cd_banco INT, ativo INT, suspenso STRING, uf_operacao STRING, vl_contrato DECIMAL(18,2), "
+        "plano INT, dt_processamento TIMESTAMP_NTZ, dt_ult_acionamento TIMESTAMP_NTZ, "
+        "dt_hora_retomada TIMESTAMP_NTZ, cd_ult_evento INT, cd_status_judicial INT, "
+        "cd_tramite_judicial INT, tramite_nome STRING, dias_atraso INT, data_inicio_contrato DATE, "
+        "desc_modalidade STRING, fones_cliente STRING"
     ),
-    "cadprestacao": _schema(
-        "cd_contrato bigint, numero_prestacao int, valor_principal money,"
-        " codigo_produto string, data_vencimento date, data_pagamento date"
+    "cadprestacao": (
+        "cd_contrato BIGINT, numero_prestacao INT, valor_principal DECIMAL(18,2), codigo_produto STRING, "
+        "data_vencimento DATE, data_pagamento DATE"
     ),
-    "cadcontato": _schema(
-        "cd_contrato bigint, canal string, ddd string, numero string, endereco string,"
-        " ativo int, bom int, confirmado int, cd_tipo_fone int, dt_ult_cpc ts, pontuacao int"
+    "cadcontato": (
+        "cd_contrato BIGINT, canal STRING, ddd STRING, numero STRING, endereco STRING, ativo INT, "
+        "bom INT, confirmado INT, cd_tipo_fone INT, dt_ult_cpc TIMESTAMP_NTZ, pontuacao INT"
     ),
-    "cadacordo": _schema(
-        "cd_acordo bigint, cd_contrato bigint, id_acordo_api string, qtd_parcelas int,"
-        " dt_vencimento ts, status int, id_parcela_acordo bigint, linha_digitavel string,"
-        " boleto_link string"
+    "cadacordo": (
+        "cd_acordo BIGINT, cd_contrato BIGINT, id_acordo_api STRING, qtd_parcelas INT, "
+        "dt_vencimento TIMESTAMP_NTZ, status INT, id_parcela_acordo BIGINT, linha_digitavel STRING, "
+        "boleto_link STRING"
     ),
-    "cadacionamento": _schema(
-        "cd_contrato bigint, cd_evento int, evento_nome string, data_hora ts, dt_carga ts"
+    "cadacionamento": (
+        "cd_contrato BIGINT, cd_evento INT, evento_nome STRING, data_hora TIMESTAMP_NTZ, "
+        "dt_carga TIMESTAMP_NTZ"
     ),
-    "mensagem": _schema(
-        "id_message bigint, id_lot bigint, id_foreign_book_business int,"
-        " id_status_message int, status_nome string, sent_date ts, last_date_status ts,"
-        " contract string, cpf_cnpj_receiver string, area_code string, phone string,"
-        " text string"
+    "mensagem": (
+        "id_message BIGINT, id_lot BIGINT, id_foreign_book_business INT, id_status_message INT, "
+        "status_nome STRING, sent_date TIMESTAMP_NTZ, last_date_status TIMESTAMP_NTZ, contract STRING, "
+        "cpf_cnpj_receiver STRING, area_code STRING, phone STRING, text STRING"
     ),
-    "lote": _schema(
-        "id_lot bigint, nome string, usuario string, start_date ts, id_book_business int,"
-        " business_nome string, business_apelido string, id_service int,"
-        " service_nome string, id_service_type int, preco price, id_step int,"
-        " step_nome string"
+    "lote": (
+        "id_lot BIGINT, nome STRING, usuario STRING, start_date TIMESTAMP_NTZ, id_book_business INT, "
+        "business_nome STRING, business_apelido STRING, id_service INT, service_nome STRING, "
+        "id_service_type INT, preco DECIMAL(18,4), id_step INT, step_nome STRING"
     ),
 }

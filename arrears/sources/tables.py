@@ -15,7 +15,7 @@ from arrears.sources.schemas import SCHEMAS
 
 
 def read_table(
-    spark: SparkSession, root: str, name: str, schema: T.StructType | None = None
+    spark: SparkSession, root: str, name: str, schema: T.StructType | str | None = None
 ) -> DataFrame:
     """Read ``root/name.parquet`` with its declared schema.
 
