@@ -219,6 +219,39 @@ def message_status_summary(spark: SparkSession, source, start=None, end=None) ->
     )
 
 
+# Delivery status names grouped by outcome; any other status counts as pending.
+DELIVERED_STATUSES = ("ENTREGUE", "LIDA")
+FAILED_STATUSES = ("FALHA", "EXPIRADA")
+
+
+def lot_delivery_rates(spark: SparkSession, source, delivered=DELIVERED_STATUSES, failed=FAILED_STATUSES) -> DataFrame:
+    """Per lot: messages delivered, failed and pending, delivered within one and two days of
+    sending, and the delivery rate, with the lot's campaign, business and step.
+
+    Messages are counted per lot first (a hot lot is combined on the map side),
+    then joined to the lot settings.
+    """
+    t = tables(spark, source)
+    status = F.upper(F.trim(F.col("status_nome")))
+    is_delivered = status.isin(list(delivered))
+    is_failed = status.isin(list(failed))
+    lag = F.timestamp_diff("SECOND", F.col("sent_date"), F.col("last_date_status"))
+    counts = t.mensagem.groupBy("id_lot").agg(
+        F.count(F.lit(1)).alias("mensagens"),
+        F.count_if(is_delivered).alias("entregues"),
+        F.count_if(is_failed).alias("falhas"),
+        F.count_if(~is_delivered & ~is_failed).alias("pendentes"),
+        F.count_if(is_delivered & (lag <= 86400)).alias("entregues_1d"),
+        F.count_if(is_delivered & (lag <= 2 * 86400)).alias("entregues_2d"),
+    )
+    lots = t.lote.select("id_lot", F.col("nome").alias("campanha"), "business_nome", "step_nome")
+    rate = (F.col("entregues").cast("decimal(20,0)") / F.col("mensagens")).cast("decimal(9,4)")
+    return counts.join(lots, "id_lot", "left").select(
+        "id_lot", "campanha", "business_nome", "step_nome", "mensagens", "entregues", "falhas", "pendentes",
+        "entregues_1d", "entregues_2d", rate.alias("taxa_entrega"),
+    )
+
+
 def publish_message_report(df: DataFrame, path: str) -> int:
     """Semicolon-delimited report with a byte-order mark and header."""
     return write_delimited(df, path, sep=";", bom=True)
