@@ -1,6 +1,6 @@
 """Portfolio analytics for collection management.
 
-Three reports a collection team reads to steer its operation:
+Reports a collection team reads to steer its operation:
 
 * ``agreement_outcomes``: how agreements made in each month ended (paid off,
   broken, still running), per portfolio, with the money they carry.
@@ -9,6 +9,8 @@ Three reports a collection team reads to steer its operation:
   the instalments' due and payment dates.
 * ``contact_hour_profile``: when contact attempts and right-party contacts
   happen, per portfolio, weekday and hour, to plan dialer windows.
+* ``contact_coverage``: how many contracts in stock can be reached, and how,
+  per schema and portfolio.
 
 All are aggregates: events are folded per contract (partial aggregation on
 the map side, so a contract holding a large share of the events is reduced
@@ -23,7 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrears.functions import labels as L
-from arrears.functions.columns import date_lit, weekday_pt
+from arrears.functions.columns import date_lit, full_phone, tax_id_key, trim_ws, valid_phone, weekday_pt, within_days
+from arrears.operators.joins import exclude_blocked
+from arrears.operators.select import contactable
 from arrears.plans.aging import UNPAID
 from arrears.plans.maintenance import CPC_CLASSES
 from arrears.settings import run_date, to_date
@@ -122,3 +126,75 @@ def contact_hour_profile(spark: SparkSession, source, cpc_classes=CPC_CLASSES) -
         .select(L.decode("id_carteira", L.PORTFOLIO_A).alias("carteira"), "id_carteira", "dia_semana", "hora",
                 "eventos", "cpc", "contratos")
     )
+
+
+COVERAGE_COLUMNS = ["com_telefone", "com_movel_confirmado", "com_cpc_30d", "com_email"]
+
+
+def _coverage(contracts: DataFrame, key: str, flags: DataFrame, schema: str, portfolio: str) -> DataFrame:
+    """Count contracts per portfolio by the reach flags of their key (person or contract)."""
+    joined = contracts.join(flags, key, "left").select(
+        portfolio, *[F.coalesce(F.col(c), F.lit(False)).alias(c) for c in COVERAGE_COLUMNS])
+    no_contact = ~F.col("com_telefone") & ~F.col("com_email")
+    return joined.groupBy(portfolio).agg(
+        F.count(F.lit(1)).alias("contratos"),
+        *[F.count_if(c).alias(c) for c in COVERAGE_COLUMNS],
+        F.count_if(no_contact).alias("sem_contato"),
+    ).select(F.lit(schema).alias("esquema"), F.col(portfolio).alias("carteira"), "contratos", *COVERAGE_COLUMNS,
+             "sem_contato")
+
+
+def contact_coverage(spark: SparkSession, source, as_of=None, days: int = 30) -> DataFrame:
+    """Contracts in stock per schema and portfolio, and how many can be reached.
+
+    Schema A (contracts not returned, phones by person): any phone with both
+    parts, a confirmed unblocked mobile, a right-party contact in the last
+    ``days`` days, an e-mail. Schema B (active contracts, contacts by
+    contract): any phone with both parts, an active good confirmed mobile, a
+    right-party contact in the window, an e-mail address. ``sem_contato``
+    counts contracts with neither phone nor e-mail. Contacts are folded to one
+    row of flags per person or contract before they meet the contracts.
+    """
+    t = tables(spark, source)
+    d = run_date(spark, as_of)
+    recent = F.coalesce(within_days("data_ult_cpc", d, -(days - 1), 0), F.lit(False))
+    phones_a = t.telefone.select("cpf", "ddd", "numero", "status", "data_ult_cpc")
+    mobiles_a = exclude_blocked(
+        phones_a.filter((F.col("status") == 0) & valid_phone("ddd", "numero", "mobile")), t.telefone_bloqueado
+    ).select(tax_id_key("cpf").alias("cpf_key"), F.lit(True).alias("_m"))
+    flags_a = (
+        phones_a.select(
+            tax_id_key("cpf").alias("cpf_key"), full_phone("ddd", "numero").isNotNull().alias("_t"), recent.alias("_c"),
+            F.lit(False).alias("_m"))
+        .unionByName(mobiles_a.select("cpf_key", F.lit(False).alias("_t"), F.lit(False).alias("_c"), "_m"))
+        .filter(F.col("cpf_key").isNotNull())
+        .groupBy("cpf_key")
+        .agg(F.bool_or("_t").alias("com_telefone"), F.bool_or("_m").alias("com_movel_confirmado"),
+             F.bool_or("_c").alias("com_cpc_30d"))
+    )
+    contracts_a = t.contrato.filter(F.col("status").isNotNull() & (F.col("status") != 8)).select(
+        "id_carteira", tax_id_key("cpf").alias("cpf_key"),
+        F.coalesce(trim_ws("email") != "", F.lit(False)).alias("com_email"))
+    a = _coverage(contracts_a, "cpf_key", flags_a, "A", "id_carteira")
+
+    contacts = t.cadcontato
+    recent_b = F.coalesce(within_days("dt_ult_cpc", d, -(days - 1), 0), F.lit(False))
+    good_mobile = contactable(contacts, "FONE", confirmed=(1,), mobile=True).select(
+        "cd_contrato", F.lit(True).alias("_m"))
+    flags_b = (
+        contacts.select(
+            "cd_contrato",
+            ((F.col("canal") == "FONE") & full_phone("ddd", "numero").isNotNull()).alias("_t"),
+            ((F.col("canal") == "FONE") & recent_b).alias("_c"),
+            ((F.col("canal") == "EMAIL") & F.coalesce(trim_ws("endereco") != "", F.lit(False))).alias("_e"),
+            F.lit(False).alias("_m"))
+        .unionByName(good_mobile.select("cd_contrato", F.lit(False).alias("_t"), F.lit(False).alias("_c"),
+                                        F.lit(False).alias("_e"), "_m"))
+        .groupBy("cd_contrato")
+        .agg(F.bool_or("_t").alias("com_telefone"), F.bool_or("_m").alias("com_movel_confirmado"),
+             F.bool_or("_c").alias("com_cpc_30d"), F.bool_or("_e").alias("com_email"))
+    )
+    contracts_b = t.cadcontrato.filter((F.col("ativo") == 1) & F.col("cd_banco").isin(73, 74, 75)).select(
+        "cd_contrato", F.col("cd_banco"))
+    b = _coverage(contracts_b, "cd_contrato", flags_b, "B", "cd_banco")
+    return a.unionByName(b)

@@ -16,6 +16,7 @@ JOBS = {
     "aging_roll_rates": analytics.aging_roll_rates,
     "contact_hour_profile": analytics.contact_hour_profile,
     "lot_delivery_rates": messages.lot_delivery_rates,
+    "contact_coverage": analytics.contact_coverage,
     "due_reminders_b": reminders.due_reminders_b,
     "due_reminders_a": reminders.due_reminders_a,
     "due_today": reminders.due_today,
