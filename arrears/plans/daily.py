@@ -8,6 +8,8 @@ partial feed is published. Rerunning a date replaces that date's outputs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,10 +62,18 @@ def run_job(spark: SparkSession, name: str, source, as_of, out: str) -> int:
     return write_snapshot(df, path, as_of, style="yyyy-MM-dd")
 
 
-def daily_batch_run(spark: SparkSession, source, as_of=None, output: str | None = None, jobs=None) -> DataFrame:
-    """Run every daily job for ``as_of``, write its outputs, and report rows per job."""
+def daily_batch_run(spark: SparkSession, source, as_of=None, output: str | None = None, jobs=None,
+                    parallel: int = 4) -> DataFrame:
+    """Run every daily job for ``as_of``, write its outputs, and report rows per job.
+
+    The jobs are independent, so up to ``parallel`` of them are submitted at
+    once from a thread pool; the cluster runs their stages side by side. The
+    first failing job fails the run.
+    """
     t = tables(spark, source)
     d = run_date(spark, as_of)
     out = output_dir(spark, output)
-    counts = [(name, run_job(spark, name, t, d, out)) for name in (jobs or DAILY_JOBS)]
+    names = list(jobs or DAILY_JOBS)
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        counts = list(pool.map(lambda name: (name, run_job(spark, name, t, d, out)), names))
     return spark.createDataFrame(counts, "job string, linhas bigint")

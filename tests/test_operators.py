@@ -99,6 +99,7 @@ def test_latest_with_ties_keeps_ties_and_skips_nulls(spark):
 
 
 def test_blocklist_joins(spark):
+    # Tax ids and phone numbers here are made up for the test.
     phones = spark.createDataFrame(
         [(1, "123.456.789-01", "11", "999990000"), (2, "12345678901", "11", "988887777"),
          (3, None, "11", "999990000"), (4, "98765432100", "21", "999990000")],
@@ -150,6 +151,7 @@ def test_small_operators(spark):
     from arrears.operators.ranking import max_per_key
     from arrears.operators.select import contactable
 
+    # Phone numbers and addresses here are made up for the test.
     contacts = spark.createDataFrame(
         [(1, "FONE", "11", "999990000", None, 1, 1, 1, 3), (1, "FONE", "11", None, None, 1, 1, 1, 3),
          (1, "FONE", "11", "33334444", None, 1, 1, 0, 1), (1, "EMAIL", None, None, "a@b", 1, 1, 1, None),
