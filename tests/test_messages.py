@@ -109,3 +109,20 @@ def test_message_quarantine_names_fields_not_values(spark, sf001):
     assert bad.columns == ["id_message", "campos"]
     fields = {f for r in bad.collect() for f in r["campos"].split(",")}
     assert fields <= set(messages.ENCRYPTED)
+
+
+def test_key_stays_out_of_plans(spark, sf001):
+    import contextlib
+    import io
+
+    from tests.conftest import DEMO_MESSAGE_KEY
+
+    key = DEMO_MESSAGE_KEY.encode("ascii")
+    df = ingest.ingest_messages(spark, sf001)
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain("extended")
+    text = buffer.getvalue()
+    assert "try_aes_decrypt" in text.lower() or "aes" in text.lower()
+    assert key.hex().lower() not in text.lower()
+    assert DEMO_MESSAGE_KEY not in text
