@@ -11,6 +11,10 @@ Reports a collection team reads to steer its operation:
   happen, per portfolio, weekday and hour, to plan dialer windows.
 * ``contact_coverage``: how many contracts in stock can be reached, and how,
   per schema and portfolio.
+* ``skip_trace_candidates``: debtors of schema A with no usable phone of their
+  own, and the phones schema B knows for the same tax id.
+* ``collector_productivity``: agreements each employee made per day, their
+  value, and how they have ended since.
 
 All are aggregates: events are folded per contract (partial aggregation on
 the map side, so a contract holding a large share of the events is reduced
@@ -198,3 +202,52 @@ def contact_coverage(spark: SparkSession, source, as_of=None, days: int = 30) ->
         "cd_contrato", F.col("cd_banco"))
     b = _coverage(contracts_b, "cd_contrato", flags_b, "B", "cd_banco")
     return a.unionByName(b)
+
+
+def skip_trace_candidates(spark: SparkSession, source) -> DataFrame:
+    """Persons with schema-A contracts in stock and no usable schema-A phone, paired with
+    each phone schema B holds for the same tax id.
+
+    Usable means both phone parts, status other than invalid (2) and no block
+    under the owner. Schema-B phones are active, good contact points of any
+    contract of the person. One row per (person, phone) with the person's
+    schema-A contracts in stock, the schema-B contracts carrying the phone and
+    its latest right-party contact.
+    """
+    t = tables(spark, source)
+    stock = t.contrato.filter(F.col("status").isNotNull() & (F.col("status") != 8)).select(
+        tax_id_key("cpf").alias("cpf")).filter(F.col("cpf").isNotNull())
+    per_person = stock.groupBy("cpf").agg(F.count(F.lit(1)).alias("contratos_a"))
+    usable = exclude_blocked(
+        t.telefone.filter(F.col("ddd").isNotNull() & F.col("numero").isNotNull()
+                          & F.coalesce(F.col("status") != 2, F.lit(True))),
+        t.telefone_bloqueado,
+    ).select(tax_id_key("cpf").alias("cpf"))
+    unreachable = per_person.join(usable, "cpf", "left_anti")
+    owners = t.cadcontrato.select("cd_contrato", tax_id_key("cpf").alias("cpf")).filter(F.col("cpf").isNotNull())
+    phones_b = contactable(t.cadcontato, "FONE").select(
+        "cd_contrato", full_phone("ddd", "numero").alias("telefone"), "dt_ult_cpc")
+    found = (
+        phones_b.join(owners, "cd_contrato", "inner")
+        .join(unreachable.select("cpf"), "cpf", "left_semi")
+        .groupBy("cpf", "telefone")
+        .agg(F.count_distinct("cd_contrato").alias("contratos_b"), F.max("dt_ult_cpc").alias("ultimo_cpc"))
+    )
+    return found.join(unreachable, "cpf", "inner").select(
+        "cpf", "telefone", "contratos_a", "contratos_b", "ultimo_cpc")
+
+
+def collector_productivity(spark: SparkSession, source) -> DataFrame:
+    """Per employee and agreement day: agreements made, their value, and how many have since
+    been paid off, broken or are still running. Employee 9999 is the indirect channel."""
+    t = tables(spark, source)
+    rows = t.acordo.filter(F.col("dt_acordo").isNotNull()).select(
+        "id_funcionario", F.to_date("dt_acordo").alias("dia"), "total", outcome("status").alias("_d"))
+    return rows.groupBy("id_funcionario", "dia").agg(
+        F.count(F.lit(1)).alias("acordos"),
+        F.sum("total").cast("decimal(38,2)").alias("valor_total"),
+        F.count_if(F.col("_d") == "QUITADO").alias("quitados"),
+        F.count_if(F.col("_d") == "QUEBRADO").alias("quebrados"),
+        F.count_if(F.col("_d") == "EM ANDAMENTO").alias("em_andamento"),
+    ).select("id_funcionario", (F.col("id_funcionario") == 9999).alias("indireto"), "dia", "acordos",
+             "valor_total", "quitados", "quebrados", "em_andamento")

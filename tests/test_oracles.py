@@ -17,6 +17,8 @@ JOBS = {
     "contact_hour_profile": analytics.contact_hour_profile,
     "lot_delivery_rates": messages.lot_delivery_rates,
     "contact_coverage": analytics.contact_coverage,
+    "skip_trace_candidates": analytics.skip_trace_candidates,
+    "collector_productivity": analytics.collector_productivity,
     "due_reminders_b": reminders.due_reminders_b,
     "due_reminders_a": reminders.due_reminders_a,
     "due_today": reminders.due_today,
