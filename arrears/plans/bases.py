@@ -47,24 +47,28 @@ def abandoned_cart(spark: SparkSession, source, as_of=None) -> DataFrame:
 
 
 def portfolio_master(spark: SparkSession, source, as_of=None) -> DataFrame:
-    """Schema-B contracts in stock with DPD, bands, instalments, contact lag and best contacts."""
+    """Schema-B contracts in stock with DPD, bands, instalments, contact lag and best contacts.
+
+    Every child table is reduced per contract (oldest unpaid instalment, best
+    phone, best e-mail, next instalment: aggregates combined map-side) and
+    left-joined on the contract id, so the contract side is shuffled once and
+    its partitioning is reused along the chain of joins.
+    """
     t = tables(spark, source)
     d = run_date(spark, as_of)
     contracts = t.cadcontrato.filter(
         F.col("cd_banco").isin(73, 74, 75) & active_or_returned("ativo", "dt_hora_retomada", d)
     ).select("cd_contrato", "contrato", "cpf", "nome", "cd_banco", "ativo", "dt_ult_acionamento",
              "cd_status_judicial", "tramite_nome")
-    ids = contracts.select("cd_contrato")
-    instalments = t.cadprestacao.join(ids, "cd_contrato", "left_semi")
+    instalments = t.cadprestacao
     dpd = oldest_unpaid(instalments).select(
         "cd_contrato", F.datediff(date_lit(d), F.col("vencimento_mais_antigo")).alias("dias_atraso"))
     phones = t.cadcontato.filter(
         (F.col("canal") == "FONE") & F.col("ddd").isNotNull() & F.col("numero").isNotNull()
     ).select("cd_contrato", "ddd", "numero", "cd_tipo_fone", "confirmado", "pontuacao", "dt_ult_cpc")
-    active_ids = contracts.filter(F.col("ativo") == 1).select("cd_contrato")
-    top_phone = top_contract_phone(phones.join(active_ids, "cd_contrato", "left_semi")).select(
-        "cd_contrato", "telefone", L.decode("cd_tipo_fone", L.PHONE_TYPE_B).alias("_tipo"))
-    emails = best_email(t.cadcontato.join(ids, "cd_contrato", "left_semi")).select("cd_contrato", "email")
+    top_phone = top_contract_phone(phones).select(
+        "cd_contrato", F.col("telefone").alias("_telefone"), L.decode("cd_tipo_fone", L.PHONE_TYPE_B).alias("_tipo"))
+    emails = best_email(t.cadcontato).select("cd_contrato", "email")
     upcoming = next_instalment(instalments, d).select(
         "cd_contrato", F.col("numero_prestacao").alias("proxima_prestacao"),
         F.col("data_vencimento").alias("proximo_vencimento"))
@@ -76,6 +80,8 @@ def portfolio_master(spark: SparkSession, source, as_of=None) -> DataFrame:
         .join(emails, "cd_contrato", "left")
         .join(upcoming, "cd_contrato", "left")
     )
+    # Phones are drawn only for active contracts; one taken back today shows none.
+    active = F.col("ativo") == 1
     return out.select(
         "cd_contrato", "contrato", "cpf", "nome", "cd_banco", "dias_atraso",
         L.ladder_b("dias_atraso", "cd_banco").alias("faixa"),
@@ -83,8 +89,8 @@ def portfolio_master(spark: SparkSession, source, as_of=None) -> DataFrame:
         "prestacao_atual", "vencimento_atual", "valor_atual",
         days_since("dt_ult_acionamento", d).alias("dias_sem_acionamento"),
         flag(F.col("cd_status_judicial") != 0, "SIM", "NAO").alias("judicial"),
-        "tramite_nome", "telefone",
-        F.coalesce(F.col("_tipo"), F.lit("SEM TELEFONE")).alias("tipo_telefone"),
+        "tramite_nome", F.when(active, F.col("_telefone")).alias("telefone"),
+        F.coalesce(F.when(active, F.col("_tipo")), F.lit("SEM TELEFONE")).alias("tipo_telefone"),
         "email", "proxima_prestacao", "proximo_vencimento",
     )
 

@@ -100,7 +100,9 @@ def ivr_negotiator(spark: SparkSession, source, as_of=None, c1: str = "", c2: st
              "saldo_att")
     ranked = dialer_phones(contracts, t.telefone, t.telefone_bloqueado, n)
     rows, names = _with_slots(contracts, ranked, n)
-    persons = rows.select(tax_id_key("cpf").alias("cpf_key")).distinct()
+    # E-mails only for the persons of the eligible contracts (a superset of the rows), so the
+    # phone ranking above is planned once.
+    persons = contracts.select(tax_id_key("cpf").alias("cpf_key")).distinct()
     emails = emails_by_person(t.contrato).withColumnRenamed("cpf", "cpf_key").join(persons, "cpf_key", "left_semi")
     rows = rows.withColumn("cpf_key", tax_id_key("cpf")).join(emails.select("cpf_key", "email"), "cpf_key", "left")
     wild = {f"coringa_{i}": "" for i in (5, 7, 8, 9, 10)}
