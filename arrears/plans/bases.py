@@ -22,7 +22,7 @@ from arrears.plans.aging import next_instalment, oldest_unpaid
 from arrears.plans.contacts import best_email, top_contract_phone
 from arrears.plans.reminders import latest_phone_for
 from arrears.settings import run_date, to_datetime
-from arrears.sources.sinks import write_snapshot
+from arrears.sources.sinks import write_delimited, write_snapshot
 from arrears.sources.tables import tables
 
 
@@ -152,3 +152,8 @@ def blocked_phone_audit(spark: SparkSession, source, start=None, end=None) -> Da
 def publish_snapshot(df: DataFrame, path: str, as_of: dt.date, skip_empty: bool = False) -> int:
     """Semicolon-delimited file stamped with the run date, replacing only that day."""
     return write_snapshot(df, path, as_of, style="yyyyMMdd", on_empty="skip" if skip_empty else "write")
+
+
+def publish_block_audit(df: DataFrame, path: str) -> int:
+    """Comma-delimited audit file with header."""
+    return write_delimited(df, path, sep=",")

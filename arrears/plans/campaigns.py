@@ -64,6 +64,11 @@ def campaign_batches(spark: SparkSession, source, size: int = 30, portfolio: int
     return assign_batches(listed, ["id_contr"], size).select("id_contr", "posicao", "lote")
 
 
+def publish_campaign_batches(df: DataFrame, path: str) -> int:
+    """One output folder per batch number."""
+    return write_batches(df, path)
+
+
 def whatsapp_contact_base(spark: SparkSession, source, as_of=None) -> DataFrame:
     """Active schema-B contracts paired with each active good mobile, in contact-priority order."""
     from arrears.plans.aging import days_past_due_b

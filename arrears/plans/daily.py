@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from arrears.plans import bases, campaigns, dialer, exclusions, messages, reminders
 from arrears.settings import output_dir, run_date
-from arrears.sources.sinks import write_delimited, write_exclusions, write_snapshot
+from arrears.sources.sinks import write_by_segment, write_delimited, write_exclusions, write_snapshot
 from arrears.sources.tables import tables
 
 DAILY_JOBS = {
@@ -41,25 +41,32 @@ DAILY_JOBS = {
     "ivr_negotiator": dialer.ivr_negotiator,
 }
 
-FEEDS = {"exclusions_agreements", "exclusions_contacted", "exclusions_wrong_number"}
+FEEDS = {"exclusions_contacted", "exclusions_wrong_number"}
 NO_RUN_DATE = {"ivr_locator"}
+# Lists that leave no file at all for a day without rows.
+SKIP_EMPTY = {"abandoned_cart", "due_today", "broken_agreements"}
 
 
 def run_job(spark: SparkSession, name: str, source, as_of, out: str) -> int:
+    """Compute one job for ``as_of``, write its outputs under ``out/name`` and return its rows."""
+    path = f"{out}/{name}"
+    day = f"{as_of:%Y%m%d}"
+    if name == "exclusions_agreements":
+        lines, _ = exclusions.publish_agreement_feed(spark, source, f"{path}/{day}", f"{out}/ledger", as_of)
+        return lines
     job = DAILY_JOBS[name]
     df = job(spark, source) if name in NO_RUN_DATE else job(spark, source, as_of)
-    path = f"{out}/{name}"
     if name in FEEDS:
-        return write_exclusions(df, f"{path}/{as_of:%Y%m%d}")
+        return write_exclusions(df, f"{path}/{day}")
     if name == "message_report_daily":
-        return write_delimited(df, f"{path}/{as_of:%Y%m%d}", bom=True)
+        rows = write_delimited(df, f"{path}/{day}/relatorio", bom=True)
+        write_delimited(messages.message_enrichment_audit(spark, source, as_of), f"{path}/{day}/auditoria")
+        return rows
     if name in ("payment_sms", "payment_whatsapp"):
-        from arrears.sources.sinks import write_by_segment
-
-        return write_by_segment(df, f"{path}/{as_of:%Y%m%d}", "segmento")
+        return write_by_segment(df, f"{path}/{day}", "segmento")
     if name.startswith("whatsapp_batches"):
-        return campaigns.publish_whatsapp_batches(df, f"{path}/{as_of:%Y%m%d}")
-    return write_snapshot(df, path, as_of, style="yyyy-MM-dd")
+        return campaigns.publish_whatsapp_batches(df, f"{path}/{day}")
+    return write_snapshot(df, path, as_of, style="yyyy-MM-dd", on_empty="skip" if name in SKIP_EMPTY else "write")
 
 
 def daily_batch_run(spark: SparkSession, source, as_of=None, output: str | None = None, jobs=None,

@@ -192,11 +192,12 @@ def first_seen_ledger(spark: SparkSession, source, d1=None, d2=None, days: int =
 
 
 def publish_agreement_feed(spark: SparkSession, source, feed_path: str, ledger_path: str, as_of=None,
-                           days: int = 0, run_ts: dt.datetime | None = None) -> DataFrame:
+                           days: int = 0, run_ts: dt.datetime | None = None) -> tuple[int, DataFrame]:
     """Overwrite the feed (A lines, then B lines) and append never-logged ids to the ledger.
 
     Both branches are computed and staged before anything is published, so a
-    failing source publishes nothing.
+    failing source publishes nothing. Returns the feed lines written and the
+    ids added to the ledger.
     """
     from arrears.settings import scratch_path
 
@@ -207,8 +208,8 @@ def publish_agreement_feed(spark: SparkSession, source, feed_path: str, ledger_p
     staged = spark.read.parquet(staging)
     # A lines before B lines, each by id: a global sort, written by many tasks in order.
     ordered = staged.orderBy("origem", "id")
-    write_exclusions(ordered, feed_path, mode="overwrite")
+    lines = write_exclusions(ordered, feed_path, mode="overwrite")
     batch = staged.select("id", F.when(F.col("origem") == "A", LABELS["A"]).otherwise(LABELS["B"]).alias("rotulo"),
                           "origem")
     when = run_ts or dt.datetime.combine(d, dt.time())
-    return update_first_seen(spark, ledger_path, batch, when)
+    return lines, update_first_seen(spark, ledger_path, batch, when)
