@@ -59,9 +59,9 @@ def test_message_decrypt_keeps_every_row(spark, sf001):
 
 
 @pytest.fixture(scope="module")
-def plaintext_views(spark, sf001, tmp_path_factory):
+def plaintext_views(spark, sf001, odd, tmp_path_factory):
     views = {}
-    for root in (sf001, sf001.replace("sf0.01", "sf0.1")):
+    for root in (sf001, sf001.replace("sf0.01", "sf0.1"), odd):
         path = str(tmp_path_factory.mktemp("plain") / "mensagem_texto")
         messages.message_decrypt(spark, root).write.parquet(path)
         views[root] = {"mensagem_texto": path}
@@ -78,6 +78,13 @@ def test_reports_match_sql_over_plaintext(spark, sf001, plaintext_views, name):
         assert_same(job(spark, big), big, sql, extra=plaintext_views[big])
 
 
+@pytest.mark.parametrize("name", ["message_report_daily", "message_report_period", "ingest_messages"])
+def test_reports_match_sql_over_plaintext_on_odd_rows(spark, odd, plaintext_views, name):
+    job = getattr(ingest if name.startswith("ingest") else messages, name)
+    sql = _sql.load(name, _sql.PLAINTEXT)
+    assert_same(job(spark, odd), odd, sql, allow_empty=True, extra=plaintext_views[odd])
+
+
 def test_report_keeps_one_row_per_message(spark, sf001):
     report = messages.message_report_daily(spark, sf001)
     assert report.count() == report.select("id_message").distinct().count()
