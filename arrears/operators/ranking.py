@@ -83,6 +83,20 @@ def _ascending_fields(df: DataFrame, orders: list[Order]) -> list[Column] | None
     return fields
 
 
+def first_by_order(df: DataFrame, order, columns: list[str], name: str = "_best") -> Column | None:
+    """An aggregate expression: the ``columns`` of the first row of each group by ``order``.
+
+    It is the minimum of a struct whose leading fields encode the order, so it
+    combines map-side like any ``min`` and can sit beside other aggregates in
+    one ``groupBy``. Returns None when an order key cannot be encoded.
+    """
+    fields = _ascending_fields(df, _as_orders(order))
+    if fields is None:
+        return None
+    packed = F.struct(*fields, F.struct(*[F.col(c) for c in columns]).alias("_row"))
+    return F.min(packed).getField("_row").alias(name)
+
+
 def top1(df: DataFrame, keys: list[str], order) -> DataFrame:
     """One row per ``keys``: the first row by ``order`` (which should end in a unique id).
 
@@ -91,13 +105,12 @@ def top1(df: DataFrame, keys: list[str], order) -> DataFrame:
     """
     orders = _as_orders(order)
     payload = [c for c in df.columns if c not in keys]
-    fields = _ascending_fields(df, orders)
-    if fields is None:
+    best = first_by_order(df, orders, payload)
+    if best is None:
         w = Window.partitionBy(*keys).orderBy(*[o.sort_column() for o in orders])
         return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-    packed = F.struct(*fields, F.struct(*[F.col(c) for c in payload]).alias("_row"))
-    best = df.groupBy(*keys).agg(F.min(packed).alias("_best"))
-    return best.select(*keys, *[F.col(f"_best._row.{c}").alias(c) for c in payload])
+    picked = df.groupBy(*keys).agg(best)
+    return picked.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in payload])
 
 
 def _materialised_positions(ordered: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from arrears.functions.columns import (
     weekday_pt, within_days,
 )
 from arrears.operators.joins import latest_with_ties
-from arrears.operators.ranking import asc, top1
+from arrears.operators.ranking import asc, first_by_order, top1
 from arrears.settings import run_date
 from arrears.sources.tables import tables
 
@@ -72,18 +72,40 @@ def aging_bucket_b(spark: SparkSession, source, as_of=None) -> DataFrame:
     )
 
 
-def next_instalment(instalments: DataFrame, as_of: dt.date, days: int = 15) -> DataFrame:
-    """Per contract: the earliest unpaid instalment due within ``as_of ± days``, else the
-    earliest instalment of all; then smallest number and value."""
+def _instalment_rows(instalments: DataFrame, as_of: dt.date, days: int) -> DataFrame:
     rows = instalments.filter(F.col("data_vencimento").isNotNull()).select(
         "cd_contrato", "numero_prestacao", "data_vencimento", "valor_principal",
+        (F.col("data_pagamento") == date_lit(UNPAID)).alias("_aberta"),
         ((F.col("data_pagamento") == date_lit(UNPAID)) & within_days("data_vencimento", as_of, -days, days, False))
         .alias("na_janela"),
     )
-    rows = rows.withColumn("na_janela", F.coalesce("na_janela", F.lit(False)))
-    return top1(
-        rows, ["cd_contrato"],
-        [asc(~F.col("na_janela")), asc("data_vencimento"), asc("numero_prestacao"), asc("valor_principal")],
+    return rows.withColumn("na_janela", F.coalesce("na_janela", F.lit(False)))
+
+
+def _next_order():
+    """In-window instalments first, then earliest due date, smallest number, smallest value."""
+    return [asc(~F.col("na_janela")), asc("data_vencimento"), asc("numero_prestacao"), asc("valor_principal")]
+
+
+NEXT_COLUMNS = ["numero_prestacao", "data_vencimento", "valor_principal", "na_janela"]
+
+
+def next_instalment(instalments: DataFrame, as_of: dt.date, days: int = 15) -> DataFrame:
+    """Per contract: the earliest unpaid instalment due within ``as_of ± days``, else the
+    earliest instalment of all; then smallest number and value."""
+    return top1(_instalment_rows(instalments, as_of, days).drop("_aberta"), ["cd_contrato"], _next_order())
+
+
+def instalment_summary(instalments: DataFrame, as_of: dt.date, days: int = 15) -> DataFrame:
+    """Per contract, in one aggregate over the instalments: the oldest unpaid due date and the
+    next instalment to collect (as ``next_instalment``)."""
+    rows = _instalment_rows(instalments, as_of, days)
+    nxt = first_by_order(rows, _next_order(), NEXT_COLUMNS, "_next")
+    summary = rows.groupBy("cd_contrato").agg(
+        F.min(F.when(F.col("_aberta"), F.col("data_vencimento"))).alias("vencimento_mais_antigo"), nxt)
+    return summary.select(
+        "cd_contrato", "vencimento_mais_antigo",
+        *[F.col(f"_next.{c}").alias(c) for c in NEXT_COLUMNS],
     )
 
 

@@ -18,7 +18,7 @@ from arrears.functions.columns import (
     active_or_returned, between_times, date_lit, days_since, flag, full_phone, phone_type, tax_id_key, within_days,
 )
 from arrears.operators.joins import attach_due_window, latest_with_ties
-from arrears.plans.aging import next_instalment, oldest_unpaid
+from arrears.plans.aging import instalment_summary
 from arrears.plans.contacts import best_email, top_contract_phone
 from arrears.plans.reminders import latest_phone_for
 from arrears.settings import run_date, to_datetime
@@ -61,24 +61,22 @@ def portfolio_master(spark: SparkSession, source, as_of=None) -> DataFrame:
     ).select("cd_contrato", "contrato", "cpf", "nome", "cd_banco", "ativo", "dt_ult_acionamento",
              "cd_status_judicial", "tramite_nome")
     instalments = t.cadprestacao
-    dpd = oldest_unpaid(instalments).select(
-        "cd_contrato", F.datediff(date_lit(d), F.col("vencimento_mais_antigo")).alias("dias_atraso"))
+    # Oldest unpaid due date and next instalment from one pass over the instalments.
+    summary = instalment_summary(instalments, d).select(
+        "cd_contrato", F.datediff(date_lit(d), F.col("vencimento_mais_antigo")).alias("dias_atraso"),
+        F.col("numero_prestacao").alias("proxima_prestacao"), F.col("data_vencimento").alias("proximo_vencimento"))
     phones = t.cadcontato.filter(
         (F.col("canal") == "FONE") & F.col("ddd").isNotNull() & F.col("numero").isNotNull()
     ).select("cd_contrato", "ddd", "numero", "cd_tipo_fone", "confirmado", "pontuacao", "dt_ult_cpc")
     top_phone = top_contract_phone(phones).select(
         "cd_contrato", F.col("telefone").alias("_telefone"), L.decode("cd_tipo_fone", L.PHONE_TYPE_B).alias("_tipo"))
     emails = best_email(t.cadcontato).select("cd_contrato", "email")
-    upcoming = next_instalment(instalments, d).select(
-        "cd_contrato", F.col("numero_prestacao").alias("proxima_prestacao"),
-        F.col("data_vencimento").alias("proximo_vencimento"))
     out = (
-        attach_due_window(contracts.join(dpd, "cd_contrato", "left"), instalments, d, 16)
+        attach_due_window(contracts.join(summary, "cd_contrato", "left"), instalments, d, 16)
         .withColumnsRenamed({"numero_prestacao": "prestacao_atual", "data_vencimento": "vencimento_atual",
                              "valor_principal": "valor_atual"})
         .join(top_phone, "cd_contrato", "left")
         .join(emails, "cd_contrato", "left")
-        .join(upcoming, "cd_contrato", "left")
     )
     # Phones are drawn only for active contracts; one taken back today shows none.
     active = F.col("ativo") == 1
