@@ -83,8 +83,10 @@ def _ascending_fields(df: DataFrame, orders: list[Order]) -> list[Column] | None
     return fields
 
 
-def first_by_order(df: DataFrame, order, columns: list[str], name: str = "_best") -> Column | None:
-    """An aggregate expression: the ``columns`` of the first row of each group by ``order``.
+def first_by_order(df: DataFrame, order, columns: list[str], name: str = "_best",
+                   where: Column | None = None) -> Column | None:
+    """An aggregate expression: the ``columns`` of the first row of each group by ``order``,
+    among the rows where ``where`` holds (all rows when None; NULL when none qualifies).
 
     It is the minimum of a struct whose leading fields encode the order, so it
     combines map-side like any ``min`` and can sit beside other aggregates in
@@ -94,6 +96,8 @@ def first_by_order(df: DataFrame, order, columns: list[str], name: str = "_best"
     if fields is None:
         return None
     packed = F.struct(*fields, F.struct(*[F.col(c) for c in columns]).alias("_row"))
+    if where is not None:
+        packed = F.when(F.coalesce(where, F.lit(False)), packed)
     return F.min(packed).getField("_row").alias(name)
 
 

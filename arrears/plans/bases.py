@@ -19,7 +19,7 @@ from arrears.functions.columns import (
 )
 from arrears.operators.joins import attach_due_window, latest_with_ties
 from arrears.plans.aging import instalment_summary
-from arrears.plans.contacts import best_email, top_contract_phone
+from arrears.plans.contacts import contract_contact_summary
 from arrears.plans.reminders import latest_phone_for
 from arrears.settings import run_date, to_datetime
 from arrears.sources.sinks import write_delimited, write_snapshot
@@ -65,18 +65,15 @@ def portfolio_master(spark: SparkSession, source, as_of=None) -> DataFrame:
     summary = instalment_summary(instalments, d).select(
         "cd_contrato", F.datediff(date_lit(d), F.col("vencimento_mais_antigo")).alias("dias_atraso"),
         F.col("numero_prestacao").alias("proxima_prestacao"), F.col("data_vencimento").alias("proximo_vencimento"))
-    phones = t.cadcontato.filter(
-        (F.col("canal") == "FONE") & F.col("ddd").isNotNull() & F.col("numero").isNotNull()
-    ).select("cd_contrato", "ddd", "numero", "cd_tipo_fone", "confirmado", "pontuacao", "dt_ult_cpc")
-    top_phone = top_contract_phone(phones).select(
-        "cd_contrato", F.col("telefone").alias("_telefone"), L.decode("cd_tipo_fone", L.PHONE_TYPE_B).alias("_tipo"))
-    emails = best_email(t.cadcontato).select("cd_contrato", "email")
+    # Top phone and preferred e-mail from one pass over the contact points.
+    contact = contract_contact_summary(t.cadcontato).select(
+        "cd_contrato", F.col("telefone").alias("_telefone"), L.decode("cd_tipo_fone", L.PHONE_TYPE_B).alias("_tipo"),
+        "email")
     out = (
         attach_due_window(contracts.join(summary, "cd_contrato", "left"), instalments, d, 16)
         .withColumnsRenamed({"numero_prestacao": "prestacao_atual", "data_vencimento": "vencimento_atual",
                              "valor_principal": "valor_atual"})
-        .join(top_phone, "cd_contrato", "left")
-        .join(emails, "cd_contrato", "left")
+        .join(contact, "cd_contrato", "left")
     )
     # Phones are drawn only for active contracts; one taken back today shows none.
     active = F.col("ativo") == 1

@@ -17,7 +17,9 @@ from arrears.functions.columns import (
     trim_ws,
 )
 from arrears.operators.joins import best_mobile_per_person, exclude_blocked, latest_phone_per_person, match_blocked
-from arrears.operators.ranking import asc, desc, rank_within, ranked_concat, to_slots, top1, top_n_distinct
+from arrears.operators.ranking import (
+    asc, desc, first_by_order, rank_within, ranked_concat, to_slots, top1, top_n_distinct,
+)
 from arrears.settings import run_date, to_date
 from arrears.sources.tables import tables
 
@@ -112,8 +114,7 @@ def contact_priority():
 def distinct_contract_phones(phones: DataFrame) -> DataFrame:
     """One row per (contract, phone string); the best-ranked entry supplies its attributes."""
     rows = phones.withColumn("telefone", full_phone("ddd", "numero"))
-    tie = [desc("dt_ult_cpc"), asc("cd_tipo_fone"), asc("ddd"), asc("numero")]
-    return top1(rows, ["cd_contrato", "telefone"], contact_priority()[:-1] + tie)
+    return top1(rows, ["cd_contrato", "telefone"], contact_priority()[:-1] + _phone_tie())
 
 
 def rank_contract_phones(phones: DataFrame) -> DataFrame:
@@ -121,6 +122,36 @@ def rank_contract_phones(phones: DataFrame) -> DataFrame:
     return rank_within(distinct_contract_phones(phones), ["cd_contrato"], contact_priority())
 
 
+def _phone_tie():
+    """Among entries of one number: latest contact, then type code, area code and number."""
+    return [desc("dt_ult_cpc"), asc("cd_tipo_fone"), asc("ddd"), asc("numero")]
+
+
+def contract_contact_summary(contacts: DataFrame) -> DataFrame:
+    """Per contract, in one aggregate over its contact points: the first phone by contact
+    priority (with its type code) and the preferred e-mail.
+
+    The first phone among distinct numbers is the first raw phone row by
+    (priority, number, tie-break), so no per-number pass is needed.
+    """
+    is_phone = (F.col("canal") == "FONE") & F.col("ddd").isNotNull() & F.col("numero").isNotNull()
+    address = trim_ws("endereco")
+    is_email = (F.col("canal") == "EMAIL") & F.coalesce(address != "", F.lit(False))
+    rows = contacts.filter(is_phone | is_email).select(
+        "cd_contrato", "canal", "ddd", "numero", "cd_tipo_fone", "confirmado", "pontuacao", "dt_ult_cpc",
+        F.when(is_phone, full_phone("ddd", "numero")).alias("telefone"),
+        F.when(is_email, address).alias("email"),
+        F.coalesce((F.col("bom") == 1) & (F.col("confirmado") == 1), F.lit(False)).alias("_ok"),
+        is_phone.alias("_fone"), is_email.alias("_mail"),
+    )
+    phone = first_by_order(rows, contact_priority() + _phone_tie(), ["telefone", "cd_tipo_fone"], "_p",
+                           where=F.col("_fone"))
+    email = first_by_order(rows, [desc("_ok"), asc("email")], ["email"], "_e", where=F.col("_mail"))
+    return rows.groupBy("cd_contrato").agg(phone, email).select(
+        "cd_contrato", F.col("_p.telefone").alias("telefone"), F.col("_p.cd_tipo_fone").alias("cd_tipo_fone"),
+        F.col("_e.email").alias("email"))
+
+
 def top_contract_phone(phones: DataFrame) -> DataFrame:
     """Each contract's first phone by contact priority (an aggregate, no full ranking)."""
     return top1(distinct_contract_phones(phones), ["cd_contrato"], contact_priority())
