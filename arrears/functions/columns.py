@@ -61,6 +61,12 @@ def phone_type(phone) -> Column:
     return F.when(n == 10, "FIXO").when(n == 11, "CELULAR")
 
 
+def name_with_step(name, step) -> Column:
+    """``name`` followed by a space and ``step`` when both are present, else ``name`` alone."""
+    n, st = _c(name), _c(step)
+    return F.when(n.isNotNull() & st.isNotNull(), F.concat(n, F.lit(" "), st)).otherwise(n)
+
+
 def flatten_newlines(col) -> Column:
     """CRLF, lone LF and lone CR each become one space."""
     return F.regexp_replace(_c(col), "\r\n|\r|\n", " ")

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrears.functions import labels as L
-from arrears.functions.columns import between_times, days_since, flatten_newlines, parse_decimal_br, tax_id_key, within_days
+from arrears.functions.columns import (
+    between_times, days_since, flatten_newlines, name_with_step, parse_decimal_br, tax_id_key, within_days,
+)
 from arrears.functions.crypto import decrypt_text, protect_key
 from arrears.operators.ranking import asc, top1
 from arrears.settings import MESSAGE_KEY_KEY, message_key, run_date, to_datetime
@@ -154,8 +156,7 @@ def message_report_period(spark: SparkSession, source, start=None, end=None, as_
     t_start = to_datetime(start) if start is not None else dt.datetime.combine(d - dt.timedelta(days=6), dt.time())
     lots = report_lots(t.lote).filter(between_times("start_date", t_start, t_end))
     rows = _enriched(spark, t, lots, d, k)
-    system = F.when(F.col("business_apelido").isNotNull() & F.col("step_nome").isNotNull(),
-                    F.concat_ws(" ", "business_apelido", "step_nome")).otherwise(F.col("business_apelido"))
+    system = name_with_step("business_apelido", "step_nome")
     return rows.select(
         "id_message", "id_lot", flatten_newlines(system).alias("sistema"),
         flatten_newlines("service_nome").alias("fornecedor"), F.col("_p_cpf").alias("cpf"),

@@ -198,3 +198,43 @@ def test_report_survives_a_missing_lookup(spark, sf001, scratch):
     partial = messages.message_report_daily(spark, scratch)
     assert partial.count() == full.count() > 0
     assert partial.filter(F.col("segmento").startswith("E&F")).count() == 0
+
+
+def test_sql_sources_and_layouts(spark, sf0001, scratch):
+    import shutil
+    from pathlib import Path
+
+    from arrears.operators.joins import attach_aggregate, attach_attribute, enrich_by_priority, join_chain
+    from arrears.operators.select import conform_layout, in_or_null, in_scope
+    from arrears.sources.tables import load_sources, read_table, run_sql
+
+    contratos = read_table(spark, sf0001, "contrato")
+    got = run_sql(spark, "SELECT count(*) AS n FROM c WHERE id_carteira = :p", {"c": contratos}, {"p": 110})
+    assert got.first()["n"] == contratos.filter("id_carteira = 110").count()
+
+    shutil.copy(Path(sf0001) / "contrato.parquet", Path(scratch) / "contrato.parquet")
+    found = load_sources(spark, scratch, ["contrato"], ["cadcontrato"])
+    assert found["contrato"].count() == contratos.count()
+    assert found["cadcontrato"].count() == 0
+    assert "cd_banco" in found["cadcontrato"].columns
+
+    base = spark.createDataFrame([(1, 7), (2, None), (3, 9)], "id int, st int")
+    assert sorted(r["id"] for r in in_scope(base, "st", include=[7, 9], exclude=[9]).collect()) == [1]
+    assert sorted(r["id"] for r in base.filter(in_or_null("st", [9])).collect()) == [2, 3]
+    attrs = spark.createDataFrame([(1, "SALDO", "10,5"), (1, "OUTRO", "x"), (3, "SALDO", "7")],
+                                  "id int, nome string, valor string")
+    with_attr = attach_attribute(base, attrs, "id", "nome", "SALDO", "valor", "saldo")
+    assert sorted((r["id"], r["saldo"]) for r in with_attr.collect()) == [(1, "10,5"), (2, None), (3, "7")]
+    kids = spark.createDataFrame([(1, 5), (1, 8), (3, 1)], "id int, v int")
+    agg = attach_aggregate(base, kids, "id", F.max("v"), "maior")
+    assert sorted((r["id"], r["maior"]) for r in agg.collect()) == [(1, 8), (2, None), (3, 1)]
+    chained = join_chain(base, [(kids, "id"), (attrs.filter("nome = 'SALDO'"), "id")], "inner")
+    assert chained.count() == 3
+    first = spark.createDataFrame([(1, "a", None), (2, None, None)], "id int, x string, y string")
+    second = spark.createDataFrame([(1, "b", "y1"), (3, "c", "y3")], "id int, x string, y string")
+    filled = enrich_by_priority(base.select("id"), "id", [first, second], ["x", "y"])
+    assert sorted(map(tuple, filled.collect()), key=str) == sorted([(1, "a", "y1"), (2, None, None), (3, "c", "y3")],
+                                                                    key=str)
+    layout = conform_layout(base, ["id", ("estado", F.col("st")), "fixo", "vazio"], constants={"fixo": "K"}, fill="")
+    assert layout.columns == ["id", "estado", "fixo", "vazio"]
+    assert {(r["fixo"], r["vazio"]) for r in layout.collect()} == {("K", "")}
