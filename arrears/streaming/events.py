@@ -11,7 +11,8 @@ a stopped job resumes without repeating or losing output.
   the per-id minimum over those rows.
 * ``exclusions_contacted_stream``: qualifying events joined to the fixed
   contract and phone tables, de-duplicated per (day, contract) in state, and
-  appended to a day-partitioned feed by the exactly-once file sink.
+  appended as text lines to each day's feed folder by the exactly-once file
+  sink.
 """
 
 from __future__ import annotations
@@ -96,10 +97,12 @@ def contacted_lines(events: DataFrame, contracts: DataFrame, phones: DataFrame,
 
 
 def start_contacted(spark: SparkSession, events: DataFrame, source, output: str, checkpoint: str, days: int = 0):
+    """Start the contacted-exclusion stream: each day's new lines are appended as text to
+    ``output/dia=<day>`` by the exactly-once file sink."""
     t = tables(spark, source)
-    lines = contacted_lines(events, t.contrato, t.telefone, days)
+    lines = contacted_lines(events, t.contrato, t.telefone, days).select("linha", "dia")
     return (
-        lines.writeStream.format("parquet")
+        lines.writeStream.format("text")
         .outputMode("append")
         .partitionBy("dia")
         .option("checkpointLocation", checkpoint)
@@ -108,10 +111,19 @@ def start_contacted(spark: SparkSession, events: DataFrame, source, output: str,
     )
 
 
+def read_feed_lines(spark: SparkSession, feed: str) -> DataFrame:
+    """The day feeds as (dia, id_contr, linha); the account id is the fifth field of a line."""
+    rows = spark.read.text(feed)
+    return rows.select(
+        F.col("dia").cast("date").alias("dia"),
+        F.split(F.col("value"), r"\|").getItem(4).cast("bigint").alias("id_contr"),
+        F.col("value").alias("linha"),
+    )
+
+
 def exclusions_contacted_stream(spark: SparkSession, source, days: int = 0, work: str | None = None) -> DataFrame:
     """Run the contacted-exclusion stream over the event files under ``source``; return all lines."""
     base = work or scratch_path(spark, "contacted")
     query = start_contacted(spark, event_stream(spark, str(source)), source, f"{base}/feed", f"{base}/checkpoint", days)
     query.awaitTermination()
-    return spark.read.schema("id_contr bigint, linha string, dia date").parquet(f"{base}/feed").select(
-        "dia", "id_contr", "linha")
+    return read_feed_lines(spark, f"{base}/feed")

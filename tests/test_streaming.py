@@ -59,7 +59,9 @@ def test_contacted_stream_resumes_without_repeats(spark, sf0001, scratch):
     _deliver(files, inbox)
     stream = events.event_stream(spark, str(inbox), max_files=1)
     events.start_contacted(spark, stream, sf0001, feed, ckpt).awaitTermination()
-    lines = spark.read.schema("id_contr bigint, linha string, dia date").parquet(feed).select("dia", "id_contr", "linha")
+    lines = events.read_feed_lines(spark, feed)
+    raw = [p for p in Path(feed).glob("dia=*/part-*")]
+    assert raw and all(p.read_text().startswith("A|A|") for p in raw if p.stat().st_size)
     assert lines.count() == lines.select("dia", "id_contr").distinct().count()
     assert_same(lines, sf0001, _sql.load("exclusions_contacted_stream"))
 
