@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrears.functions import labels as L
-from arrears.functions.columns import dpd_between, days_since, full_phone, lenient_cast, render_template, within_days
+from arrears.functions.columns import dpd_between, days_since, lenient_cast, render_template, within_days
 from arrears.operators.joins import join_best_mobile
-from arrears.operators.ranking import assign_batches, rank_within, top1
+from arrears.operators.ranking import assign_batches
 from arrears.operators.select import contactable
-from arrears.plans.contacts import contact_priority
+from arrears.plans.aging import days_past_due_b
+from arrears.plans.contacts import rank_contract_phones
 from arrears.settings import run_date
 from arrears.sources.sinks import write_batches, write_by_segment, write_delimited
 from arrears.sources.tables import tables
@@ -71,15 +72,12 @@ def publish_campaign_batches(df: DataFrame, path: str) -> int:
 
 def whatsapp_contact_base(spark: SparkSession, source, as_of=None) -> DataFrame:
     """Active schema-B contracts paired with each active good mobile, in contact-priority order."""
-    from arrears.plans.aging import days_past_due_b
-
     t = tables(spark, source)
     contracts = t.cadcontrato.filter((F.col("ativo") == 1) & F.col("cd_banco").isin(73, 74, 75)).select(
         "cd_contrato", "contrato", "cpf", "nome", "cd_banco")
-    phones = contactable(t.cadcontato, "FONE", confirmed=(0, 1), mobile=True).select("cd_contrato", "ddd", "numero", "confirmado", "pontuacao", "dt_ult_cpc", "cd_tipo_fone")
+    phones = contactable(t.cadcontato, "FONE", confirmed=(0, 1), mobile=True).select(
+        "cd_contrato", "ddd", "numero", "confirmado", "pontuacao", "dt_ult_cpc", "cd_tipo_fone")
     phones = phones.join(contracts.select("cd_contrato"), "cd_contrato", "left_semi")
-    from arrears.plans.contacts import rank_contract_phones
-
     ranked = rank_contract_phones(phones)
     dpd = days_past_due_b(spark, t, as_of).select("cd_contrato", "dias_atraso")
     return (
@@ -159,6 +157,5 @@ def publish_by_portfolio(df: DataFrame, path: str) -> int:
 
 __all__ = [
     "whatsapp_batches_late", "whatsapp_batches_early", "campaign_batches", "whatsapp_contact_base",
-    "payment_sms", "payment_whatsapp", "publish_whatsapp_batches", "publish_by_portfolio",
-    "contact_priority", "rank_within", "top1", "full_phone",
+    "payment_sms", "payment_whatsapp", "publish_whatsapp_batches", "publish_campaign_batches", "publish_by_portfolio",
 ]

@@ -11,7 +11,6 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from arrears.plans import bases, campaigns, dialer, exclusions, messages, reminders
 from arrears.settings import output_dir, run_date

@@ -8,15 +8,13 @@ pivoted to slots with an array of at most ``n`` entries per row.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrears.functions import labels as L
 from arrears.functions.columns import dpd_between, days_since, full_phone, money_br, parse_decimal_br, tax_id_key
 from arrears.operators.joins import exclude_blocked
-from arrears.operators.ranking import asc, desc, rank_within, to_slots, top1, top_n, top_n_distinct
+from arrears.operators.ranking import asc, desc, to_slots, top1, top_n, top_n_distinct
 from arrears.operators.select import conform_layout
 from arrears.plans.contacts import emails_by_person
 from arrears.settings import run_date

@@ -18,7 +18,7 @@ from arrears.functions.columns import date_lit, exclusion_line, full_phone, tax_
 from arrears.operators.ranking import asc, top1
 from arrears.operators.sets import append_sources
 from arrears.plans.contacts import keyword_match
-from arrears.settings import run_date, to_date
+from arrears.settings import run_date, scratch_path, to_date
 from arrears.sources.ledger import update_first_seen
 from arrears.sources.sinks import write_exclusions
 from arrears.sources.tables import tables
@@ -199,8 +199,6 @@ def publish_agreement_feed(spark: SparkSession, source, feed_path: str, ledger_p
     failing source publishes nothing. Returns the feed lines written and the
     ids added to the ledger.
     """
-    from arrears.settings import scratch_path
-
     d = run_date(spark, as_of)
     feed = exclusions_agreements(spark, source, d, days)
     staging = scratch_path(spark, "feed")

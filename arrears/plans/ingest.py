@@ -9,8 +9,6 @@ on every column, so a hot contract spreads over many reducers.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,6 @@ from arrears.functions.columns import date_lit, digits_only, full_phone, parse_d
 from arrears.functions.labels import STATES
 from arrears.plans.aging import UNPAID
 from arrears.plans.messages import ENCRYPTED, decrypt_fields, resolve_key
-from arrears.settings import run_date
 from arrears.sources.sinks import write_partitioned_days, write_table
 from arrears.sources.tables import tables
 

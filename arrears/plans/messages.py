@@ -21,7 +21,7 @@ from arrears.functions.columns import (
 )
 from arrears.functions.crypto import decrypt_text, protect_key
 from arrears.operators.ranking import asc, top1
-from arrears.settings import MESSAGE_KEY_KEY, message_key, run_date, to_datetime
+from arrears.settings import message_key, run_date, to_date, to_datetime
 from arrears.sources.sinks import write_delimited
 from arrears.sources.tables import tables
 
@@ -201,8 +201,6 @@ def message_status_summary(spark: SparkSession, source, start=None, end=None) ->
     t = tables(spark, source)
     d_end = end or run_date(spark)
     d_start = start or (run_date(spark) - dt.timedelta(days=29))
-    from arrears.settings import to_date
-
     lo, hi = to_date(d_start), to_date(d_end)
     sent = t.mensagem.filter(
         (F.col("sent_date") >= F.lit(lo).cast("timestamp_ntz"))

@@ -18,7 +18,7 @@ from arrears.functions.columns import days_since, full_phone, tax_id_key, within
 from arrears.functions.labels import AGREEMENT_STATUS, CONTRACT_STATUS, PORTFOLIO_A, SEGMENT_B, decode
 from arrears.operators.ranking import asc, desc, top1
 from arrears.settings import run_date
-from arrears.sources.sinks import write_delimited, write_snapshot
+from arrears.sources.sinks import write_snapshot
 from arrears.sources.tables import tables
 
 
@@ -146,5 +146,5 @@ def publish_production(df: DataFrame, path: str, as_of: dt.date) -> int:
 
 __all__ = [
     "due_reminders_a", "due_reminders_b", "due_today", "broken_agreements", "daily_production",
-    "latest_phone_for", "publish_reminders", "publish_production", "write_delimited",
+    "latest_phone_for", "publish_reminders", "publish_production",
 ]
