@@ -81,12 +81,15 @@ def attach_latest_phone(contracts: DataFrame, phones: DataFrame, cpf_col: str =
 
 
 def best_mobile_per_person(phones: DataFrame, blocklist: DataFrame) -> DataFrame:
-    """Per person, the confirmed, unblocked mobile with a right-party contact, latest first."""
+    """Per person, the confirmed, unblocked mobile with a right-party contact, latest first.
+
+    A mobile has area code plus number of exactly 11 characters, the number starting with 6-9.
+    """
     lead = F.left(F.col("numero"), F.lit(1)).try_cast("int")
     eligible = phones.filter(
         (F.col("status") == 0)
         & F.col("data_ult_cpc").isNotNull()
-        & (F.octet_length(full_phone("ddd", "numero")) == 11)
+        & (F.length(full_phone("ddd", "numero")) == 11)
         & F.coalesce(lead.between(6, 9), F.lit(False))
     )
     unblocked = exclude_blocked(eligible, blocklist)
