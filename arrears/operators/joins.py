@@ -19,6 +19,27 @@ from arrears.functions.columns import full_phone, is_unpaid, tax_id_key, within_
 from arrears.operators.ranking import asc, desc, max_per_key, top1
 
 
+# Largest side, in rows, that a job broadcasts on its own decision (kept narrow by the callers).
+BROADCAST_MAX_ROWS = 200_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows (counts at most ``max_rows + 1``, one small job)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
+
+    The day-filtered side of a daily job (today's lots, the agreements due
+    this week) is tiny while the table it meets is not, but the planner sizes
+    it by its whole file. Counting it (at most ``max_rows + 1`` rows, one small
+    job) proves the bound, so the large side is never shuffled; beyond the
+    bound the join stays a shuffle join, which AQE may still convert.
+    """
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
 def with_tax_key(df: DataFrame, col: str = "cpf", name: str = "cpf_key") -> DataFrame:
     return df.withColumn(name, tax_id_key(col))
 

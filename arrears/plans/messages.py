@@ -20,6 +20,7 @@ from arrears.functions.columns import (
     between_times, days_since, flatten_newlines, name_with_step, parse_decimal_br, tax_id_key, within_days,
 )
 from arrears.functions.crypto import decrypt_text, protect_key
+from arrears.operators.joins import broadcast_if_small
 from arrears.operators.ranking import asc, top1
 from arrears.settings import message_key, run_date, to_date, to_datetime
 from arrears.sources.sinks import write_delimited
@@ -119,7 +120,9 @@ def _enriched(spark: SparkSession, t, lots: DataFrame, as_of: dt.date, key: byte
         "id_lot", F.col("nome").alias("campanha"), "usuario", "start_date", "business_nome", "business_apelido",
         "service_nome", "preco", "step_nome",
     )
-    messages = t.mensagem.join(lot_cols, "id_lot", "inner")
+    # The qualifying lots of a day or period are few; broadcast them (size checked) so the
+    # message table is filtered where it is read, not shuffled.
+    messages = t.mensagem.join(broadcast_if_small(lot_cols), "id_lot", "inner")
     dec = decrypt_fields(messages, key).withColumn("_cpf_key", tax_id_key("_p_cpf"))
     parts = profile_parts(spark, t, as_of).withColumnRenamed("cpf", "_cpf_key")
     return dec.join(parts, "_cpf_key", "left")
