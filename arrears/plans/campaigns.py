@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from arrears.functions import labels as L
 from arrears.functions.columns import dpd_between, days_since, lenient_cast, render_template, within_days
-from arrears.operators.joins import join_best_mobile
+from arrears.operators.joins import fits_broadcast, join_best_mobile
 from arrears.operators.ranking import assign_batches
 from arrears.operators.select import contactable
 from arrears.plans.aging import days_past_due_b
@@ -108,6 +108,11 @@ def _slips_today(t, d: dt.date, need_line: bool) -> DataFrame:
     if need_line:
         cond = cond & F.col("linha_digitavel").isNotNull()
     slips = t.cadacordo.filter(cond).select("cd_contrato", "linha_digitavel", "boleto_link")
+    # A day's slips are few: broadcast them behind a size check, so contracts and contact points
+    # are streamed, not shuffled, in both joins.
+    if fits_broadcast(slips):
+        # Contract ids are unique, so the joined slips are no more than the slips themselves.
+        return F.broadcast(F.broadcast(slips).join(contracts, "cd_contrato", "inner"))
     return slips.join(contracts, "cd_contrato", "inner")
 
 
