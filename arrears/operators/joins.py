@@ -3,9 +3,10 @@
 Phones and blocks hang off the person (digits-only tax id) in schema A and off
 the contract in schema B. Children are reduced to one row (or a few) per key
 *before* they are joined, so a person or contract with many rows never
-multiplies the fact side. Join strategy is left to Catalyst and AQE: small
-sides are broadcast by Spark's own size check, larger ones sort-merge joined
-with skew splitting.
+multiplies the fact side. Join strategy is left to Catalyst and AQE (small
+sides broadcast by Spark's own size check, larger ones sort-merge joined with
+skew splitting), except where a daily job proves its day-filtered side small
+by a bounded count (``broadcast_if_small``) so the large side is not shuffled.
 """
 
 from __future__ import annotations

@@ -4,8 +4,10 @@ Skew is the main concern: one contract, lot or person may hold a large share
 of the rows. ``top1`` is an aggregate, so map-side partial aggregation reduces
 a hot key to one row per map task before the shuffle. ``top_n`` relies on
 Spark's window group limit, which keeps at most ``n`` rows per key in each map
-task before shuffling. ``assign_batches`` numbers rows globally without a
-single-task window, by range partitioning and per-partition offsets.
+task before shuffling. ``rank_within`` numbers every row of a key over range
+partitions, so a hot key spreads over many tasks, and ``assign_batches``
+numbers rows globally the same way; both checkpoint the partition positions
+once, since range bounds are sampled afresh on every evaluation.
 """
 
 from __future__ import annotations

@@ -1,8 +1,10 @@
 """Ingestion: load raw tables with their schema, normalise, quarantine and publish.
 
-Each ``ingest_*`` returns ``(clean, quarantine)``: every input row lands in
-exactly one of them, with a reason for the quarantined ones. The query
-functions return the clean table; ``publish_ingest`` writes both.
+Each table has a splitter (``contracts_a``, ``phones_a``, ``contracts_b``,
+``instalments_b``, ``contacts_b``, ``messages_clean``) returning the clean
+rows and the quarantine: every input row lands in exactly one of them, with a
+reason for the quarantined ones. The ``ingest_*`` jobs return the clean table;
+``publish_ingest`` writes both.
 Deduplication of exact repeats is a distinct over all columns, which hashes
 on every column, so a hot contract spreads over many reducers.
 """
