@@ -11,6 +11,7 @@ on every column, so a hot contract spreads over many reducers.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,10 +24,11 @@ from arrears.sources.tables import tables
 
 
 def _split(df: DataFrame, reason, keep_cols: list[str], id_cols: list[str]):
+    """(clean rows, quarantine with a reason, the tagged rows both come from)."""
     tagged = df.withColumn("_reason", reason)
     clean = tagged.filter(F.col("_reason").isNull()).select(*keep_cols)
     quarantine = tagged.filter(F.col("_reason").isNotNull()).select(*id_cols, F.col("_reason").alias("motivo"))
-    return clean, quarantine
+    return clean, quarantine, tagged
 
 
 def contracts_a(t) -> tuple[DataFrame, DataFrame]:
@@ -83,7 +85,7 @@ def phones_a(t) -> tuple[DataFrame, DataFrame]:
         ((F.length("numero") == 9) & F.left("numero", F.lit(1)).isin("6", "7", "8", "9")).alias("movel"),
         "status", "origem", "data_ult_cpc", "bloqueado", other.alias("bloqueado_outro"),
     )
-    return clean, quarantine
+    return clean, quarantine, tagged
 
 
 def ingest_phones_a(spark: SparkSession, source) -> DataFrame:
@@ -157,7 +159,7 @@ def contacts_b(t) -> tuple[DataFrame, DataFrame, DataFrame]:
         .unionByName(etagged.filter(F.col("_reason").isNotNull()).select("cd_contrato", F.col("_reason").alias("motivo")))
         .unionByName(other)
     )
-    return clean_phones, clean_emails, quarantine
+    return clean_phones, clean_emails, quarantine, rows
 
 
 def ingest_contacts_b(spark: SparkSession, source) -> DataFrame:
@@ -204,7 +206,7 @@ def messages_clean(spark: SparkSession, t, key=None) -> tuple[DataFrame, DataFra
     )
     quarantine = tagged.filter(F.size("_failed") > 0).select(
         "id_message", F.array_join("_failed", ",").alias("campos"))
-    return clean, quarantine
+    return clean, quarantine, tagged
 
 
 def ingest_messages(spark: SparkSession, source, key=None) -> DataFrame:
@@ -212,19 +214,36 @@ def ingest_messages(spark: SparkSession, source, key=None) -> DataFrame:
     return messages_clean(spark, tables(spark, source), key)[0]
 
 
+def _write_pair(clean: DataFrame, bad: DataFrame, base: DataFrame, clean_path: str, bad_path: str) -> tuple[int, int]:
+    """Write a clean table and its quarantine from one computation of their shared rows.
+
+    The shared rows (decrypted, deduplicated or normalised) are kept on
+    executor disk for the two writes, then released.
+    """
+    base.persist(StorageLevel.DISK_ONLY)
+    try:
+        return write_table(clean, clean_path), write_table(bad, bad_path)
+    finally:
+        base.unpersist()
+
+
 def publish_ingest(spark: SparkSession, source, output: str, key=None) -> dict[str, int]:
     """Write every clean table and its quarantine under ``output``; return the rows written."""
     t = tables(spark, source)
     counts = {}
-    for name, (clean, bad) in {
+    for name, (clean, bad, base) in {
         "contratos_a": contracts_a(t), "telefones_a": phones_a(t), "contratos_b": contracts_b(t),
         "prestacoes_b": instalments_b(t), "mensagens": messages_clean(spark, t, key),
     }.items():
-        counts[name] = write_table(clean, f"{output}/{name}")
-        counts[f"{name}_quarentena"] = write_table(bad, f"{output}/quarentena/{name}")
-    phones, emails, bad = contacts_b(t)
-    counts["telefones_b"] = write_table(phones, f"{output}/telefones_b")
-    counts["emails_b"] = write_table(emails, f"{output}/emails_b")
-    counts["contatos_b_quarentena"] = write_table(bad, f"{output}/quarentena/contatos_b")
+        counts[name], counts[f"{name}_quarentena"] = _write_pair(
+            clean, bad, base, f"{output}/{name}", f"{output}/quarentena/{name}")
+    phones, emails, bad, rows = contacts_b(t)
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        counts["telefones_b"] = write_table(phones, f"{output}/telefones_b")
+        counts["emails_b"] = write_table(emails, f"{output}/emails_b")
+        counts["contatos_b_quarentena"] = write_table(bad, f"{output}/quarentena/contatos_b")
+    finally:
+        rows.unpersist()
     counts["eventos"] = write_partitioned_days(contact_events(t), f"{output}/eventos")
     return counts

@@ -23,14 +23,14 @@ def _distinct(root, table):
     (ingest.instalments_b, "cadprestacao", False),
 ])
 def test_every_row_lands_once(spark, odd, split, table, exact):
-    clean, bad = split(tables(spark, odd))
+    clean, bad, _ = split(tables(spark, odd))
     expected = _count(odd, table) if exact else _distinct(odd, table)
     assert clean.count() + bad.count() == expected
     assert bad.filter(F.col("motivo").isNull()).count() == 0
 
 
 def test_contacts_split_phones_emails_and_quarantine(spark, odd):
-    phones, emails, bad = ingest.contacts_b(tables(spark, odd))
+    phones, emails, bad, _ = ingest.contacts_b(tables(spark, odd))
     assert phones.count() + emails.count() + bad.count() == _distinct(odd, "cadcontato")
     assert emails.filter(~F.col("email").rlike("^[^@]+@[^@]+$")).count() == 0
     assert phones.filter((F.length("ddd") != 2) | ~F.length("numero").isin(8, 9)).count() == 0

@@ -109,7 +109,7 @@ def test_enrichment_audit_agrees_with_report(spark, sf001):
 def test_message_quarantine_names_fields_not_values(spark, sf001):
     from arrears.sources.tables import tables
 
-    clean, bad = ingest.messages_clean(spark, tables(spark, sf001))
+    clean, bad, _ = ingest.messages_clean(spark, tables(spark, sf001))
     total = duckdb.sql(f"SELECT count(*) FROM read_parquet('{sf001}/mensagem.parquet')").fetchall()[0][0]
     assert clean.count() + bad.count() == total
     assert bad.count() > 0
