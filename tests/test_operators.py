@@ -255,3 +255,16 @@ def test_broadcast_only_within_the_checked_bound(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in hinted
     assert "BroadcastHashJoin" not in plain
+
+
+def test_hot_keys_are_split_or_combined_before_the_shuffle(spark, frame):
+    from arrears.operators.ranking import _materialised_positions
+
+    plan = top1(frame, ["k"], [desc("ts"), asc("id")])._jdf.queryExecution().executedPlan().toString()
+    # The minimum is taken per map task (partial) before rows move.
+    assert plan.index("partial_min") > plan.index("Exchange")
+    ordered = frame.repartitionByRange(8, "k", "id").sortWithinPartitions("k", "id")
+    tagged = _materialised_positions(ordered)
+    hot_parts = tagged.filter(F.col("k") == "hot").select("_pid").distinct().count()
+    # A third of the rows share one key; range partitioning spreads them over several tasks.
+    assert hot_parts > 1
