@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from arrears.plans import bases, campaigns, dialer, exclusions, messages, reminders
@@ -53,14 +54,19 @@ def run_job(spark: SparkSession, name: str, source, as_of, out: str) -> int:
     if name == "exclusions_agreements":
         lines, _ = exclusions.publish_agreement_feed(spark, source, f"{path}/{day}", f"{out}/ledger", as_of)
         return lines
+    if name == "message_report_daily":
+        report, audit, enriched = messages.message_report_with_audit(spark, source, as_of)
+        enriched.persist(StorageLevel.DISK_ONLY)
+        try:
+            rows = write_delimited(report, f"{path}/{day}/relatorio", bom=True)
+            write_delimited(audit, f"{path}/{day}/auditoria")
+        finally:
+            enriched.unpersist()
+        return rows
     job = DAILY_JOBS[name]
     df = job(spark, source) if name in NO_RUN_DATE else job(spark, source, as_of)
     if name in FEEDS:
         return write_exclusions(df, f"{path}/{day}")
-    if name == "message_report_daily":
-        rows = write_delimited(df, f"{path}/{day}/relatorio", bom=True)
-        write_delimited(messages.message_enrichment_audit(spark, source, as_of), f"{path}/{day}/auditoria")
-        return rows
     if name in ("payment_sms", "payment_whatsapp"):
         return write_by_segment(df, f"{path}/{day}", "segmento")
     if name.startswith("whatsapp_batches"):

@@ -128,13 +128,15 @@ def _enriched(spark: SparkSession, t, lots: DataFrame, as_of: dt.date, key: byte
     return dec.join(parts, "_cpf_key", "left")
 
 
-def message_report_daily(spark: SparkSession, source, as_of=None, key=None) -> DataFrame:
-    """Every message of today's qualifying lots, decrypted and enriched by tax id."""
+def _daily_rows(spark: SparkSession, source, as_of, key):
     t = tables(spark, source, optional=PROFILE_SOURCES)
     d = run_date(spark, as_of)
     k = resolve_key(spark, key)
     lots = report_lots(t.lote).filter(within_days("start_date", d, 0, 0))
-    rows = _enriched(spark, t, lots, d, k)
+    return t, _enriched(spark, t, lots, d, k)
+
+
+def _daily_report(rows: DataFrame) -> DataFrame:
     return rows.select(
         "id_message", "id_lot", F.col("id_foreign_book_business").alias("carteira"),
         F.col("business_nome").alias("sistema"), F.col("service_nome").alias("fornecedor"), "campanha",
@@ -149,6 +151,19 @@ def message_report_daily(spark: SparkSession, source, as_of=None, key=None) -> D
     )
 
 
+def message_report_daily(spark: SparkSession, source, as_of=None, key=None) -> DataFrame:
+    """Every message of today's qualifying lots, decrypted and enriched by tax id."""
+    _, rows = _daily_rows(spark, source, as_of, key)
+    return _daily_report(rows)
+
+
+def message_report_with_audit(spark: SparkSession, source, as_of=None, key=None):
+    """The daily report and its audit counts over one enriched frame, and that frame, which a
+    caller writing both may keep (e.g. persisted on disk) so messages are decrypted once."""
+    t, rows = _daily_rows(spark, source, as_of, key)
+    return _daily_report(rows), _audit(t, rows), rows
+
+
 def message_report_period(spark: SparkSession, source, start=None, end=None, as_of=None, key=None) -> DataFrame:
     """Messages of qualifying lots started within ``start..end``, with single-line texts and a
     composed system name."""
@@ -172,11 +187,11 @@ def message_report_period(spark: SparkSession, source, start=None, end=None, as_
 
 def message_enrichment_audit(spark: SparkSession, source, as_of=None, key=None) -> DataFrame:
     """Counts behind the daily report's enrichment, one row per metric."""
-    t = tables(spark, source, optional=PROFILE_SOURCES)
-    d = run_date(spark, as_of)
-    k = resolve_key(spark, key)
-    lots = report_lots(t.lote).filter(within_days("start_date", d, 0, 0))
-    rows = _enriched(spark, t, lots, d, k)
+    t, rows = _daily_rows(spark, source, as_of, key)
+    return _audit(t, rows)
+
+
+def _audit(t, rows: DataFrame) -> DataFrame:
     filled = {f"preenchido_b_{c}": F.count_if(F.col(f"a_{c}").isNull() & F.col(f"b_{c}").isNotNull())
               for c in PROFILE_COLUMNS}
     report = rows.agg(
