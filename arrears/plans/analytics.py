@@ -96,10 +96,16 @@ def aging_roll_rates(spark: SparkSession, source, start=None, end=None) -> DataF
     d2 = to_date(end) if end is not None else run_date(spark)
     d1 = to_date(start) if start is not None else d2 - dt.timedelta(days=30)
     contracts = t.cadcontrato.filter(F.col("cd_banco").isin(73, 74, 75)).select("cd_contrato", "cd_banco")
-    instalments = t.cadprestacao.select("cd_contrato", "data_vencimento", "data_pagamento")
-    before = dpd_as_of(instalments, d1, "_d1")
-    after = dpd_as_of(instalments, d2, "_d2")
-    banded = contracts.join(before, "cd_contrato", "left").join(after, "cd_contrato", "left").select(
+    # Both dates' oldest open instalment in one pass: a conditional minimum per date.
+    def open_on(day: dt.date) -> F.Column:
+        return (F.col("data_pagamento") == date_lit(UNPAID)) | (F.col("data_pagamento") > date_lit(day))
+
+    oldest = t.cadprestacao.filter(F.col("data_vencimento").isNotNull()).groupBy("cd_contrato").agg(
+        F.min(F.when(open_on(d1), F.col("data_vencimento"))).alias("_v1"),
+        F.min(F.when(open_on(d2), F.col("data_vencimento"))).alias("_v2"),
+    ).select("cd_contrato", F.datediff(date_lit(d1), F.col("_v1")).alias("_d1"),
+             F.datediff(date_lit(d2), F.col("_v2")).alias("_d2"))
+    banded = contracts.join(oldest, "cd_contrato", "left").select(
         "cd_banco",
         F.coalesce(L.ladder_b("_d1", "cd_banco"), F.lit(NO_OPEN_INSTALMENT)).alias("faixa_inicio"),
         F.coalesce(L.ladder_b("_d2", "cd_banco"), F.lit(NO_OPEN_INSTALMENT)).alias("faixa_fim"),
