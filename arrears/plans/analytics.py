@@ -233,14 +233,14 @@ def skip_trace_candidates(spark: SparkSession, source) -> DataFrame:
     owners = t.cadcontrato.select("cd_contrato", tax_id_key("cpf").alias("cpf")).filter(F.col("cpf").isNotNull())
     phones_b = contactable(t.cadcontato, "FONE").select(
         "cd_contrato", full_phone("ddd", "numero").alias("telefone"), "dt_ult_cpc")
+    # One join with the unreachable persons; their contract count rides along as a grouping key.
     found = (
         phones_b.join(owners, "cd_contrato", "inner")
-        .join(unreachable.select("cpf"), "cpf", "left_semi")
-        .groupBy("cpf", "telefone")
+        .join(unreachable, "cpf", "inner")
+        .groupBy("cpf", "telefone", "contratos_a")
         .agg(F.count_distinct("cd_contrato").alias("contratos_b"), F.max("dt_ult_cpc").alias("ultimo_cpc"))
     )
-    return found.join(unreachable, "cpf", "inner").select(
-        "cpf", "telefone", "contratos_a", "contratos_b", "ultimo_cpc")
+    return found.select("cpf", "telefone", "contratos_a", "contratos_b", "ultimo_cpc")
 
 
 def collector_productivity(spark: SparkSession, source) -> DataFrame:
