@@ -63,7 +63,9 @@ def aging_bucket_a(spark: SparkSession, source, as_of=None) -> DataFrame:
 def aging_bucket_b(spark: SparkSession, source, as_of=None) -> DataFrame:
     """Aging band and stock class of every schema-B contract by its portfolio's ladder."""
     t = tables(spark, source)
-    dpd = days_past_due_b(spark, t, as_of).select("cd_contrato", "dias_atraso")
+    d = run_date(spark, as_of)
+    dpd = oldest_unpaid(t.cadprestacao).select(
+        "cd_contrato", F.datediff(date_lit(d), F.col("vencimento_mais_antigo")).alias("dias_atraso"))
     base = t.cadcontrato.select("cd_contrato", "cd_banco").join(dpd, "cd_contrato", "left")
     return base.select(
         "cd_contrato", "cd_banco", "dias_atraso",

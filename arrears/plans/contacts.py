@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from arrears.functions import labels as L
 from arrears.functions.columns import (
+    date_lit,
     byte_length, csv_field, first_digit, first_mobile, full_phone, parse_phone_list, phone_type, tax_id_key,
     trim_ws,
 )
@@ -20,7 +21,7 @@ from arrears.operators.joins import best_mobile_per_person, exclude_blocked, lat
 from arrears.operators.ranking import (
     asc, desc, first_by_order, rank_within, ranked_concat, to_slots, top1, top_n_distinct,
 )
-from arrears.plans.aging import days_past_due_b
+from arrears.plans.aging import oldest_unpaid
 from arrears.settings import run_date, to_date
 from arrears.sources.tables import tables
 
@@ -262,25 +263,31 @@ def unified_debtor_contacts(spark: SparkSession, source) -> DataFrame:
 
 
 def contracts_without_contact_b(spark: SparkSession, source, as_of=None) -> DataFrame:
-    """Active schema-B contracts with no usable phone and no e-mail: the skip-tracing worklist."""
+    """Active schema-B contracts with no usable phone and no e-mail: the skip-tracing worklist.
+
+    The contact points are folded once per contract (usable or not, and how many
+    phone rows), then joined to the contracts in stock.
+    """
     t = tables(spark, source)
-    contacts = t.cadcontato
-    usable = contacts.filter(
-        ((F.col("canal") == "FONE") & (F.col("ativo") == 1) & (F.col("bom") == 1)
-         & F.col("ddd").isNotNull() & F.col("numero").isNotNull())
-        | ((F.col("canal") == "EMAIL") & (trim_ws("endereco") != ""))
-    ).select("cd_contrato")
-    inactive = contacts.filter(F.col("canal") == "FONE").groupBy("cd_contrato").agg(
-        F.count(F.lit(1)).alias("fones_inativos"))
+    d = run_date(spark, as_of)
+    usable = (
+        (F.col("canal") == "FONE") & (F.col("ativo") == 1) & (F.col("bom") == 1)
+        & F.col("ddd").isNotNull() & F.col("numero").isNotNull()
+    ) | ((F.col("canal") == "EMAIL") & (trim_ws("endereco") != ""))
+    flags = t.cadcontato.groupBy("cd_contrato").agg(
+        F.bool_or(F.coalesce(usable, F.lit(False))).alias("_usable"),
+        F.count_if(F.col("canal") == "FONE").alias("_fones"),
+    )
+    dpd = oldest_unpaid(t.cadprestacao).select(
+        "cd_contrato", F.datediff(date_lit(d), F.col("vencimento_mais_antigo")).alias("dias_atraso"))
     base = t.cadcontrato.filter((F.col("ativo") == 1) & F.col("cd_banco").isin(73, 74, 75)).select(
         "cd_contrato", "cpf", "nome", "cd_banco")
-    dpd = days_past_due_b(spark, t, as_of).select("cd_contrato", "dias_atraso")
     return (
-        base.join(usable, "cd_contrato", "left_anti")
+        base.join(flags, "cd_contrato", "left")
+        .filter(~F.coalesce(F.col("_usable"), F.lit(False)))
         .join(dpd, "cd_contrato", "left")
-        .join(inactive, "cd_contrato", "left")
         .select("cd_contrato", "cpf", "nome", "cd_banco", "dias_atraso",
-                F.coalesce("fones_inativos", F.lit(0)).alias("fones_inativos"))
+                F.coalesce("_fones", F.lit(0)).cast("bigint").alias("fones_inativos"))
     )
 
 
