@@ -1,9 +1,11 @@
 """One entry point for every daily collection job of a run date.
 
 Each job's output is computed and written under ``<output>/<job>`` for the
-run date; the result reports the rows each job delivered. Jobs that write a
-dialer feed stage their rows first, so a failing job raises before any
-partial feed is published. Rerunning a date replaces that date's outputs.
+run date; the result reports the rows each job delivered. Every file goes
+through Spark's commit protocol, so a failing job leaves no partial output,
+and the agreement feed is staged whole before it and the ledger are written.
+A failing job fails the run. Rerunning a date replaces that date's outputs
+and adds nothing to the ledger.
 """
 
 from __future__ import annotations
