@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def conform_layout(df: DataFrame, columns: list, constants: dict | None = None, fill: str | None = None) -> DataFrame:
@@ -45,11 +44,6 @@ def in_or_null(col, values) -> Column:
     return c.isin(list(values)) | c.isNull()
 
 
-def cast_to(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select and cast the columns of ``schema`` in its order."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
 def contactable(df: DataFrame, channel: str = "FONE", active: bool = True, good: bool = True,
                 confirmed=None, mobile: bool = False, complete: bool = True) -> DataFrame:
     """Contact points usable for a campaign.

@@ -74,18 +74,6 @@ def agreement_outcomes(spark: SparkSession, source) -> DataFrame:
     )
 
 
-def dpd_as_of(instalments: DataFrame, day: dt.date, name: str) -> DataFrame:
-    """Days past due on ``day`` per contract: the oldest instalment not yet paid on that day
-    (unpaid sentinel, or paid later). NULL payment dates do not count as unpaid."""
-    open_then = (F.col("data_pagamento") == date_lit(UNPAID)) | (F.col("data_pagamento") > date_lit(day))
-    return (
-        instalments.filter(F.col("data_vencimento").isNotNull() & open_then)
-        .groupBy("cd_contrato")
-        .agg(F.min("data_vencimento").alias("_v"))
-        .select("cd_contrato", F.datediff(date_lit(day), F.col("_v")).alias(name))
-    )
-
-
 def aging_roll_rates(spark: SparkSession, source, start=None, end=None) -> DataFrame:
     """Schema-B contracts (portfolios 73-75) counted by aging band on ``start`` and on ``end``.
 

@@ -154,11 +154,6 @@ def contract_contact_summary(contacts: DataFrame) -> DataFrame:
         F.col("_e.email").alias("email"))
 
 
-def top_contract_phone(phones: DataFrame) -> DataFrame:
-    """Each contract's first phone by contact priority (an aggregate, no full ranking)."""
-    return top1(distinct_contract_phones(phones), ["cd_contrato"], contact_priority())
-
-
 def ranked_contacts_b(spark: SparkSession, source) -> DataFrame:
     """Contact-priority ranking of each schema-B contract's phones."""
     t = tables(spark, source)

@@ -268,3 +268,17 @@ def test_hot_keys_are_split_or_combined_before_the_shuffle(spark, frame):
     hot_parts = tagged.filter(F.col("k") == "hot").select("_pid").distinct().count()
     # A third of the rows share one key; range partitioning spreads them over several tasks.
     assert hot_parts > 1
+
+
+def test_attach_latest_phone(spark):
+    from arrears.operators.joins import attach_latest_phone
+
+    # Tax ids and numbers here are made up for the test.
+    contracts = spark.createDataFrame([(1, "111.222.333-44"), (2, "99999999999"), (3, None)], "id long, cpf string")
+    phones = spark.createDataFrame(
+        [(10, "11122233344", "11", "900000001", dt.datetime(2024, 1, 1)),
+         (11, "111 222 333 44", "11", "900000002", dt.datetime(2024, 3, 1)),
+         (12, "11122233344", None, "900000003", None)],
+        "id_tel long, cpf string, ddd string, numero string, data_ult_cpc timestamp_ntz")
+    got = {r["id"]: (r["id_tel"], r["telefone"]) for r in attach_latest_phone(contracts, phones).collect()}
+    assert got == {1: (11, "11900000002"), 2: (None, None), 3: (None, None)}
