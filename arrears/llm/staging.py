@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame
 
 from arrears.settings import scratch_path
@@ -11,11 +13,15 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet to the shared checkpoint folder and read back.
 
     This cuts the lineage: a lost executor costs a reread, not a recomputation.
-    The files are removed when the application ends.
+    The files are removed when the application ends. Spark deletes the shuffle files
+    of a finished step once the driver's collector finds them unused, so the collector
+    runs here; else every step's files would stay on the executors' disks.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.parquet(path)
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     jpath.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(jpath)
+    gc.collect()
+    spark._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)
