@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arrears.llm import jaccard_join
+from arrears.llm import jaccard_join, mixing
 
 
 def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -14,3 +14,8 @@ def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
 def shingle_links(spark: SparkSession, source: str) -> DataFrame:
     """Documents that share 90 % of their three-word shingles, directly or through others."""
     return jaccard_join.shingle_classes(_table(spark, source, "documents"), words=3, percent=90)
+
+
+def source_mixture(spark: SparkSession, source: str) -> DataFrame:
+    """How many words of every document a mix of all sources by weight takes."""
+    return mixing.mixture(_table(spark, source, "documents"))

@@ -40,7 +40,8 @@ def source_targets(sizes: DataFrame) -> DataFrame:
 
     Sharing again until it settles gives every open source weight * level, where the
     level is the one at which the targets use up the total. Sources reach their limit
-    in order of size / weight, so running sums over that order find it in one pass.
+    in order of size / weight, so running sums over that order find it in one pass: the
+    highest level that its own source can still take.
     The table has one row per source.
     """
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
@@ -54,7 +55,7 @@ def source_targets(sizes: DataFrame) -> DataFrame:
         F.sum("source_size").over(everything) - F.coalesce(F.sum(MAX_REPEATS * F.col("source_size")).over(before), F.lit(0))
     ) / F.sum("weight").over(onward)
     weighed = weighed.withColumn("level", level)
-    settled = F.min(F.when(F.col("level") <= F.col("full_at"), F.col("level"))).over(everything)
+    settled = F.max(F.when(F.col("level") <= F.col("full_at"), F.col("level"))).over(everything)
     return weighed.select(
         "source",
         "source_size",
@@ -118,7 +119,7 @@ def mixture(docs: DataFrame, seed: int = 7) -> DataFrame:
     same = F.col("d.source").eqNullSafe(F.col("t.source"))
     return (
         sized.alias("d")
-        .join(F.broadcast(targets.alias("t")) if False else targets.alias("t"), same)
+        .join(targets.alias("t"), same)
         .select("doc_id", "size", "source_size", "target")
         .join(taken, "doc_id", "left")
         .select("doc_id", "size", "source_size", F.col("target").cast("double"), F.coalesce("taken", F.lit(0)).alias("taken"))
