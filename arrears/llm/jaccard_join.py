@@ -56,20 +56,19 @@ def shingle_classes(
     lists = postings.groupBy("shingle").agg(F.count("*").alias("size"), F.min("id").alias("first")).where("size > 1")
     postings = staged(postings.join(lists, "shingle").select("shingle", "first", "id", "n", "p"), "shingle-lists")
 
-    full = docs.join(postings.select("id").distinct(), "id", "left_semi")
-    full = staged(full.mapInArrow(_members(words, common), "id long, shingles array<long>"), "shingle-members")
     parity = classes.select("id", "n", "parity")
 
     near = postings.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
     near = near.join(_named(parity, "a"), "a").join(_named(parity, "b"), "b").where(_may_link(percent)).select("a", "b")
-    links = staged(_verified(near, full, percent), "shingle-links")
+    members = _members(words, common)
+    links = staged(_verified(staged(near, "shingle-pairs"), docs, members, percent), "shingle-links")
     found = connected(links)
 
     open_lists = postings.join(found, "id", "left").withColumn("c", F.coalesce("component_id", "id"))
     mixed = open_lists.groupBy("shingle").agg(F.min("c").alias("lo"), F.max("c").alias("hi")).where("lo < hi")
     open_lists = open_lists.join(mixed.select("shingle"), "shingle", "left_semi").join(parity.drop("n"), "id")
     across = staged(_across(open_lists, percent), "shingle-pairs")
-    more = _verified(across, full, percent)
+    more = staged(_verified(across, docs, members, percent), "shingle-links")
     found = connected(links.union(more))
 
     roots = classes.select("same", "id").join(found, "id", "left").select("same", F.coalesce("component_id", "id").alias("root"))
@@ -174,10 +173,13 @@ def _may_link(percent: int) -> str:
     """False only where sizes or parity bits prove that two sets do not link.
 
     Each shingle that only one of the sets has flips one parity bit, so the bits
-    differ in no more places than the sets do.
+    differ in no more places than the sets do. The larger of two bit fields folds onto
+    the smaller one; sizes this close differ by one doubling at most.
     """
-    return f"""100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b) and (size(parity_a) <> size(parity_b) or
-        aggregate(zip_with(parity_a, parity_b, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x) <= {_room(percent)})"""
+    k = "least(size(parity_a), size(parity_b))"
+    a, b = (f"if(size({p}) > {k}, zip_with(slice({p}, 1, {k}), slice({p}, {k} + 1, {k}), (x, y) -> x ^ y), {p})" for p in ("parity_a", "parity_b"))
+    return f"""100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b) and
+        aggregate(zip_with({a}, {b}, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x) <= {_room(percent)}"""
 
 
 def _across(lists: DataFrame, percent: int) -> DataFrame:
@@ -208,8 +210,10 @@ def _across(lists: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, members, percent: int) -> DataFrame:
     """The pairs whose sets reach the threshold, counted on the whole sets."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = staged(docs.join(ids, "id", "left_semi").mapInArrow(members, "id long, shingles array<long>"), "shingle-members")
     both = pairs.join(_named(sets, "a"), "a").join(_named(sets, "b"), "b")
     both = both.withColumn("common", F.size(F.array_intersect("shingles_a", "shingles_b")))
     return both.where(

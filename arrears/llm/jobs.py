@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from arrears.llm import jaccard_join, mixing
+from arrears.llm import bpe, jaccard_join, languages, mixing, repeats, secrets
 
 
 def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -19,3 +19,31 @@ def shingle_links(spark: SparkSession, source: str) -> DataFrame:
 def source_mixture(spark: SparkSession, source: str) -> DataFrame:
     """How many words of every document a mix of all sources by weight takes."""
     return mixing.mixture(_table(spark, source, "documents"))
+
+
+def document_languages(spark: SparkSession, source: str) -> DataFrame:
+    """The language of every document, from its text, its declared language and its source."""
+    found = languages.identify(languages.document_evidence(_table(spark, source, "documents")))
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def page_languages(spark: SparkSession, source: str) -> DataFrame:
+    """The language of every web page, from its text, its language attribute, host and suffix."""
+    found = languages.identify(languages.page_evidence(_table(spark, source, "pages")))
+    return found.withColumnRenamed("id", "page_id")
+
+
+def repeated_strings(spark: SparkSession, source: str) -> DataFrame:
+    """What is left of every document without 50-byte strings that an earlier one has."""
+    out = repeats.without_repeats(_table(spark, source, "documents"))
+    return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_secrets(spark: SparkSession, source: str) -> DataFrame:
+    """Every secret in the documents that the forest takes for a real one."""
+    return secrets.find_secrets(_table(spark, source, "documents"))
+
+
+def token_digests(spark: SparkSession, source: str) -> DataFrame:
+    """Number of tokens of every document and digests of its ids and of their decoding."""
+    return bpe.digests(_table(spark, source, "documents"))

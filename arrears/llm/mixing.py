@@ -100,7 +100,8 @@ def taken_ranges(sized: DataFrame, seed: int = 7) -> tuple[DataFrame, DataFrame]
     reads = reads.withColumn("slot", F.explode(F.expr("sequence(first_slot, first_slot + slots - 1)")))
     reads = reads.mapInPandas(_permute(seed), "source string, shard long, slot long, block long")
     same = F.col("r.source").eqNullSafe(F.col("p.source")) & (F.col("r.block") == F.col("p.block"))
-    taken = reads.alias("r").join(pieces.alias("p"), same).select("doc_id", "first", "words", "shard", "slot")
+    # Slots come out of one row per source, so Spark takes them for a small table and would broadcast them.
+    taken = reads.hint("merge").alias("r").join(pieces.alias("p"), same).select("doc_id", "first", "words", "shard", "slot")
     return taken, targets
 
 
