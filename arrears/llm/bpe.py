@@ -21,7 +21,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, functions as F
 
-KNOWN_PARTS = 500_000
+KNOWN_PARTS = 400_000
 _NONE = 1 << 60
 
 
@@ -57,9 +57,12 @@ class WordBpe:
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.pattern = regex.compile(split["pattern"]["Regex"])
         self.characters = byte_characters()
-        self.ranks = {}
-        for rank, (a, b) in enumerate(m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]):
-            self.ranks.setdefault((self.ids[a], self.ids[b]), (rank, self.ids[a + b]))
+        merges = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
+        self.merged = [self.ids[a + b] for a, b in merges]
+        self.pairs: dict[int, int] = {}  # two ids in one number, to the rank of their merge
+        for rank, (a, b) in enumerate(merges):
+            self.pairs.setdefault(self.ids[a] << 20 | self.ids[b], rank)
+        self.known_words = KnownParts(lambda word: " ".join(map(str, self.encode_word(word))))
         self.known = KnownParts(self.encode_part)
 
     def words(self, text: str) -> Iterator[str | int]:
@@ -73,47 +76,48 @@ class WordBpe:
 
     def encode_word(self, word: str) -> list[int]:
         """The ids of one word, by merging the pair at the root of the tree until none is left."""
-        symbols = [self.characters[b] for b in word.encode()]
+        characters, vocabulary, pairs = self.characters, self.ids, self.pairs
+        symbols = [characters[b] for b in word.encode()]
         symbols[-1] += self.end
-        ids = [self.ids[s] for s in symbols if s in self.ids]
-        if len(ids) < 2:
+        ids = [vocabulary[s] for s in symbols if s in vocabulary]
+        width = len(ids)
+        if width < 2:
             return ids
-        size = 1 << (len(ids) - 2).bit_length()
-        rank = lambda i, j: self.ranks.get((ids[i], ids[j]), (_NONE,))[0]
+        size = 1 << (width - 2).bit_length()
         # A node holds rank * width + position, so that the smaller number is the lower rank, then the left one.
-        width = len(ids)
-        tree = [_NONE * width] * (2 * size)
+        tree = [_NONE] * (2 * size)
         for i in range(width - 1):
-            tree[size + i] = rank(i, i + 1) * width + i
+            pair = pairs.get(ids[i] << 20 | ids[i + 1])
+            if pair is not None:
+                tree[size + i] = pair * width + i
         for node in range(size - 1, 0, -1):
-            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+            left, right = tree[2 * node], tree[2 * node + 1]
+            tree[node] = left if left < right else right
         after, before = [*range(1, width + 1)], [*range(-1, width - 1)]
 
-        def put(i: int, value: int) -> None:
+        def put(i: int, j: int) -> None:
+            """The pair of the symbols at i and j takes the leaf of i; j past the end leaves it without one."""
+            pair = pairs.get(ids[i] << 20 | ids[j]) if j < width else None
             node = size + i
-            tree[node] = value
+            tree[node] = _NONE if pair is None else pair * width + i
             while node > 1:
                 node >>= 1
-                least = min(tree[2 * node], tree[2 * node + 1])
-                if tree[node] == least:
-                    break
-                tree[node] = least
+                left, right = tree[2 * node], tree[2 * node + 1]
+                tree[node] = left if left < right else right
 
         while tree[1] < _NONE:
-            i = tree[1] % width
+            rank, i = divmod(tree[1], width)
             j = after[i]
-            ids[i] = self.ranks[ids[i], ids[j]][1]
-            ids[j] = -1
+            ids[i] = self.merged[rank]
             after[i] = k = after[j]
-            if j < width - 1:
-                put(j, _NONE * width)
             if k < width:
                 before[k] = i
-                put(i, rank(i, k) * width + i)
-            else:
-                put(i, _NONE * width)
-            if (h := before[i]) >= 0:
-                put(h, rank(h, i) * width + h)
+            if j < width - 1:
+                put(j, width)
+            ids[j] = -1
+            put(i, k)
+            if before[i] >= 0:
+                put(before[i], i)
         return [i for i in ids if i >= 0]
 
     def encode(self, text: str) -> str:
@@ -122,10 +126,10 @@ class WordBpe:
 
     def encode_part(self, part: str) -> str:
         """The ids of a part of a text that stands between spaces."""
-        out: list[int] = []
-        for word in self.words(part):
-            out += [word] if isinstance(word, int) else self.encode_word(word)
-        return " ".join(map(str, out))
+        if part.isascii() and part.isalpha():
+            return self.known_words[part.lower()]
+        ids = (str(w) if isinstance(w, int) else self.known_words[w] for w in self.words(part))
+        return " ".join(filter(None, ids))
 
     def decode(self, ids: str) -> str:
         """The tokens of these ids joined by one space, as the file names no decoder."""
@@ -159,8 +163,8 @@ def lowered(text: str) -> str:
     return text.lower() if "Σ" not in text else "".join(c.lower() for c in text)
 
 
-def encoded(docs: DataFrame, tokenizer: str | None = None, text_col: str = "text") -> DataFrame:
-    """``docs`` with its ids (``token_ids``, decimal and joined by spaces), ``n_tokens`` and ``decoded``.
+def encoded(docs: DataFrame, tokenizer: str | None = None, text_col: str = "text", decode: bool = True) -> DataFrame:
+    """``docs`` with its ids (``token_ids``, decimal and joined by spaces), ``n_tokens`` and, if asked for, ``decoded``.
 
     ``tokenizer`` is a tokenizer file or the folder that holds word_bpe_49k.json; left out, the folder
     in TOKENIZER_DIR. The whole text is encoded; null counts as empty and has no tokens.
@@ -170,7 +174,7 @@ def encoded(docs: DataFrame, tokenizer: str | None = None, text_col: str = "text
     path = tokenizer or os.environ["TOKENIZER_DIR"]
     with open(os.path.join(path, "word_bpe_49k.json") if os.path.isdir(path) else path, encoding="utf-8") as file:
         config = spark.sparkContext.broadcast(file.read())
-    added = "token_ids string, n_tokens long, decoded string"
+    added = ["token_ids", "n_tokens", *["decoded"] * decode]
     docs = docs.drop("token_ids", "n_tokens", "decoded")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,10 +185,12 @@ def encoded(docs: DataFrame, tokenizer: str | None = None, text_col: str = "text
                 rows = batch.slice(first, 256)
                 ids = [bpe.encode(t or "") for t in rows.column(at).to_pylist()]
                 counts = [i.count(" ") + 1 if i else 0 for i in ids]
-                columns = [*rows.columns, pa.array(ids), pa.array(counts, pa.int64()), pa.array(map(bpe.decode, ids), pa.string())]
-                yield pa.record_batch(columns, names=[*batch.schema.names, "token_ids", "n_tokens", "decoded"])
+                columns = [*rows.columns, pa.array(ids, pa.string()), pa.array(counts, pa.int64())]
+                columns += [pa.array(map(bpe.decode, ids), pa.string())] * decode
+                yield pa.record_batch(columns, names=[*batch.schema.names, *added])
 
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema), added])
+    types = zip(added, ("string", "long", "string"))
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema), *(f"{n} {t}" for n, t in types)])
     return docs.mapInArrow(encode, schema)
 
 

@@ -30,8 +30,8 @@ from arrears.llm.staging import staged
 
 # A shingle in at least this share of the texts sorts behind the rarer ones. At most
 # (shingles per text) / share of them can exist, whatever the size of the corpus.
-COMMON_SHARE = 0.002
-POSITION_BLOCKS = 4
+COMMON_SHARE = 0.0001
+POSITION_BLOCKS = 2
 
 
 def shingle_classes(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from arrears.llm import bpe, jaccard_join, languages, mixing, repeats, secrets
+from arrears.llm import bpe, fingerprints, jaccard_join, languages, main_text, mixing, neighbours, repeats, scoring, secrets
 
 
 def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -47,3 +47,23 @@ def document_secrets(spark: SparkSession, source: str) -> DataFrame:
 def token_digests(spark: SparkSession, source: str) -> DataFrame:
     """Number of tokens of every document and digests of its ids and of their decoding."""
     return bpe.digests(_table(spark, source, "documents"))
+
+
+def text_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Log probability of every document by the language model and by word counts alone."""
+    return scoring.score_texts(_table(spark, source, "documents"))
+
+
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract(_table(spark, source, "pages"))
+
+
+def edit_fingerprints(spark: SparkSession, source: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, and how alike they are."""
+    return fingerprints.edit_report(_table(spark, source, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth embedding."""
+    return neighbours.nearest(_table(spark, source, "embeddings"), k=20, query_step=20)

@@ -9,10 +9,12 @@ so that a source is read evenly and in an order that any task can compute alone.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from arrears.llm.staging import staged
@@ -67,7 +69,7 @@ def taken_ranges(sized: DataFrame, seed: int = 7) -> tuple[DataFrame, DataFrame]
     """What the mix takes: every read of a document's words, and the source targets.
 
     ``sized`` holds doc_id, source and size. The first result has a row for each slot and
-    document in its block: doc_id, first word, number of words, shard and slot.
+    document in its block: doc_id, first word, number of words, shard, slot, and pass: how often the source had been read before.
     """
     part = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(PARTS))
     sized = sized.select("doc_id", "source", "size", part.alias("part"))
@@ -98,10 +100,10 @@ def taken_ranges(sized: DataFrame, seed: int = 7) -> tuple[DataFrame, DataFrame]
     drawn = drawn.withColumn("shards", F.ceil(F.sum("slots").over(Window.partitionBy()) / SHARD_BLOCKS).cast("long"))
     reads = drawn.mapInPandas(_deal(seed), "source string, shard long, first_slot long, slots long, blocks long")
     reads = reads.withColumn("slot", F.explode(F.expr("sequence(first_slot, first_slot + slots - 1)")))
-    reads = reads.mapInPandas(_permute(seed), "source string, shard long, slot long, block long")
+    reads = reads.mapInPandas(_permute(seed), "source string, shard long, slot long, pass long, block long")
     same = F.col("r.source").eqNullSafe(F.col("p.source")) & (F.col("r.block") == F.col("p.block"))
     # Slots come out of one row per source, so Spark takes them for a small table and would broadcast them.
-    taken = reads.hint("merge").alias("r").join(pieces.alias("p"), same).select("doc_id", "first", "words", "shard", "slot")
+    taken = reads.hint("merge").alias("r").join(pieces.alias("p"), same).select("doc_id", "first", "words", "shard", "slot", "pass")
     return taken, targets
 
 
@@ -127,6 +129,50 @@ def mixture(docs: DataFrame, seed: int = 7) -> DataFrame:
     )
 
 
+def mixed_texts(docs: DataFrame, seed: int = 7) -> DataFrame:
+    """The documents as the mix takes them: a row for each pass over its source that reads some of a document.
+
+    ``docs`` has doc_id, source, text and any other columns; all are returned. The text of a row holds the
+    words that the pass reads, with the white space between them; separate parts are joined by a line feed.
+    A document that every pass reads whole appears unchanged as often, and one without words never.
+    """
+    sized = staged(docs.select("doc_id", "source", n_words(F.col("text")).alias("size")), "document-sizes")
+    taken, _ = taken_ranges(sized, seed)
+    parts = taken.groupBy("doc_id", "pass").agg(F.array_sort(F.collect_list(F.struct("first", "words"))).alias("_parts"))
+    rows = docs.join(parts.drop("pass"), "doc_id").select(*docs.columns, "_parts")
+    names = docs.columns
+    at = names.index("text")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                rows = batch.slice(start, 500)
+                texts = [_cut(t, p) for t, p in zip(rows.column(at).to_pylist(), rows.column(rows.num_columns - 1).to_pylist())]
+                yield pa.record_batch(
+                    [pa.array(texts, pa.string()) if i == at else c for i, c in enumerate(rows.columns[:-1])], names=names
+                )
+
+    return rows.mapInArrow(cut, docs.schema)
+
+
+_WORD = re.compile(WORD)
+
+
+def _cut(text: str, parts: list[dict]) -> str:
+    """The given word ranges of a text; neighbouring ones are one."""
+    joined: list[list[int]] = []
+    for part in parts:
+        first, end = part["first"], part["first"] + part["words"]
+        if joined and joined[-1][1] == first:
+            joined[-1][1] = end
+        else:
+            joined.append([first, end])
+    words = [m.span() for m in _WORD.finditer(text)]
+    if joined == [[0, len(words)]]:
+        return text
+    return "\n".join(text[words[a][0] : words[b - 1][1]] for a, b in joined)
+
+
 def _generator(seed: int, source: str | None) -> np.random.Generator:
     return np.random.default_rng([seed, source is None, *(source or "").encode()])
 
@@ -177,6 +223,7 @@ def _permute(seed: int):
                         "source": source,
                         "shard": rows["shard"].to_numpy(),
                         "slot": rows["slot"].to_numpy(),
+                        "pass": rows["slot"].to_numpy() // n,
                         "block": permuted(rows["slot"].to_numpy() % n, n, keys),
                     }
                 )

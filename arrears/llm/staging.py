@@ -22,6 +22,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     df.write.parquet(path)
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     jpath.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(jpath)
-    gc.collect()
-    spark._jvm.System.gc()
+    for _ in range(2):  # the first pass lets go of what the second one frees
+        gc.collect()
+        spark._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)
