@@ -26,7 +26,7 @@ TREES = 8
 SAMPLE = 20_000
 LEAF_ROWS = 500
 # Share of all leaves a query opens, and the fewest.
-OPENED = 0.25
+OPENED = 0.5
 MIN_OPENED = 24
 BLOCK_ROWS = 4096
 
