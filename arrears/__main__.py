@@ -1,6 +1,7 @@
 """Command line for scheduled runs.
 
     python -m arrears daily  --source DIR --output DIR [--date YYYY-MM-DD] [--jobs a,b] [--parallel N]
+                           [--templates FILE]
     python -m arrears ingest --source DIR --output DIR
     python -m arrears list
 
@@ -27,6 +28,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", required=True, help="folder the job outputs go under")
     run.add_argument("--date", default=None, help="run date (default: the session's arrears.as_of)")
     run.add_argument("--jobs", default=None, help="comma-separated subset of the daily jobs")
+    run.add_argument("--templates", default=None, help="JSON file with the campaign texts per job")
     run.add_argument("--parallel", type=int, default=4, help="jobs submitted at once")
     load = sub.add_parser("ingest", help="publish the clean tables and their quarantines")
     load.add_argument("--source", required=True)
@@ -35,6 +37,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _templates(path: str) -> dict:
+    """Campaign texts by job; portfolio codes are numbers."""
+    with open(path, encoding="utf-8") as file:
+        texts = json.load(file)
+    return {job: {int(k): v for k, v in t.items()} if isinstance(t, dict) else t for job, t in texts.items()}
+
+
 def main(argv=None) -> int:
     args = _parser().parse_args(argv)
     if args.command == "list":
@@ -47,7 +56,9 @@ def main(argv=None) -> int:
         if unknown:
             raise SystemExit(f"unknown jobs: {', '.join(unknown)}")
         as_of = to_date(args.date) if args.date else None
-        rows = daily.daily_batch_run(spark, args.source, as_of, args.output, jobs, args.parallel).collect()
+        templates = _templates(args.templates) if args.templates else None
+        rows = daily.daily_batch_run(
+            spark, args.source, as_of, args.output, jobs, args.parallel, templates=templates).collect()
         print(json.dumps({r["job"]: r["linhas"] for r in rows}))
     else:
         print(json.dumps(ingest.publish_ingest(spark, args.source, args.output)))

@@ -3,42 +3,20 @@
 Phones and blocks hang off the person (digits-only tax id) in schema A and off
 the contract in schema B. Children are reduced to one row (or a few) per key
 *before* they are joined, so a person or contract with many rows never
-multiplies the fact side. Join strategy is left to Catalyst and AQE (small
-sides broadcast by Spark's own size check, larger ones sort-merge joined with
-skew splitting), except where a daily job proves its day-filtered side small
-by a bounded count (``broadcast_if_small``) so the large side is not shuffled.
+multiplies the fact side. Join strategy is left to Catalyst and AQE: small
+sides are broadcast by Spark's own size check, larger ones sort-merge joined
+with skew splitting.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 import datetime as dt
 
 from arrears.functions.columns import full_phone, is_unpaid, tax_id_key, within_days
-from arrears.operators.ranking import asc, desc, max_per_key, top1
-
-
-# Largest side, in rows, that a job broadcasts on its own decision (kept narrow by the callers).
-BROADCAST_MAX_ROWS = 200_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``df`` holds at most ``max_rows`` rows (counts at most ``max_rows + 1``, one small job)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
-
-    The day-filtered side of a daily job (today's lots, the agreements due
-    this week) is tiny while the table it meets is not, but the planner sizes
-    it by its whole file. Counting it (at most ``max_rows + 1`` rows, one small
-    job) proves the bound, so the large side is never shuffled; beyond the
-    bound the join stays a shuffle join, which AQE may still convert.
-    """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+from arrears.operators.ranking import asc, desc, top1
 
 
 def with_tax_key(df: DataFrame, col: str = "cpf", name: str = "cpf_key") -> DataFrame:
@@ -131,14 +109,13 @@ def join_best_mobile(contracts: DataFrame, phones: DataFrame, blocklist: DataFra
 def latest_with_ties(df: DataFrame, key: str, ts: str, count_name: str | None = None) -> DataFrame:
     """Rows whose ``ts`` equals the key's greatest non-NULL ``ts``; ties all survive.
 
-    The per-key maximum is an aggregate (partial on the map side), then joined back.
+    One read and one shuffle: a rank within the key, whose rows are spilled to disk when many.
     """
-    latest = max_per_key(df.filter(F.col(ts).isNotNull()), [key], ts, "_max")
-    joined = df.join(latest, (df[key] == latest[key]) & (df[ts] == latest["_max"]), "inner").drop(latest[key]).drop("_max")
-    if count_name is None:
-        return joined
-    tied = df.filter(F.col(ts).isNotNull()).groupBy(key, ts).agg(F.count(F.lit(1)).alias(count_name))
-    return joined.join(tied, [key, ts], "left")
+    latest = Window.partitionBy(key).orderBy(F.desc(ts))
+    ranked = df.filter(F.col(ts).isNotNull()).withColumn("_rank", F.rank().over(latest)).filter(F.col("_rank") == 1)
+    if count_name is not None:
+        ranked = ranked.withColumn(count_name, F.count(F.lit(1)).over(Window.partitionBy(key)))
+    return ranked.drop("_rank")
 
 
 def attach_aggregate(df: DataFrame, child: DataFrame, key: str, agg: Column, name: str) -> DataFrame:

@@ -40,18 +40,23 @@ from arrears.sources.tables import tables
 # Agreement status codes grouped by how the agreement ended.
 OUTCOME_PAID = (7, 8)
 OUTCOME_BROKEN = (4, 5, 6)
-OUTCOME_RUNNING = (0, 1, 2, 3)
+OUTCOME_RUNNING = (0,)
+OUTCOME_PROPOSED = (1, 3)  # pre-agreements and proposals
+OUTCOME_REPLACED = (2,)
 
 NO_OPEN_INSTALMENT = "SEM PARCELA ABERTA"
 
 
 def outcome(status) -> F.Column:
-    """QUITADO (paid off), QUEBRADO (cancelled or invalid), EM ANDAMENTO (running), else INDEFINIDO."""
+    """QUITADO (paid off), QUEBRADO (cancelled or invalid), EM ANDAMENTO (running), PROPOSTO (not
+    yet agreed), REFEITO (replaced by another), else INDEFINIDO."""
     s = F.col(status) if isinstance(status, str) else status
     return (
         F.when(s.isin(*OUTCOME_PAID), "QUITADO")
         .when(s.isin(*OUTCOME_BROKEN), "QUEBRADO")
         .when(s.isin(*OUTCOME_RUNNING), "EM ANDAMENTO")
+        .when(s.isin(*OUTCOME_PROPOSED), "PROPOSTO")
+        .when(s.isin(*OUTCOME_REPLACED), "REFEITO")
         .otherwise(L.UNDEFINED)
     )
 
@@ -104,7 +109,7 @@ def aging_roll_rates(spark: SparkSession, source, start=None, end=None) -> DataF
 
 def contact_hour_profile(spark: SparkSession, source, cpc_classes=CPC_CLASSES) -> DataFrame:
     """Per schema-A portfolio, weekday and hour: distinct contact events, right-party contacts
-    (events of ``cpc_classes``) and contracts reached."""
+    (events of ``cpc_classes``) and contracts reached by one."""
     t = tables(spark, source)
     events = t.historico.distinct().select(
         "id_contr", weekday_pt("data").alias("dia_semana"), F.hour("data").alias("hora"),
@@ -119,7 +124,7 @@ def contact_hour_profile(spark: SparkSession, source, cpc_classes=CPC_CLASSES) -
         .agg(
             F.sum("_eventos").alias("eventos"),
             F.sum("_cpc").alias("cpc"),
-            F.count(F.lit(1)).alias("contratos"),
+            F.count_if(F.col("_cpc") > 0).alias("contratos"),
         )
         .select(L.decode("id_carteira", L.PORTFOLIO_A).alias("carteira"), "id_carteira", "dia_semana", "hora",
                 "eventos", "cpc", "contratos")

@@ -85,7 +85,7 @@ def portfolio_master(spark: SparkSession, source, as_of=None) -> DataFrame:
         days_since("dt_ult_acionamento", d).alias("dias_sem_acionamento"),
         flag(F.col("cd_status_judicial") != 0, "SIM", "NAO").alias("judicial"),
         "tramite_nome", F.when(active, F.col("_telefone")).alias("telefone"),
-        F.coalesce(F.when(active, F.col("_tipo")), F.lit("SEM TELEFONE")).alias("tipo_telefone"),
+        F.when(active & F.col("_telefone").isNotNull(), F.col("_tipo")).otherwise("SEM TELEFONE").alias("tipo_telefone"),
         "email", "proxima_prestacao", "proximo_vencimento",
     )
 
@@ -130,7 +130,7 @@ def blocked_phone_audit(spark: SparkSession, source, start=None, end=None) -> Da
     the owners' contracts; nothing is deduplicated."""
     t = tables(spark, source)
     d = run_date(spark)
-    t_end = to_datetime(end) if end is not None else dt.datetime.combine(d, dt.time(23, 59, 59))
+    t_end = to_datetime(end) if end is not None else dt.datetime.combine(d, dt.time.max)
     t_start = to_datetime(start) if start is not None else dt.datetime.combine(d.replace(day=1), dt.time())
     blocks = t.telefone_bloqueado.filter(between_times("inclusao", t_start, t_end)).select(
         F.col("cpf").alias("cpf_bloqueio"), "ddd", "numero", "observacao", "inclusao", "origem_cadastro")

@@ -49,7 +49,7 @@ NO_RUN_DATE = {"ivr_locator"}
 SKIP_EMPTY = {"abandoned_cart", "due_today", "broken_agreements"}
 
 
-def run_job(spark: SparkSession, name: str, source, as_of, out: str) -> int:
+def run_job(spark: SparkSession, name: str, source, as_of, out: str, key=None, templates: dict | None = None) -> int:
     """Compute one job for ``as_of``, write its outputs under ``out/name`` and return its rows."""
     path = f"{out}/{name}"
     day = f"{as_of:%Y%m%d}"
@@ -57,7 +57,7 @@ def run_job(spark: SparkSession, name: str, source, as_of, out: str) -> int:
         lines, _ = exclusions.publish_agreement_feed(spark, source, f"{path}/{day}", f"{out}/ledger", as_of)
         return lines
     if name == "message_report_daily":
-        report, audit, enriched = messages.message_report_with_audit(spark, source, as_of)
+        report, audit, enriched = messages.message_report_with_audit(spark, source, as_of, key)
         enriched.persist(StorageLevel.DISK_ONLY)
         try:
             rows = write_delimited(report, f"{path}/{day}/relatorio", bom=True)
@@ -66,7 +66,11 @@ def run_job(spark: SparkSession, name: str, source, as_of, out: str) -> int:
             enriched.unpersist()
         return rows
     job = DAILY_JOBS[name]
-    df = job(spark, source) if name in NO_RUN_DATE else job(spark, source, as_of)
+    text = (templates or {}).get(name)
+    if text is not None:
+        df = job(spark, source, as_of, text)
+    else:
+        df = job(spark, source) if name in NO_RUN_DATE else job(spark, source, as_of)
     if name in FEEDS:
         return write_exclusions(df, f"{path}/{day}")
     if name in ("payment_sms", "payment_whatsapp"):
@@ -77,17 +81,19 @@ def run_job(spark: SparkSession, name: str, source, as_of, out: str) -> int:
 
 
 def daily_batch_run(spark: SparkSession, source, as_of=None, output: str | None = None, jobs=None,
-                    parallel: int = 4) -> DataFrame:
+                    parallel: int = 4, key=None, templates: dict | None = None) -> DataFrame:
     """Run every daily job for ``as_of``, write its outputs, and report rows per job.
 
     The jobs are independent, so up to ``parallel`` of them are submitted at
     once from a thread pool; the cluster runs their stages side by side. The
-    first failing job fails the run.
+    first failing job fails the run. ``key`` decrypts the messages. ``templates``
+    holds the campaign texts: ``payment_sms`` a text per portfolio code,
+    ``payment_whatsapp`` one text.
     """
     t = tables(spark, source)
     d = run_date(spark, as_of)
     out = output_dir(spark, output)
     names = list(jobs or DAILY_JOBS)
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        counts = list(pool.map(lambda name: (name, run_job(spark, name, t, d, out)), names))
+        counts = list(pool.map(lambda name: (name, run_job(spark, name, t, d, out, key, templates)), names))
     return spark.createDataFrame(counts, "job string, linhas bigint")

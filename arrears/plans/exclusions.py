@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrears.functions.columns import date_lit, exclusion_line, full_phone, tax_id_key, within_days
-from arrears.operators.joins import broadcast_if_small, fits_broadcast
 from arrears.operators.ranking import asc, top1
 from arrears.operators.sets import append_sources
 from arrears.plans.contacts import keyword_match
@@ -47,10 +46,9 @@ def persons_reached_on(phones: DataFrame, day: dt.date) -> DataFrame:
 
 
 def _with_reached_person(contracts: DataFrame, phones: DataFrame, day: dt.date) -> DataFrame:
-    """Contracts whose person has a phone reached on ``day``; that day's persons are few, so
-    they are broadcast behind a size check."""
+    """Contracts whose person has a phone reached on ``day``."""
     keyed = contracts.withColumn("cpf_key", tax_id_key("cpf"))
-    reached = broadcast_if_small(persons_reached_on(phones, day))
+    reached = persons_reached_on(phones, day)
     return keyed.join(reached, "cpf_key", "left_semi").drop("cpf_key")
 
 
@@ -62,7 +60,7 @@ def agreement_accounts_a(t, d: dt.date) -> DataFrame:
         (within_days("data", d, 0, 0) & F.col("classe").isin(list(CLASSES_TODAY)))
         | (within_days("data", d, -2, 0) & F.col("classe").isin(list(CLASSES_RECENT)))
     ).select("id_contr").distinct()
-    hits = _with_reached_person(contracts.join(broadcast_if_small(events), "id_contr", "left_semi"), t.telefone, d)
+    hits = _with_reached_person(contracts.join(events, "id_contr", "left_semi"), t.telefone, d)
     return hits.select(F.lit("A").alias("origem"), F.col("id_contr").alias("id"))
 
 
@@ -74,7 +72,7 @@ def agreement_accounts_b(t, d: dt.date, keywords=AGREEMENT_KEYWORDS) -> DataFram
     due = t.cadacordo.filter(
         within_days("dt_vencimento", d, -2, 30) & F.col("status").isNotNull() & (F.col("status") != 2)
     ).select("cd_contrato")
-    ids = broadcast_if_small(named.unionByName(due).distinct())
+    ids = named.unionByName(due).distinct()
     return contracts.join(ids, "cd_contrato", "left_semi").select(
         F.lit("B").alias("origem"), F.col("cd_contrato").alias("id"))
 
@@ -96,7 +94,7 @@ def exclusions_contacted(spark: SparkSession, source, as_of=None, days: int = 0)
     ).select("id_contr", "cpf")
     events = t.historico.filter(within_days("data", d, 0, 0) & F.col("classe").isin(list(CONTACTED_CLASSES))).select(
         "id_contr").distinct()
-    hits = _with_reached_person(contracts.join(broadcast_if_small(events), "id_contr", "left_semi"), t.telefone, d)
+    hits = _with_reached_person(contracts.join(events, "id_contr", "left_semi"), t.telefone, d)
     return hits.select("id_contr", exclusion_line("id_contr", d, "A", "A", days).alias("linha"))
 
 
@@ -113,14 +111,8 @@ def exclusions_wrong_number(spark: SparkSession, source, as_of=None, days: int =
         .select("id_contr", "id_tel")
         .distinct()
     )
-    # Three days of reports are few: one size check lets them (and the phones they name)
-    # be broadcast, so neither the contract nor the phone table is shuffled. Contract ids are
-    # unique, so the inner join keeps each report once.
-    small = fits_broadcast(reported)
-    side = F.broadcast(reported) if small else reported
-    events = side.join(contracts, "id_contr", "inner").select("id_tel").distinct()
+    events = reported.join(contracts, "id_contr", "inner").select("id_tel").distinct()
     phones = t.telefone.select("id_tel", full_phone("ddd", "numero").alias("telefone"))
-    events = F.broadcast(events) if small else events
     numbers = events.join(phones, "id_tel", "inner").filter(F.col("telefone").isNotNull()).select("telefone").distinct()
     return numbers.select("telefone", exclusion_line("telefone", d, "A", "V", days).alias("linha"))
 

@@ -138,7 +138,7 @@ def contacts_b(t) -> tuple[DataFrame, DataFrame, DataFrame]:
     rows = t.cadcontato.distinct()
     phones = rows.filter(F.col("canal") == "FONE").select(
         "cd_contrato", digits_only("ddd").alias("ddd"), digits_only("numero").alias("numero"),
-        (F.col("cd_tipo_fone") == 3).alias("movel"), "ativo", "bom", "confirmado", "dt_ult_cpc", "pontuacao",
+        F.coalesce(F.col("cd_tipo_fone") == 3, F.lit(False)).alias("movel"), "ativo", "bom", "confirmado", "dt_ult_cpc", "pontuacao",
     )
     phone_reason = F.when(F.length("ddd") != 2, F.lit("ddd invalido")).when(
         ~F.length("numero").isin(8, 9), F.lit("numero invalido"))
@@ -245,5 +245,6 @@ def publish_ingest(spark: SparkSession, source, output: str, key=None) -> dict[s
         counts["contatos_b_quarentena"] = write_table(bad, f"{output}/quarentena/contatos_b")
     finally:
         rows.unpersist()
-    counts["eventos"] = write_partitioned_days(contact_events(t), f"{output}/eventos")
+    # Each day's events meet in few files; a large day is still split over several.
+    counts["eventos"] = write_partitioned_days(contact_events(t).hint("rebalance", "dia"), f"{output}/eventos")
     return counts

@@ -12,15 +12,14 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrears.functions import labels as L
 from arrears.functions.columns import (
     between_times, days_since, flatten_newlines, name_with_step, parse_decimal_br, tax_id_key, within_days,
 )
-from arrears.functions.crypto import decrypt_text, protect_key
-from arrears.operators.joins import broadcast_if_small
+from arrears.functions.crypto import decrypt_text, hidden_key
 from arrears.operators.ranking import asc, top1
 from arrears.settings import message_key, run_date, to_date, to_datetime
 from arrears.sources.sinks import write_delimited
@@ -39,14 +38,12 @@ PROFILE_COLUMNS = ["segmento", "contrato", "id_contrato", "nome", "dias_atraso",
                    "saldo_att"]
 
 
-def resolve_key(spark: SparkSession, key=None) -> bytes:
+def resolve_key(spark: SparkSession, key=None) -> Column:
     """The message key (argument, session setting, then environment), hidden from plans."""
-    raw = message_key(spark, key)
-    protect_key(spark, raw)
-    return raw
+    return hidden_key(spark, message_key(spark, key))
 
 
-def decrypt_fields(messages: DataFrame, key: bytes) -> DataFrame:
+def decrypt_fields(messages: DataFrame, key: Column) -> DataFrame:
     """Add the decrypted plaintext of every encrypted field (NULL when undecodable)."""
     return messages.select("*", *[decrypt_text(src, key).alias(f"_p_{dst}") for src, dst in ENCRYPTED.items()])
 
@@ -115,14 +112,12 @@ def report_lots(lots: DataFrame) -> DataFrame:
     )
 
 
-def _enriched(spark: SparkSession, t, lots: DataFrame, as_of: dt.date, key: bytes) -> DataFrame:
+def _enriched(spark: SparkSession, t, lots: DataFrame, as_of: dt.date, key: Column) -> DataFrame:
     lot_cols = lots.select(
         "id_lot", F.col("nome").alias("campanha"), "usuario", "start_date", "business_nome", "business_apelido",
         "service_nome", "preco", "step_nome",
     )
-    # The qualifying lots of a day or period are few; broadcast them (size checked) so the
-    # message table is filtered where it is read, not shuffled.
-    messages = t.mensagem.join(broadcast_if_small(lot_cols), "id_lot", "inner")
+    messages = t.mensagem.join(lot_cols, "id_lot", "inner")
     dec = decrypt_fields(messages, key).withColumn("_cpf_key", tax_id_key("_p_cpf"))
     parts = profile_parts(spark, t, as_of).withColumnRenamed("cpf", "_cpf_key")
     return dec.join(parts, "_cpf_key", "left")
@@ -170,7 +165,7 @@ def message_report_period(spark: SparkSession, source, start=None, end=None, as_
     t = tables(spark, source, optional=PROFILE_SOURCES)
     d = run_date(spark, as_of)
     k = resolve_key(spark, key)
-    t_end = to_datetime(end) if end is not None else dt.datetime.combine(d, dt.time(23, 59, 59))
+    t_end = to_datetime(end) if end is not None else dt.datetime.combine(d, dt.time.max)
     t_start = to_datetime(start) if start is not None else dt.datetime.combine(d - dt.timedelta(days=6), dt.time())
     lots = report_lots(t.lote).filter(between_times("start_date", t_start, t_end))
     rows = _enriched(spark, t, lots, d, k)
@@ -243,13 +238,16 @@ FAILED_STATUSES = ("FALHA", "EXPIRADA")
 
 def lot_delivery_rates(spark: SparkSession, source, delivered=DELIVERED_STATUSES, failed=FAILED_STATUSES) -> DataFrame:
     """Per lot: messages delivered, failed and pending, delivered within one and two days of
-    sending, and the delivery rate, with the lot's campaign, business and step.
+    sending, and the delivery rate, with the lot's campaign, business and step. Messages
+    already read count as delivered, but not within a number of days: their delivery time is lost.
 
     Messages are counted per lot first (a hot lot is combined on the map side),
     then joined to the lot settings.
     """
     t = tables(spark, source)
     status = F.upper(F.trim(F.col("status_nome")))
+    # The last status time of a message that was read is when it was read, which says nothing of its delivery.
+    timed = status == "ENTREGUE"
     is_delivered = status.isin(list(delivered))
     is_failed = status.isin(list(failed))
     lag = F.timestamp_diff("SECOND", F.col("sent_date"), F.col("last_date_status"))
@@ -258,8 +256,8 @@ def lot_delivery_rates(spark: SparkSession, source, delivered=DELIVERED_STATUSES
         F.count_if(is_delivered).alias("entregues"),
         F.count_if(is_failed).alias("falhas"),
         F.count_if(~is_delivered & ~is_failed).alias("pendentes"),
-        F.count_if(is_delivered & (lag <= 86400)).alias("entregues_1d"),
-        F.count_if(is_delivered & (lag <= 2 * 86400)).alias("entregues_2d"),
+        F.count_if(timed & (lag <= 86400)).alias("entregues_1d"),
+        F.count_if(timed & (lag <= 2 * 86400)).alias("entregues_2d"),
     )
     lots = t.lote.select("id_lot", F.col("nome").alias("campanha"), "business_nome", "step_nome")
     rate = (F.col("entregues").cast("decimal(20,0)") / F.col("mensagens")).cast("decimal(9,4)")

@@ -16,28 +16,21 @@ from pyspark.sql import functions as F
 
 from arrears.functions.columns import days_since, full_phone, tax_id_key, within_days
 from arrears.functions.labels import AGREEMENT_STATUS, CONTRACT_STATUS, PORTFOLIO_A, SEGMENT_B, decode
-from arrears.operators.joins import broadcast_if_small, fits_broadcast
 from arrears.operators.ranking import asc, desc, top1
 from arrears.settings import run_date
 from arrears.sources.sinks import write_snapshot
 from arrears.sources.tables import tables
 
 
-def latest_phone_for(contracts: DataFrame, phones: DataFrame, bounded: bool | None = None) -> DataFrame:
+def latest_phone_for(contracts: DataFrame, phones: DataFrame) -> DataFrame:
     """Left-join each contract with the phone of its person (digits-only tax id) that has
     the latest right-party contact, NULL last, ties to the smallest id_tel.
 
-    Phones are first restricted to the persons in ``contracts`` (a semi join
-    that broadcasts the persons when their count is within the bound; a caller
-    that already proved ``contracts`` small passes ``bounded=True``), then
-    reduced to one row per person.
+    Phones are first restricted to the persons in ``contracts``, then reduced
+    to one row per person.
     """
     keyed = contracts.withColumn("cpf_key", tax_id_key("cpf"))
     persons = keyed.select("cpf_key").filter(F.col("cpf_key").isNotNull()).distinct()
-    if bounded is None:
-        persons = broadcast_if_small(persons)
-    elif bounded:
-        persons = F.broadcast(persons)
     cand = phones.select(tax_id_key("cpf").alias("cpf_key"), "id_tel", "ddd", "numero", "data_ult_cpc").join(
         persons, "cpf_key", "left_semi"
     )
@@ -47,10 +40,6 @@ def latest_phone_for(contracts: DataFrame, phones: DataFrame, bounded: bool | No
     return keyed.join(best, "cpf_key", "left").drop("cpf_key")
 
 
-def _maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
-    return F.broadcast(df) if small else df
-
-
 def _agreements_due(spark: SparkSession, source, as_of, portfolios, contract_status, exclude_status,
                     agreement_status, lo: int, hi: int, contract_labels, with_principal: bool,
                     portfolio_labels=None) -> DataFrame:
@@ -71,11 +60,7 @@ def _agreements_due(spark: SparkSession, source, as_of, portfolios, contract_sta
     ).select(
         "id_acordo", "id_contr", decode("status", AGREEMENT_STATUS).alias("status_acordo"), "venc_parc_aberto"
     )
-    # The day's agreements are few: one size check bounds them and, one contract each, the
-    # persons whose phones are looked up.
-    small = fits_broadcast(agreements)
-    joined = (F.broadcast(agreements) if small else agreements).join(contracts, "id_contr", "inner")
-    with_phone = latest_phone_for(joined, t.telefone, bounded=small)
+    with_phone = latest_phone_for(agreements.join(contracts, "id_contr", "inner"), t.telefone)
     cols = ["id_contr", "num_contrato", "cpf", "nome", "carteira", "status_contrato", "id_acordo",
             "status_acordo", "venc_parc_aberto"]
     return with_phone.select(*cols, *(["principal"] if with_principal else []), "telefone")
@@ -110,15 +95,14 @@ def due_reminders_b(spark: SparkSession, source, as_of=None) -> DataFrame:
         "cd_contrato", "cd_acordo", "id_acordo_api", "qtd_parcelas", "dt_vencimento",
         F.col("status").alias("status_acordo"),
     )
-    small = fits_broadcast(agreements)
-    base = (F.broadcast(agreements) if small else agreements).join(contracts, "cd_contrato", "inner")
+    base = agreements.join(contracts, "cd_contrato", "inner")
     phones = (
         t.cadcontato.filter(
             (F.col("canal") == "FONE") & F.col("ddd").isNotNull() & F.col("numero").isNotNull()
             & (F.length("numero") >= 8)
         )
         .select("cd_contrato", full_phone("ddd", "numero").alias("telefone"), "dt_ult_cpc")
-        .join(_maybe_broadcast(base.select("cd_contrato").distinct(), small), "cd_contrato", "left_semi")
+        .join(base.select("cd_contrato").distinct(), "cd_contrato", "left_semi")
     )
     best = top1(phones, ["cd_contrato"], [desc("dt_ult_cpc"), asc("telefone")]).select("cd_contrato", "telefone")
     return base.join(best, "cd_contrato", "left").select(

@@ -1,6 +1,6 @@
 -- One row per distinct, valid schema-B phone row.
 WITH p AS (
-  SELECT cd_contrato, regexp_replace(coalesce(ddd, ''), '[^0-9]', '', 'g') AS ddd, regexp_replace(coalesce(numero, ''), '[^0-9]', '', 'g') AS numero, cd_tipo_fone = 3 AS movel,
+  SELECT cd_contrato, regexp_replace(coalesce(ddd, ''), '[^0-9]', '', 'g') AS ddd, regexp_replace(coalesce(numero, ''), '[^0-9]', '', 'g') AS numero, coalesce(cd_tipo_fone = 3, false) AS movel,
     ativo, bom, confirmado, dt_ult_cpc, pontuacao
   FROM (SELECT DISTINCT * FROM cadcontato) r WHERE canal = 'FONE'
 )

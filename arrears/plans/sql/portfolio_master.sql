@@ -55,7 +55,7 @@ SELECT c.cd_contrato, c.contrato, c.cpf, c.nome, c.cd_banco, o.d AS dias_atraso,
   cur.numero_prestacao AS prestacao_atual, cur.data_vencimento AS vencimento_atual, cur.valor_principal AS valor_atual,
   CAST(DATE '2024-06-28' - CAST(c.dt_ult_acionamento AS DATE) AS INTEGER) AS dias_sem_acionamento,
   CASE WHEN coalesce(c.cd_status_judicial <> 0, false) THEN 'SIM' ELSE 'NAO' END AS judicial,
-  c.tramite_nome, top_ph.telefone, coalesce(top_ph.tipo, 'SEM TELEFONE') AS tipo_telefone, em.email,
+  c.tramite_nome, top_ph.telefone, CASE WHEN top_ph.telefone IS NULL THEN 'SEM TELEFONE' ELSE top_ph.tipo END AS tipo_telefone, em.email,
   nx.numero_prestacao AS proxima_prestacao, nx.data_vencimento AS proximo_vencimento
 FROM c LEFT JOIN o ON o.cd_contrato = c.cd_contrato
 LEFT JOIN cur ON cur.cd_contrato = c.cd_contrato

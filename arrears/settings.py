@@ -16,14 +16,11 @@ from pyspark.sql import SparkSession
 
 # Session keys this library reads.
 RUN_DATE_KEY = "arrears.as_of"
+RUN_DATE_ENV = "ARREARS_AS_OF"
 OUTPUT_DIR_KEY = "arrears.output.dir"
 MESSAGE_KEY_KEY = "arrears.message.secret"  # "secret" keeps it under Spark's default redaction
 MESSAGE_KEY_ENV = "ARREARS_MESSAGE_KEY"
 
-# Run date used when neither the caller nor the session names one; it is the
-# last busy day of the bundled demonstration tables.
-DEFAULT_AS_OF = dt.date(2024, 6, 28)
-
 
 def to_date(value) -> dt.date:
     """Accept a date, datetime or ISO string and return a date."""
@@ -44,11 +41,13 @@ def to_datetime(value) -> dt.datetime:
 
 
 def run_date(spark: SparkSession, as_of=None) -> dt.date:
-    """The explicit run date, else the session's ``arrears.as_of``, else the default."""
+    """The explicit run date, else the session's ``arrears.as_of``, else the environment's."""
     if as_of is not None:
         return to_date(as_of)
-    configured = spark.conf.get(RUN_DATE_KEY, None)
-    return to_date(configured) if configured else DEFAULT_AS_OF
+    configured = spark.conf.get(RUN_DATE_KEY, None) or os.environ.get(RUN_DATE_ENV)
+    if not configured:
+        raise ValueError(f"no run date: pass as_of=, set {RUN_DATE_KEY} or {RUN_DATE_ENV}")
+    return to_date(configured)
 
 
 def shared_dir(spark: SparkSession) -> str:

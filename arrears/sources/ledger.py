@@ -74,11 +74,12 @@ def update_first_seen(spark: SparkSession, ledger_path: str, batch: DataFrame, r
     candidates = top1(batch.select(id_col, label_col, *([priority_col] if priority_col else [])), [id_col],
                       order + [asc(label_col)])
     known = read_ledger(spark, ledger_path).select(F.col("id").alias(id_col))
-    new_ids = candidates.join(known, id_col, "left_anti").select(id_col, label_col)
+    new_ids = candidates.join(known, id_col, "left_anti")
     staging = scratch_path(spark, "ledger-new")
     new_ids.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
-    staged.select(ledger_line(F.col(label_col), F.col(id_col), run_ts).alias("value")).write.mode("append").text(
+    ordered = staged.orderBy(*([priority_col] if priority_col else []), id_col)
+    ordered.select(ledger_line(F.col(label_col), F.col(id_col), run_ts).alias("value")).write.mode("append").text(
         ledger_path
     )
-    return staged
+    return staged.select(id_col, label_col)

@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from arrears.settings import scratch_path
+
 BOM = "﻿"
 
 # Date-stamp styles for snapshot folders.
@@ -25,16 +27,26 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists; ``path`` may hold wildcards."""
     fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath))
+    return bool(fs.globStatus(hpath))
 
 
 def _remove_own_output(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created (never a pre-existing one)."""
+    """Delete the output folder that this very call has just written in full."""
     fs, hpath = _fs(spark, path)
     fs.delete(hpath, True)
 
 
+def _staged(df: DataFrame) -> DataFrame:
+    """The rows written to the shared folder first, so that a failing job leaves the old output in place."""
+    path = scratch_path(df.sparkSession, "output")
+    df.write.parquet(path)
+    fs, hpath = _fs(df.sparkSession, path)
+    fs.deleteOnExit(hpath)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _observed_write(df: DataFrame, write) -> int:
     obs = Observation()
     write(df.observe(obs, F.count(F.lit(1)).alias("rows")))
@@ -69,16 +81,18 @@ def write_delimited(df: DataFrame, path: str, sep: str = ";", bom: bool = False,
     output at all for an empty result.
     """
     spark = df.sparkSession
-    existed = path_exists(spark, path)
     rows = _observed_write(df, lambda d: csv_writer(d, sep, header, bom).mode(mode).csv(path))
-    if rows == 0 and on_empty == "skip" and not existed:
+    if rows == 0 and on_empty == "skip":
         _remove_own_output(spark, path)
     return rows
 
 
 def write_exclusions(df: DataFrame, path: str, mode: str = "overwrite", column: str = "linha") -> int:
-    """Dialer exclusion feed: one line per row, no header; overwrite or append."""
-    return _observed_write(df.select(column), lambda d: d.write.mode(mode).text(path))
+    """Dialer exclusion feed: one line per row, no header; overwrite or append.
+
+    The lines are complete before an old feed is replaced.
+    """
+    return _observed_write(_staged(df.select(column)), lambda d: d.write.mode(mode).text(path))
 
 
 def write_batches(df: DataFrame, path: str, batch: str = "lote", columns: list[str] | None = None,
@@ -108,12 +122,11 @@ def write_snapshot(df: DataFrame, path: str, as_of: dt.date, style: str = "yyyy-
     """Date-stamped output under ``path/data_ref=<stamp>``; a rerun replaces only that day."""
     spark = df.sparkSession
     day_path = f"{path.rstrip('/')}/data_ref={stamp(as_of, style)}"
-    existed = path_exists(spark, day_path)
     if fmt == "csv":
         rows = _observed_write(df, lambda d: csv_writer(d, sep).mode("overwrite").csv(day_path))
     else:
         rows = _observed_write(df, lambda d: d.write.mode("overwrite").parquet(day_path))
-    if rows == 0 and on_empty == "skip" and not existed:
+    if rows == 0 and on_empty == "skip":
         _remove_own_output(spark, day_path)
     return rows
 

@@ -8,6 +8,7 @@ column, for databases that hold the tables directly.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -20,15 +21,21 @@ def read_table(
     """Read ``root/name.parquet`` with its declared schema.
 
     Dates are read without calendar rebasing, so the unpaid sentinel
-    0001-01-01 survives unchanged.
+    0001-01-01 survives unchanged. A declared column that the files lack is an
+    error: the reader alone would fill it with NULLs.
     """
     declared = schema if schema is not None else SCHEMAS.get(name)
     reader = spark.read.option("datetimeRebaseMode", "CORRECTED").option(
         "int96RebaseMode", "CORRECTED"
     )
-    if declared is not None:
-        reader = reader.schema(declared)
-    return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    if declared is None:
+        return reader.parquet(path)
+    frame = reader.schema(declared).parquet(path)
+    missing = sorted(set(frame.columns) - set(spark.read.parquet(path).columns))
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return frame
 
 
 def read_jdbc(
@@ -88,8 +95,8 @@ class Tables:
                 frame = read_table(self.spark, self.root, name)
                 if name in self.optional:
                     frame.schema  # resolve now, so a missing optional source falls back
-            except Exception:
-                if name not in self.optional:
+            except AnalysisException as error:
+                if name not in self.optional or error.getCondition() != "PATH_NOT_FOUND":
                     raise
                 frame = empty_like(self.spark, name)
             self._cache[name] = frame

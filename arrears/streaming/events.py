@@ -24,19 +24,16 @@ from arrears.functions.columns import exclusion_line, tax_id_key
 from arrears.plans.exclusions import CLASSES_TODAY, CONTACTED_CLASSES
 from arrears.settings import scratch_path
 from arrears.sources.schemas import SCHEMAS
+from arrears.sources.sinks import path_exists
 from arrears.sources.tables import tables
 
 
 def event_stream(spark: SparkSession, folder: str, name: str = "historico", max_files: int | None = None) -> DataFrame:
-    """A file stream of event Parquet files in ``folder`` whose names start with ``name``."""
-    reader = (
-        spark.readStream.schema(SCHEMAS["historico"])
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("datetimeRebaseMode", "CORRECTED")
-    )
+    """A stream of the event Parquet files, or folders of part files, in ``folder`` whose names start with ``name``."""
+    reader = spark.readStream.schema(SCHEMAS["historico"]).option("datetimeRebaseMode", "CORRECTED")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def start_first_seen(events: DataFrame, output: str, checkpoint: str, classes=CLASSES_TODAY):
@@ -60,8 +57,11 @@ def start_first_seen(events: DataFrame, output: str, checkpoint: str, classes=CL
 
 
 def read_first_seen(spark: SparkSession, output: str) -> DataFrame:
-    """The ledger: one row per contract with its earliest event and load times."""
-    rows = spark.read.parquet(output)
+    """The ledger: one row per contract with its earliest event and load times; empty before any event."""
+    schema = "id_contr bigint, primeiro_evento timestamp_ntz, primeira_carga timestamp_ntz"
+    if not path_exists(spark, output):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(output)
     return rows.groupBy("id_contr").agg(
         F.min("primeiro_evento").alias("primeiro_evento"), F.min("primeira_carga").alias("primeira_carga"))
 
@@ -112,7 +112,12 @@ def start_contacted(spark: SparkSession, events: DataFrame, source, output: str,
 
 
 def read_feed_lines(spark: SparkSession, feed: str) -> DataFrame:
-    """The day feeds as (dia, id_contr, linha); the account id is the fifth field of a line."""
+    """The day feeds as (dia, id_contr, linha); the account id is the fifth field of a line.
+
+    Before any line is written there is no day folder, and the result is empty.
+    """
+    if not path_exists(spark, f"{feed}/dia=*"):
+        return spark.createDataFrame([], "dia date, id_contr bigint, linha string")
     rows = spark.read.text(feed)
     return rows.select(
         F.col("dia").cast("date").alias("dia"),

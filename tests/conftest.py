@@ -11,7 +11,7 @@ from pathlib import Path
 
 import pytest
 
-from arrears.settings import MESSAGE_KEY_KEY, build_session
+from arrears.settings import MESSAGE_KEY_KEY, RUN_DATE_KEY, build_session
 
 # Published demonstration key under which the bundled message tables are encrypted.
 DEMO_MESSAGE_KEY = "chave-sintetica-32bytes-demo-k01"
@@ -37,6 +37,7 @@ def spark():
             "spark.sql.session.timeZone": "UTC",
             "spark.ui.showConsoleProgress": "false",
             MESSAGE_KEY_KEY: DEMO_MESSAGE_KEY,
+            RUN_DATE_KEY: "2024-06-28",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -2,7 +2,6 @@
 
 import calendar
 import datetime as dt
-import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -54,19 +53,15 @@ def test_state_names(spark):
     assert got == ["SAO PAULO", "RIO DE JANEIRO", "INDEFINIDO", "INDEFINIDO", "INDEFINIDO", "TOCANTINS"]
 
 
-WEEKDAYS = ["seg", "ter", "qua", "qui", "sex", "sab", "dom"]
-
-
-@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(st.dates(min_value=dt.date(1990, 1, 1), max_value=dt.date(2040, 12, 31)), min_size=1, max_size=40))
-def test_calendar_helpers(spark, days):
-    df = spark.createDataFrame([(d,) for d in days], "d date")
-    got = df.select("d", weekday_pt("d").alias("w"), week_of_month("d").alias("q")).collect()
-    for r in got:
-        d = r["d"]
-        last = calendar.monthrange(d.year, d.month)[1]
-        assert r["w"] == WEEKDAYS[d.weekday()]
-        assert r["q"] == min((d.day - 1) * 4 // last + 1, 4)
+def test_calendar_helpers(spark):
+    cases = {
+        "2024-02-01": ("qui", 1), "2024-02-07": ("qua", 1), "2024-02-08": ("qui", 1), "2024-02-09": ("sex", 2),
+        "2024-02-29": ("qui", 4), "2023-02-07": ("ter", 1), "2023-02-08": ("qua", 2), "2023-02-28": ("ter", 4),
+        "2024-06-30": ("dom", 4), "2024-07-31": ("qua", 4), "2024-01-01": ("seg", 1), "2024-01-06": ("sab", 1),
+    }
+    df = spark.createDataFrame([(dt.date.fromisoformat(d),) for d in cases], "d date")
+    got = df.select(F.col("d").cast("string"), weekday_pt("d"), week_of_month("d")).collect()
+    assert {d: (w, q) for d, w, q in got} == cases
 
 
 def _add_months(t, months):
@@ -86,42 +81,26 @@ def test_shift_time_days_first_then_months(spark, start, days, hours, years, mon
     assert got == _add_months(step, 12 * years + months)
 
 
-def _first_mobile(text):
-    if text is None:
-        return None
-    for token in text.split("/"):
-        token = token.strip()
-        if re.fullmatch(r"[0-9]{11}", token):
-            return token
-    return None
-
-
-def _phone_list(text, n):
-    out = []
-    for token in (text or "").split(","):
-        digits = re.sub(r"[^0-9]", "", token)
-        if len(digits) >= 11 and digits not in out:
-            out.append(digits)
-    return out[:n]
-
-
-phone_text = st.one_of(
-    st.none(),
-    st.lists(st.one_of(st.from_regex(r"\(?[0-9]{2}\)? ?9?[0-9]{4}-?[0-9]{4}", fullmatch=True),
-                       st.sampled_from(["", " ", "abc", "00", "11999998888", " 11999998888 ", "119999988889"])),
-             max_size=8).map(lambda xs: ",".join(xs)),
-)
-
-
-@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(phone_text, min_size=1, max_size=20))
-def test_phone_text_parsers(spark, texts):
-    df = spark.createDataFrame([(t,) for t in texts], "t string")
-    got = df.select("t", parse_phone_list("t", 10).alias("l"),
-                    first_mobile(F.regexp_replace("t", ",", "/")).alias("m")).collect()
-    for r in got:
-        assert list(r["l"]) == _phone_list(r["t"], 10)
-        assert r["m"] == _first_mobile(None if r["t"] is None else r["t"].replace(",", "/"))
+def test_first_mobile_from_text(spark):
+    # Numbers here are made up for the test.
+    cases = {
+        "11999998888": "11999998888", "1133334444/11988887777/11977776666": "11988887777", " 11999998888 /": "11999998888",
+        "119999988889": None, "(11)999998888": None, "": None, "abc/ /": None,
+    }
+    got = spark.createDataFrame([(t,) for t in [*cases, None]], "t string").select("t", first_mobile("t").alias("m")).collect()
+    assert {r["t"]: r["m"] for r in got} == cases | {None: None}
+
+
+def test_phone_list_from_text(spark):
+    # Numbers here are made up for the test.
+    cases = {
+        "11999998888,(21) 98888-7777": ["11999998888", "21988887777"],
+        "11999998888, 11999998888 ,11-99999-8888": ["11999998888"],
+        "1133334444,abc,,00": [], "": [], "5511999998888": ["5511999998888"],
+        "11911111111,11922222222,11933333333": ["11911111111", "11922222222"],
+    }
+    got = spark.createDataFrame([(t,) for t in cases], "t string").select("t", parse_phone_list("t", 2).alias("l")).collect()
+    assert {r["t"]: list(r["l"]) for r in got} == cases
 
 
 def test_money_text(spark):

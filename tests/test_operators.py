@@ -240,23 +240,6 @@ def test_sql_sources_and_layouts(spark, sf0001, scratch):
     assert {(r["fixo"], r["vazio"]) for r in layout.collect()} == {("K", "")}
 
 
-def test_broadcast_only_within_the_checked_bound(spark):
-    from arrears.operators.joins import broadcast_if_small, fits_broadcast
-
-    small = spark.range(10).withColumnRenamed("id", "k")
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    assert fits_broadcast(small, 10) and not fits_broadcast(big, 999)
-    facts = spark.range(5000).select((F.col("id") % 1000).alias("k"))
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        hinted = facts.join(broadcast_if_small(small, 10), "k")._jdf.queryExecution().executedPlan().toString()
-        plain = facts.join(broadcast_if_small(big, 999), "k")._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "BroadcastHashJoin" in hinted
-    assert "BroadcastHashJoin" not in plain
-
-
 def test_hot_keys_are_split_or_combined_before_the_shuffle(spark, frame):
     from arrears.operators.ranking import _materialised_positions
 
