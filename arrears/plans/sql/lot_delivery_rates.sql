@@ -6,8 +6,8 @@ WITH m AS (
     count(*) FILTER (WHERE s IN ('ENTREGUE', 'LIDA')) AS entregues,
     count(*) FILTER (WHERE s IN ('FALHA', 'EXPIRADA')) AS falhas,
     count(*) FILTER (WHERE s NOT IN ('ENTREGUE', 'LIDA', 'FALHA', 'EXPIRADA')) AS pendentes,
-    count(*) FILTER (WHERE s IN ('ENTREGUE', 'LIDA') AND lag <= 86400) AS entregues_1d,
-    count(*) FILTER (WHERE s IN ('ENTREGUE', 'LIDA') AND lag <= 172800) AS entregues_2d
+    count(*) FILTER (WHERE s = 'ENTREGUE' AND lag <= 86400) AS entregues_1d,
+    count(*) FILTER (WHERE s = 'ENTREGUE' AND lag <= 172800) AS entregues_2d
   FROM m GROUP BY id_lot
 )
 SELECT c.id_lot, l.nome AS campanha, l.business_nome, l.step_nome, c.mensagens, c.entregues, c.falhas, c.pendentes,
