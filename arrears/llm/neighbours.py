@@ -117,7 +117,8 @@ def nearest(vectors: DataFrame, k: int = 20, query_step: int = 20, seed: int = 3
     sample = vectors.where(F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(1 << 30)) < int(share * (1 << 30))).limit(2 * SAMPLE)
     sample = sample.orderBy("vec_id").toArrow()["v"].to_pylist()
     width = Counter(map(len, sample)).most_common(1)[0][0] if sample else 0
-    sample = np.array([x for x in sample if len(x) == width], float).reshape(-1, width)
+    sample = [x for x in sample if len(x) == width]
+    sample = np.array(sample, float).reshape(len(sample), width)
     rng = np.random.default_rng(seed)
     trees = [grown(sample, max(8, int(LEAF_ROWS * share)), rng) for _ in range(TREES)]
     opened = max(MIN_OPENED, int(OPENED * max(t.leaves for t in trees)))
