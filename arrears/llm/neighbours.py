@@ -25,9 +25,9 @@ TREES = 8
 # The hyperplanes are fitted on about this many vectors; every vector is indexed.
 SAMPLE = 20_000
 LEAF_ROWS = 500
-# Share of all leaves a query opens, and the fewest.
-OPENED = 0.5
-MIN_OPENED = 24
+# Leaves a query opens over all trees, for each leaf of one tree, and the fewest.
+OPENED = 1.25
+MIN_OPENED = 32
 BLOCK_ROWS = 4096
 
 
