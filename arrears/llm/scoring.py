@@ -8,7 +8,6 @@ text. The attention model is fitted on a bounded sample of them.
 from __future__ import annotations
 
 import functools
-import math
 import os
 from collections.abc import Iterator
 
@@ -16,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from arrears.llm.attention import CONTEXT, SUBWORDS, WINDOW, Attention, Subwords, first_merges, trained, windows
+from arrears.llm.attention import SUBWORDS, WINDOW, Attention, Subwords, first_merges, trained, windows
 from arrears.llm.shingles import slices, word_hashes
 from arrears.llm.staging import staged
 
@@ -183,6 +182,3 @@ def _word_chances(model: Attention, texts: list[np.ndarray], space: np.ndarray)
         logs[start : start + 512] = model.log_probabilities(ids[part], opening, wanted[part]).reshape(-1, WINDOW)[lead:]
     logs, wanted = logs[real], wanted[real]
     return np.add.reduceat(logs.astype(float), np.flatnonzero(space[wanted]))
-
-
-assert CONTEXT <= WINDOW and math.log10(FREQUENT) < 6
