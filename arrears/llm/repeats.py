@@ -12,26 +12,26 @@ narrow them down without losing a match:
 3. The rest agree in part. Tasks sort the suffixes of these few runs by bucket-pointer
    refinement: suffixes start in buckets of equal q-grams, and each step sorts a bucket
    by the bucket numbers a whole step further on, which doubles the length that the buckets
-   agree in. A final bucket is one distinct window. Each task sends one row per
-   bucket, and the smallest document over all tasks decides.
+   agree in. A final bucket is one distinct window. All but the smallest document of a
+   bucket have a repeat already; only that one is compared with the buckets of other tasks.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from arrears.llm.shingles import mix, slices
+from arrears.llm.shingles import mix, powers_of, slices
 from arrears.llm.staging import staged
 
 MIN_BYTES = 50
 # Long enough that unrelated texts rarely share one, short enough to leave long runs.
 GRAM = 24
 _BASE = np.array(0x9E3779B97F4A7C15, np.uint64)
+_BASES = np.array([0xD1342543DE82EF95, 0xDA942042E4DD58B5], np.uint64)  # two hashes make a digest of 128 bits
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -53,10 +53,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     partly = runs.where("not whole").groupBy("id").agg(F.collect_set("start").alias("starts"))
     windows = docs.join(partly, "id").select("id", "text", "starts")
-    windows = windows.mapInArrow(_sorted_windows, "string binary, id long, places array<struct<id: long, start: int>>")
-    owner = F.min("id").over(Window.partitionBy("string"))
-    windows = windows.withColumn("owner", owner).select("owner", F.explode("places").alias("x")).where("x.id > owner")
-    partly = staged(windows.select("x.id", "x.start"), "repeat-windows")
+    windows = windows.mapInArrow(_sorted_windows, "high long, low long, id long, start int, earlier long")
+    windows = windows.withColumn("owner", F.min("earlier").over(Window.partitionBy("high", "low"))).where("id > owner")
+    partly = staged(windows.select("id", "start"), "repeat-windows")
 
     covered = runs.where("whole").select("id", "start", F.lit(True).alias("whole")).union(partly.select("id", "start", F.lit(False)))
     covered = covered.groupBy("id").agg(F.collect_list(F.when(F.col("whole"), F.col("start"))).alias("runs"),
@@ -92,11 +91,23 @@ def _leaders(hashes: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(hashes[: len(hashes) - rest], hashes[rest:]) if rest else hashes
 
 
-def _run_starts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of neighbouring windows with one smallest q-gram: its hash, first and end window."""
+def _text_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of neighbouring windows of one text with one smallest q-gram.
+
+    Gives per run the q-gram's hash, the first and the end window, and the row of its text.
+    """
+    if len(data) < MIN_BYTES:
+        return np.zeros(0, np.uint64), *np.zeros((3, 0), np.int64)
     least = _leaders(_gram_hashes(data), MIN_BYTES - GRAM + 1)
-    starts = np.concatenate(([0], np.flatnonzero(least[1:] != least[:-1]) + 1))
-    return least[starts], starts, np.append(starts[1:], len(least))
+    new = np.concatenate(([True], least[1:] != least[:-1]))
+    new[offsets[offsets < len(least)]] = True
+    starts = np.flatnonzero(new)
+    row = np.searchsorted(offsets, starts, "right") - 1
+    # Windows that cross a text's end are cut off.
+    ends = np.minimum(np.append(starts[1:], len(least)), offsets[row + 1] - MIN_BYTES + 1)
+    keep = ends > starts
+    starts = starts[keep]
+    return least[starts], starts, ends[keep], row[keep]
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,33 +115,21 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column(0).to_numpy()
         for first, _, data, offsets in slices(batch.column(1)):
-            if len(data) < MIN_BYTES:
-                continue
-            # Windows that cross a document's end are cut off; each document has its own runs.
-            least = _leaders(_gram_hashes(data), MIN_BYTES - GRAM + 1)
-            new = np.concatenate(([True], least[1:] != least[:-1]))
-            new[offsets[offsets < len(least)]] = True
-            row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(least)]
-            starts = np.flatnonzero(new)
-            last = np.minimum(np.append(starts[1:], len(least)), offsets[row[starts] + 1] - MIN_BYTES + 1)
-            keep = last > starts
-            starts, last = starts[keep], last[keep]
+            grams, starts, ends, row = _text_runs(data, offsets)
             if not len(starts):
                 continue
-            sums, powers = _prefix(data)
-            text = mix((sums[last + MIN_BYTES - 1] - sums[starts]) * powers[starts] + (last - starts).astype(np.uint64))
-            spot = (text & np.uint64(0xFFFFFFFF00000000)) | (starts - offsets[row[starts]]).astype(np.uint64)
-            yield pa.record_batch([least[starts].view(np.int64), spot.view(np.int64), ids[first + row[starts]]], names=["gram", "spot", "id"])
+            sums, powers = _prefix(data, _BASE)
+            text = mix((sums[ends + MIN_BYTES - 1] - sums[starts]) * powers[starts] + (ends - starts).astype(np.uint64))
+            spot = (text & np.uint64(0xFFFFFFFF00000000)) | (starts - offsets[row]).astype(np.uint64)
+            yield pa.record_batch([grams.view(np.int64), spot.view(np.int64), ids[first + row]], names=["gram", "spot", "id"])
 
 
-def _prefix(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _prefix(data: np.ndarray, base: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Prefix sums of a polynomial hash, and what makes the hash of a part independent of its place."""
-    from arrears.llm.shingles import _tables
-
-    powers, inverses = _tables(len(data) + 1)
+    powers = powers_of(int(base), len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(7)) * powers[: len(data)], out=sums[1:])
-    return sums, inverses
+    return sums, powers_of(pow(int(base), -1, 2**64), len(data) + 1)
 
 
 def refined_buckets(data: np.ndarray, places: np.ndarray, length: int = MIN_BYTES) -> np.ndarray:
@@ -154,58 +153,68 @@ def refined_buckets(data: np.ndarray, places: np.ndarray, length: int = MIN_BYTE
     return bucket[places]
 
 
+def _places(lists: pa.Array, offsets: np.ndarray) -> np.ndarray:
+    """Positions in the bytes of a run of texts, from a list of positions in each text."""
+    counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    return lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64) + np.repeat(offsets[:-1], counts)
+
+
+def _depth(length: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """How many of the given ranges cover each position."""
+    change = np.bincount(starts, minlength=length + 1) - np.bincount(ends, minlength=length + 1)
+    return np.cumsum(change[:length])
+
+
 def _sorted_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct windows of the given runs: digest, smallest document and all places of each."""
+    """All places of the windows in the given runs, with a digest and the smallest document that has the window here.
+
+    A place in a later document is settled, so it gets a digest of its own: a string that many
+    documents share sends one document from each task to where the string is compared.
+    """
     for batch in batches:
         ids = batch.column(0).to_numpy()
-        wanted = batch.column(2)
         for first, end, data, offsets in slices(batch.column(1), 1 << 22):
-            pieces, owner, start, at, places = [], [], [], 0, []
-            for row in range(first, end):
-                text = data[offsets[row - first] : offsets[row - first + 1]]
-                _, starts, ends = _run_starts(text)
-                keep = np.isin(starts, np.asarray(wanted[row].as_py()))
-                for a, b in zip(starts[keep], ends[keep]):
-                    pieces.append(text[a : b + MIN_BYTES - 1])
-                    places.append(at + np.arange(b - a))
-                    start.append(np.arange(a, b))
-                    owner.append(np.full(b - a, ids[row]))
-                    at += b - a + MIN_BYTES - 1
-            if not pieces:
+            _, starts, ends, _ = _text_runs(data, offsets)
+            keep = np.isin(starts, _places(batch.column(2).slice(first, end - first), offsets))
+            starts, ends = starts[keep], ends[keep]
+            if not len(starts):
                 continue
-            joined, places, start, owner = map(np.concatenate, (pieces, places, start, owner))
-            bucket = refined_buckets(joined, places)
-            order = np.lexsort((owner, bucket))
-            heads = np.flatnonzero(np.concatenate(([True], np.diff(bucket[order]) != 0)))
-            view = np.lib.stride_tricks.sliding_window_view(joined, MIN_BYTES)
-            names = [hashlib.blake2b(view[p], digest_size=16).digest() for p in places[order[heads]]]
-            spots = pa.StructArray.from_arrays([pa.array(owner[order]), pa.array(start[order].astype(np.int32))], names=["id", "start"])
-            lists = pa.ListArray.from_arrays(pa.array(np.append(heads, len(order)).astype(np.int32)), spots)
-            yield pa.record_batch([pa.array(names, pa.binary()), pa.array(owner[order[heads]]), lists], names=["string", "id", "places"])
+            at = np.flatnonzero(_depth(len(data), starts, ends))
+            # Only the bytes of these windows are sorted; each window stays in one piece.
+            needed = _depth(len(data), starts, ends + MIN_BYTES - 1) > 0
+            bucket = refined_buckets(data[needed], (np.cumsum(needed) - 1)[at])
+            row = np.searchsorted(offsets, at, "right") - 1
+            owner = ids[first + row]
+            earlier = np.full(int(bucket.max()) + 1, np.iinfo(np.int64).max)
+            np.minimum.at(earlier, bucket, owner)
+            earlier = earlier[bucket]
+            digests = []
+            for base in _BASES:
+                sums, powers = _prefix(data, base)
+                digests.append(mix((sums[at + MIN_BYTES] - sums[at]) * powers[at]))
+            own = mix(mix(owner.astype(np.uint64)) + (at - offsets[row]).astype(np.uint64))
+            high = np.where(owner > earlier, own, digests[0])
+            yield pa.record_batch(
+                [high.view(np.int64), digests[1].view(np.int64), owner, (at - offsets[row]).astype(np.int32), earlier],
+                names=["high", "low", "id", "start", "earlier"],
+            )
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cover the repeated runs and windows and keep the other bytes."""
     for batch in batches:
-        ids = batch.column(0)
         for first, end, data, offsets in slices(batch.column(1)):
-            rows = []
-            for row in range(first, end):
-                text = data[offsets[row - first] : offsets[row - first + 1]]
-                depth = np.zeros(len(text) + 1, np.int32)
-                if runs := batch.column(2)[row].as_py():
-                    _, starts, ends = _run_starts(text)
-                    hit = np.isin(starts, np.asarray(runs))
-                    np.add.at(depth, starts[hit], 1)
-                    np.add.at(depth, ends[hit] + MIN_BYTES - 1, -1)
-                if windows := batch.column(3)[row].as_py():
-                    np.add.at(depth, np.asarray(windows), 1)
-                    np.add.at(depth, np.asarray(windows) + MIN_BYTES, -1)
-                gone = np.cumsum(depth[:-1]) > 0
-                spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-                rows.append((len(text), int(gone.sum()), spans, text[~gone].tobytes()))
-            n, removed, spans, kept = zip(*rows)
+            runs, windows = (_places(batch.column(c).slice(first, end - first), offsets) for c in (2, 3))
+            _, starts, ends, _ = _text_runs(data, offsets) if len(runs) else (None, runs, runs, None)
+            hit = np.isin(starts, runs)
+            gone = _depth(len(data), np.append(starts[hit], windows), np.append(ends[hit] - 1, windows) + MIN_BYTES) > 0
+            opens = gone & np.concatenate((np.ones(min(1, len(gone)), bool), ~gone[:-1]))
+            inner = offsets[:-1][offsets[:-1] < len(data)]
+            opens[inner] = gone[inner]
+            removed, spans = (np.diff(np.append(0, np.cumsum(x))[offsets]) for x in (gone, opens))
+            kept = np.append(0, np.cumsum(np.diff(offsets) - removed)).astype(np.int32)
+            kept = pa.Array.from_buffers(pa.binary(), end - first, [None, pa.py_buffer(kept), pa.py_buffer(data[~gone])])
             yield pa.record_batch(
-                [ids.slice(first, end - first), pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())],
+                [batch.column(0).slice(first, end - first), pa.array(np.diff(offsets)), pa.array(removed), pa.array(spans), kept],
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
             )

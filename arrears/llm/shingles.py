@@ -6,6 +6,7 @@ tab, form feed and carriage return, with A-Z lower-cased.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,8 +18,8 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
 _CODES = np.random.default_rng(20240601).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _CODES[65:91] = _CODES[97:123]
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 2**64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -28,22 +29,20 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(base: np.uint64, n: int) -> np.ndarray:
+@functools.lru_cache(maxsize=12)
+def _known_powers(base: int) -> np.ndarray:
+    return _powers(base, SLICE_BYTES + 1)
+
+
+def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[:1] = 1
     return np.cumprod(out, dtype=np.uint64)
 
 
-_POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-
-
-def _tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse for at least ``n`` positions; the small size is kept."""
-    if n <= SLICE_BYTES:
-        if not _POWERS:
-            _POWERS[0] = (_powers(_BASE, SLICE_BYTES), _powers(_INVERSE, SLICE_BYTES))
-        return _POWERS[0]
-    return _powers(_BASE, n), _powers(_INVERSE, n)
+def powers_of(base: int, n: int) -> np.ndarray:
+    """At least ``n`` powers of ``base`` modulo 2**64, from the 0th on; those of a usual slice are kept."""
+    return _known_powers(base) if n <= SLICE_BYTES + 1 else _powers(base, n)
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -76,7 +75,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     starts = np.flatnonzero(~space & (before | cut[:-1]))
     after = np.concatenate((space[1:], [True]))
     ends = np.flatnonzero(~space & (after | cut[1:])) + 1
-    powers, inverses = _tables(n)
+    powers, inverses = powers_of(_BASE, n), powers_of(_INVERSE, n)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_CODES[data] * powers[:n], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverses[starts]), np.searchsorted(starts, offsets)
