@@ -63,6 +63,12 @@ def match_blocked(phones: DataFrame, blocklist: DataFrame) -> DataFrame:
     return phones.join(b, (phones["ddd"] == b["_bd"]) & (phones["numero"] == b["_bn"]), "inner").drop("_bd", "_bn")
 
 
+def phones_of(phones: DataFrame, persons: DataFrame) -> DataFrame:
+    """The phones whose digits-only tax id is a ``cpf_key`` of ``persons``."""
+    keys = persons.select(F.col("cpf_key").alias("_person"))
+    return phones.join(keys, tax_id_key(phones["cpf"]) == keys["_person"], "left_semi")
+
+
 def latest_phone_per_person(phones: DataFrame) -> DataFrame:
     """Per digits-only tax id, the phone with the latest right-party contact (NULL last),
     ties to the smallest id_tel."""
@@ -101,9 +107,13 @@ def best_mobile_per_person(phones: DataFrame, blocklist: DataFrame) -> DataFrame
 
 
 def join_best_mobile(contracts: DataFrame, phones: DataFrame, blocklist: DataFrame, cpf_col: str = "cpf") -> DataFrame:
-    """Inner-join contracts with their person's best mobile; contracts without one drop out."""
-    best = best_mobile_per_person(phones, blocklist)
-    return contracts.withColumn("cpf_key", tax_id_key(cpf_col)).join(best, "cpf_key", "inner").drop("cpf_key")
+    """Inner-join contracts with their person's best mobile; contracts without one drop out.
+
+    Only the phones of these contracts' persons are checked against the blocklist and ranked.
+    """
+    keyed = contracts.withColumn("cpf_key", tax_id_key(cpf_col))
+    best = best_mobile_per_person(phones_of(phones, keyed), blocklist)
+    return keyed.join(best, "cpf_key", "inner").drop("cpf_key")
 
 
 def latest_with_ties(df: DataFrame, key: str, ts: str, count_name: str | None = None) -> DataFrame:

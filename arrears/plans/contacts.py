@@ -8,7 +8,7 @@ one pre-aggregated row per map task rather than a skewed sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arrears.functions import labels as L
@@ -19,7 +19,7 @@ from arrears.functions.columns import (
 )
 from arrears.operators.joins import best_mobile_per_person, exclude_blocked, latest_phone_per_person, match_blocked
 from arrears.operators.ranking import (
-    asc, desc, first_by_order, rank_within, ranked_concat, to_slots, top1, top_n_distinct,
+    asc, desc, first_by_order, rank_within, ranked_concat, top1,
 )
 from arrears.plans.aging import oldest_unpaid
 from arrears.settings import run_date, to_date
@@ -63,30 +63,22 @@ def blocked_number_matches(spark: SparkSession, source) -> DataFrame:
     )
 
 
-def ranked_person_phones(phones: DataFrame, n: int, value_filter=None) -> DataFrame:
-    """Per person, up to ``n`` distinct phone strings ranked by their latest contact
-    (NULL last), then by value."""
-    rows = phones.select(tax_id_key("cpf").alias("cpf_key"), full_phone("ddd", "numero").alias("telefone"),
-                         "data_ult_cpc").filter(F.col("cpf_key").isNotNull())
-    if value_filter is not None:
-        rows = rows.filter(value_filter)
-    return top_n_distinct(rows, ["cpf_key"], "telefone", [desc(F.max("data_ult_cpc"))], n)
-
-
 def phone_slots_by_cpf(spark: SparkSession, source, n: int = 10) -> DataFrame:
     """Each person's ``n`` most recently reached distinct phones in slots, with the total count."""
     t = tables(spark, source)
-    ranked = ranked_person_phones(t.telefone, n)
     names = [f"slot_{i:02d}" for i in range(1, n + 1)]
-    slots = to_slots(ranked, ["cpf_key"], "telefone", n, names)
-    totals = (
-        t.telefone.select(tax_id_key("cpf").alias("cpf_key"), full_phone("ddd", "numero").alias("telefone"))
+    distinct = (
+        t.telefone.select(tax_id_key("cpf").alias("cpf_key"), full_phone("ddd", "numero").alias("telefone"), "data_ult_cpc")
         .filter(F.col("cpf_key").isNotNull() & F.col("telefone").isNotNull())
-        .distinct()
-        .groupBy("cpf_key")
-        .agg(F.count(F.lit(1)).alias("n_telefones"))
+        .groupBy("cpf_key", "telefone")
+        .agg(F.max("data_ult_cpc").alias("cpc"))
     )
-    return slots.join(totals, "cpf_key").select(F.col("cpf_key").alias("cpf"), "n_telefones", *names)
+    latest = Window.partitionBy("cpf_key").orderBy(F.desc_nulls_last("cpc"), "telefone")
+    person = Window.partitionBy("cpf_key")
+    ranked = distinct.select("cpf_key", "telefone", F.row_number().over(latest).alias("rank"),
+                             F.count(F.lit(1)).over(person).alias("n_telefones")).filter(F.col("rank") <= n)
+    slots = [F.max(F.when(F.col("rank") == i, F.col("telefone"))).alias(name) for i, name in enumerate(names, 1)]
+    return ranked.groupBy(F.col("cpf_key").alias("cpf")).agg(F.first("n_telefones").alias("n_telefones"), *slots)
 
 
 def ranked_phone_list(spark: SparkSession, source) -> DataFrame:

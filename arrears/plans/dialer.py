@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from arrears.functions import labels as L
 from arrears.functions.columns import dpd_between, days_since, full_phone, money_br, parse_decimal_br, tax_id_key
-from arrears.operators.joins import exclude_blocked
+from arrears.operators.joins import exclude_blocked, phones_of
 from arrears.operators.ranking import asc, desc, to_slots, top1, top_n, top_n_distinct
 from arrears.operators.select import conform_layout
 from arrears.plans.contacts import emails_by_person
@@ -45,12 +45,11 @@ def dialer_phones(contracts: DataFrame, phones: DataFrame, blocklist: DataFrame,
 
     Returns (cpf_key, rank, telefone) with gap-free ranks.
     """
-    persons = contracts.select(tax_id_key("cpf").alias("cpf_key")).filter(F.col("cpf_key").isNotNull()).distinct()
     cand = phones.filter(F.length(full_phone("ddd", "numero")) >= 11).select(
         "cpf", "ddd", "numero", "data_ult_cpc")
+    cand = phones_of(cand, contracts.select(tax_id_key("cpf").alias("cpf_key")))
     cand = exclude_blocked(cand, blocklist).select(
-        tax_id_key("cpf").alias("cpf_key"), full_phone("ddd", "numero").alias("fone"), "data_ult_cpc"
-    ).join(persons, "cpf_key", "left_semi")
+        tax_id_key("cpf").alias("cpf_key"), full_phone("ddd", "numero").alias("fone"), "data_ult_cpc")
     per_value = cand.groupBy("cpf_key", "fone").agg(F.max("data_ult_cpc").alias("cpc"))
     cleaned = per_value.select(
         "cpf_key", "fone", "cpc", F.regexp_replace("fone", "[^0-9]", "").alias("telefone")

@@ -55,13 +55,17 @@ def message_decrypt(spark: SparkSession, source, key=None) -> DataFrame:
     return t.mensagem.select("id_message", *[decrypt_text(src, k).alias(dst) for src, dst in ENCRYPTED.items()])
 
 
-def profile_parts(spark: SparkSession, t, as_of: dt.date) -> DataFrame:
-    """Per digits-only tax id, the nine profile fields from schema A (``a_*``) and B (``b_*``)."""
+def profile_parts(t, as_of: dt.date, persons: DataFrame | None = None) -> DataFrame:
+    """Per digits-only tax id, the nine profile fields from schema A (``a_*``) and B (``b_*``).
+
+    ``persons`` holds the tax ids (``cpf``) wanted; without it, everyone's profile is built.
+    """
+    wanted = (lambda df: df.join(persons, "cpf", "left_semi")) if persons is not None else (lambda df: df)
     a = top1(
-        t.contrato.filter(F.col("id_carteira").between(110, 115)).select(
+        wanted(t.contrato.filter(F.col("id_carteira").between(110, 115)).select(
             tax_id_key("cpf").alias("cpf"), "id_contr", "num_contrato", "nome", "id_carteira", "principal",
             "prim_venc_original", "uf", "saldo_att",
-        ).filter(F.col("cpf").isNotNull()),
+        ).filter(F.col("cpf").isNotNull())),
         ["cpf"], [asc("id_contr")],
     )
     dpd_a = days_since("prim_venc_original", as_of)
@@ -74,10 +78,10 @@ def profile_parts(spark: SparkSession, t, as_of: dt.date) -> DataFrame:
         parse_decimal_br("saldo_att").alias("a_saldo_att"),
     )
     b = top1(
-        t.cadcontrato.filter(F.col("cd_banco").isin(73, 74, 75)).select(
+        wanted(t.cadcontrato.filter(F.col("cd_banco").isin(73, 74, 75)).select(
             tax_id_key("cpf").alias("cpf"), "cd_contrato", "contrato", "nome", "cd_banco", "dias_atraso",
             "vl_contrato", "uf_operacao",
-        ).filter(F.col("cpf").isNotNull()),
+        ).filter(F.col("cpf").isNotNull())),
         ["cpf"], [asc("cd_contrato")],
     )
     b = b.select(
@@ -101,7 +105,7 @@ def debtor_profile_by_cpf(spark: SparkSession, source, as_of=None) -> DataFrame:
     """Per tax id, the nine collection-profile fields, from schema A, else schema B, per column."""
     t = tables(spark, source)
     d = run_date(spark, as_of)
-    parts = profile_parts(spark, t, d)
+    parts = profile_parts(t, d)
     return parts.select("cpf", *_coalesced(parts))
 
 
@@ -112,15 +116,20 @@ def report_lots(lots: DataFrame) -> DataFrame:
     )
 
 
-def _enriched(spark: SparkSession, t, lots: DataFrame, as_of: dt.date, key: Column) -> DataFrame:
+def _enriched(t, lots: DataFrame, as_of: dt.date, key: Column) -> DataFrame:
+    """The lots' messages with plaintexts and the profile of each message's person."""
     lot_cols = lots.select(
         "id_lot", F.col("nome").alias("campanha"), "usuario", "start_date", "business_nome", "business_apelido",
         "service_nome", "preco", "step_nome",
     )
     messages = t.mensagem.join(lot_cols, "id_lot", "inner")
     dec = decrypt_fields(messages, key).withColumn("_cpf_key", tax_id_key("_p_cpf"))
-    parts = profile_parts(spark, t, as_of).withColumnRenamed("cpf", "_cpf_key")
-    return dec.join(parts, "_cpf_key", "left")
+    receivers = t.mensagem.join(lots.select("id_lot"), "id_lot", "left_semi").select(
+        tax_id_key(decrypt_text("cpf_cnpj_receiver", key)).alias("cpf"))
+    parts = profile_parts(t, as_of, receivers.filter(F.col("cpf").isNotNull()).distinct())
+    # A message without a tax id gets a key of its own that matches no one, so that these spread over all tasks.
+    person = F.coalesce("_cpf_key", F.concat(F.lit("-"), F.col("id_message").cast("string")))
+    return dec.withColumn("_person", person).join(parts.withColumnRenamed("cpf", "_person"), "_person", "left").drop("_person")
 
 
 def _daily_rows(spark: SparkSession, source, as_of, key):
@@ -128,7 +137,7 @@ def _daily_rows(spark: SparkSession, source, as_of, key):
     d = run_date(spark, as_of)
     k = resolve_key(spark, key)
     lots = report_lots(t.lote).filter(within_days("start_date", d, 0, 0))
-    return t, _enriched(spark, t, lots, d, k)
+    return t, _enriched(t, lots, d, k)
 
 
 def _daily_report(rows: DataFrame) -> DataFrame:
@@ -168,7 +177,7 @@ def message_report_period(spark: SparkSession, source, start=None, end=None, as_
     t_end = to_datetime(end) if end is not None else dt.datetime.combine(d, dt.time.max)
     t_start = to_datetime(start) if start is not None else dt.datetime.combine(d - dt.timedelta(days=6), dt.time())
     lots = report_lots(t.lote).filter(between_times("start_date", t_start, t_end))
-    rows = _enriched(spark, t, lots, d, k)
+    rows = _enriched(t, lots, d, k)
     system = name_with_step("business_apelido", "step_nome")
     return rows.select(
         "id_message", "id_lot", flatten_newlines(system).alias("sistema"),

@@ -132,9 +132,12 @@ def write_snapshot(df: DataFrame, path: str, as_of: dt.date, style: str = "yyyy-
 
 
 def write_partitioned_days(df: DataFrame, path: str, day: str = "dia") -> int:
-    """Parquet partitioned by day; dynamic overwrite replaces only the days present."""
+    """Parquet partitioned by day; dynamic overwrite replaces only the days present.
+
+    Rows of a day are brought together first, and a large day is split, so files are few and of even size.
+    """
     return _observed_write(
-        df,
+        df.hint("rebalance", day),
         lambda d: d.write.option("partitionOverwriteMode", "dynamic").partitionBy(day).mode("overwrite").parquet(path),
     )
 

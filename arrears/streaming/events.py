@@ -10,9 +10,9 @@ a stopped job resumes without repeating or losing output.
   its updated rows under its batch id (idempotent on replay); the ledger is
   the per-id minimum over those rows.
 * ``exclusions_contacted_stream``: qualifying events joined to the fixed
-  contract and phone tables, de-duplicated per (day, contract) in state, and
-  appended as text lines to each day's feed folder by the exactly-once file
-  sink.
+  contract and phone tables. Each micro-batch is reduced to one line per (day,
+  contract), combined before the shuffle, and the lines that the feed does not
+  have yet are appended to each day's folder, so a replay adds nothing.
 """
 
 from __future__ import annotations
@@ -75,7 +75,7 @@ def first_seen_ledger_stream(spark: SparkSession, source, classes=CLASSES_TODAY,
 
 
 def contacted_lines(events: DataFrame, contracts: DataFrame, phones: DataFrame, days: int = 0) -> DataFrame:
-    """Qualifying portfolio-140 events joined to fixed tables: one line per (day, contract)."""
+    """Qualifying portfolio-140 events joined to fixed tables, as (dia, id_contr, linha); repeats stay."""
     eligible = contracts.filter(
         (F.col("id_carteira") == 140) & F.col("status").isNotNull() & (F.col("status") != 8)
     ).select("id_contr", tax_id_key("cpf").alias("cpf_key"))
@@ -92,22 +92,25 @@ def contacted_lines(events: DataFrame, contracts: DataFrame, phones: DataFrame,
         .join(reached, ["cpf_key", "dia"], "inner")
         .select("dia", "id_contr")
     )
-    return hits.dropDuplicates(["dia", "id_contr"]).select(
+    return hits.select(
         "dia", "id_contr", exclusion_line("id_contr", F.col("dia"), "A", "A", days).alias("linha"))
 
 
 def start_contacted(spark: SparkSession, events: DataFrame, source, output: str, checkpoint: str, days: int = 0):
-    """Start the contacted-exclusion stream: each day's new lines are appended as text to
-    ``output/dia=<day>`` by the exactly-once file sink."""
+    """Start the contacted-exclusion stream: each day's new lines are appended as text to ``output/dia=<day>``."""
     t = tables(spark, source)
-    lines = contacted_lines(events, t.contrato, t.telefone, days).select("linha", "dia")
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        known = read_feed_lines(batch.sparkSession, output).select("dia", "id_contr")
+        new = batch.distinct().join(known, ["dia", "id_contr"], "left_anti")
+        new.select("linha", "dia").write.mode("append").partitionBy("dia").text(output)
+
     return (
-        lines.writeStream.format("text")
-        .outputMode("append")
-        .partitionBy("dia")
+        contacted_lines(events, t.contrato, t.telefone, days)
+        .writeStream.foreachBatch(append_new)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start(output)
+        .start()
     )
 
 
