@@ -24,7 +24,7 @@ FREQUENT = 1 << 18
 # The attention model is fitted on about this many whole texts.
 SAMPLE_TEXTS = 1500
 # Share of the corpus counts in the probability of a word.
-COUNTS_WEIGHT = 0.4
+COUNTS_WEIGHT = 0.3
 _HELD_WORDS = 1_000_000
 
 
@@ -66,13 +66,18 @@ def score_texts(docs: DataFrame, ranks: str | None = None) -> DataFrame:
     shared = spark.sparkContext.broadcast((merges, model, frequent, n, n_texts, below))
 
     scored = docs.mapInArrow(
-        _score(shared), "id long, n_tokens long, known long, base double, score double, words array<long>, times array<int>"
+        _score(shared), "id long, n_tokens long, known long, base double, score double, words array<long>, chances array<float>"
     )
     scored = staged(scored, "text-scores")
-    rare = scored.select("id", F.explode(F.arrays_zip("words", "times")).alias("x")).select("id", "x.words", "x.times")
+    rare = scored.select("id", F.explode(F.arrays_zip("words", "chances")).alias("x")).select("id", "x.words", "x.chances")
     rare = rare.join(counts, rare["words"] == counts["word"])
-    # A rare word that the training texts lack has been scored with a count of 0; a known one adds the difference.
-    rare = rare.groupBy("id").agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("gain"))
+    # A rare word has been scored as if the training texts lacked it; one that they have adds the difference.
+    without = (1 - COUNTS_WEIGHT) * F.exp(F.col("chances").cast("double"))
+    rare = rare.groupBy("id").agg(
+        F.count("*").alias("more"),
+        F.sum(F.log10(F.col("n") + 1)).alias("gain"),
+        F.sum(F.log10(1 + COUNTS_WEIGHT * F.col("n") / n / without)).alias("model_gain"),
+    )
     return scored.join(rare, "id", "left").select(
         F.col("id").alias("doc_id"),
         held_out(F.col("id")).alias("held_out"),
@@ -80,7 +85,7 @@ def score_texts(docs: DataFrame, ranks: str | None = None) -> DataFrame:
         (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(n).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("gain", F.lit(0.0))).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("model_gain", F.lit(0.0))).alias("score"),
     )
 
 
@@ -147,11 +152,9 @@ def _score(shared):
                 mixed = np.log10(COUNTS_WEIGHT * share / max(1, n) + (1 - COUNTS_WEIGHT) * np.exp(chance))
                 base = np.log10((share + 1) / below)
                 starts = bounds[:-1] + np.arange(len(texts))
-                words, times = [], []
-                for a, b in zip(bounds[:-1], bounds[1:]):
-                    w, t = np.unique(hashes[a:b][counts[a:b] == 0], return_counts=True)
-                    words.append(w)
-                    times.append(t.astype(np.int32))
+                rare = np.flatnonzero(counts == 0)
+                cuts = pa.array(np.searchsorted(rare, bounds).astype(np.int32))
+                words, chances = hashes[rare], chance[~is_end][rare].astype(np.float32)
                 known = np.add.reduceat((share > 0).astype(np.int64), starts)
                 yield pa.record_batch(
                     [
@@ -160,10 +163,10 @@ def _score(shared):
                         pa.array(known),
                         pa.array(np.add.reduceat(base, starts)),
                         pa.array(np.add.reduceat(mixed, starts)),
-                        pa.array(words, pa.list_(pa.int64())),
-                        pa.array(times, pa.list_(pa.int32())),
+                        pa.ListArray.from_arrays(cuts, words),
+                        pa.ListArray.from_arrays(cuts, chances),
                     ],
-                    names=["id", "n_tokens", "known", "base", "score", "words", "times"],
+                    names=["id", "n_tokens", "known", "base", "score", "words", "chances"],
                 )
 
     return score
