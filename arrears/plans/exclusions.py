@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from arrears.functions.columns import date_lit, exclusion_line, full_phone, tax_id_key, within_days
 from arrears.operators.ranking import asc, top1
-from arrears.operators.sets import append_sources
+from arrears.operators.sets import append_sources, union_distinct
 from arrears.plans.contacts import keyword_match
 from arrears.settings import run_date, scratch_path, to_date
 from arrears.sources.ledger import update_first_seen
@@ -72,7 +72,7 @@ def agreement_accounts_b(t, d: dt.date, keywords=AGREEMENT_KEYWORDS) -> DataFram
     due = t.cadacordo.filter(
         within_days("dt_vencimento", d, -2, 30) & F.col("status").isNotNull() & (F.col("status") != 2)
     ).select("cd_contrato")
-    ids = named.unionByName(due).distinct()
+    ids = union_distinct(named, due)
     return contracts.join(ids, "cd_contrato", "left_semi").select(
         F.lit("B").alias("origem"), F.col("cd_contrato").alias("id"))
 

@@ -21,6 +21,7 @@ from arrears.functions.columns import (
 )
 from arrears.functions.crypto import decrypt_text, hidden_key
 from arrears.operators.ranking import asc, top1
+from arrears.operators.select import in_or_null
 from arrears.settings import message_key, run_date, to_date, to_datetime
 from arrears.sources.sinks import write_delimited
 from arrears.sources.tables import tables
@@ -112,7 +113,7 @@ def debtor_profile_by_cpf(spark: SparkSession, source, as_of=None) -> DataFrame:
 def report_lots(lots: DataFrame) -> DataFrame:
     return lots.filter(
         (F.col("id_service_type") == 1) & F.col("id_book_business").isin(list(REPORT_BUSINESSES))
-        & (F.col("id_step").between(103, 105) | F.col("id_step").isNull())
+        & in_or_null("id_step", (103, 104, 105))
     )
 
 
