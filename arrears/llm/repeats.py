@@ -43,13 +43,12 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     A text that repeats only itself keeps everything. Further columns are ignored.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    runs = docs.mapInArrow(_runs, "gram long, spot long, id long")
+    runs = docs.mapInArrow(_runs, "gram long, same long, start int, id long")
     gram, same = Window.partitionBy("gram"), Window.partitionBy("gram", "same")
-    runs = runs.withColumn("same", F.shiftrightunsigned("spot", 32))
     runs = runs.withColumns({"first": F.min("id").over(gram), "last": F.max("id").over(gram)}).where("first < last")
     runs = runs.withColumns({"owner": F.min("id").over(same), "lo": F.min("same").over(gram), "hi": F.max("same").over(gram)})
     runs = runs.where("id > owner or lo < hi")
-    runs = staged(runs.select("id", F.expr("cast(spot & 4294967295 as int)").alias("start"), F.expr("id > owner").alias("whole")), "repeat-runs")
+    runs = staged(runs.select("id", "start", F.expr("id > owner").alias("whole")), "repeat-runs")
 
     partly = runs.where("not whole").groupBy("id").agg(F.collect_set("start").alias("starts"))
     windows = docs.join(partly, "id").select("id", "text", "starts")
@@ -111,7 +110,11 @@ def _text_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per run the q-gram, 32 bits of the run's bytes before its start, and the document."""
+    """Per run the q-gram, a digest of all its bytes, its start and the document.
+
+    The digest alone tells the surroundings of one q-gram apart, of which a frequent phrase has
+    millions, so it keeps all 64 bits.
+    """
     for batch in batches:
         ids = batch.column(0).to_numpy()
         for first, _, data, offsets in slices(batch.column(1)):
@@ -120,8 +123,10 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             sums, powers = _prefix(data, _BASE)
             text = mix((sums[ends + MIN_BYTES - 1] - sums[starts]) * powers[starts] + (ends - starts).astype(np.uint64))
-            spot = (text & np.uint64(0xFFFFFFFF00000000)) | (starts - offsets[row]).astype(np.uint64)
-            yield pa.record_batch([grams.view(np.int64), spot.view(np.int64), ids[first + row]], names=["gram", "spot", "id"])
+            yield pa.record_batch(
+                [grams.view(np.int64), text.view(np.int64), (starts - offsets[row]).astype(np.int32), ids[first + row]],
+                names=["gram", "same", "start", "id"],
+            )
 
 
 def _prefix(data: np.ndarray, base: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
