@@ -26,7 +26,9 @@ from arrears.llm.shingles import slices
 from arrears.llm.staging import staged
 
 BUCKETS = 1 << 14
-# A declared value is a language of its own when this share of the declarations carries it: 200 at most.
+# A declared value is a language of its own when this many texts carry it, however large the table; in a
+# small table this share of the declarations is enough.
+MIN_TEXTS = 5
 MIN_SHARE = 0.005
 # Neighbouring trigrams repeat each other's evidence, so a text counts as this many independent ones at most.
 MAX_EVIDENCE = 40.0
@@ -53,7 +55,7 @@ def identify(texts: DataFrame) -> DataFrame:
     names = [
         r["declared"]
         for r in texts.where("declared is not null").groupBy("declared").count()
-        .where(F.col("count") >= max(1.0, MIN_SHARE * total)).orderBy("declared").collect()
+        .where(F.col("count") >= min(MIN_TEXTS, max(1.0, MIN_SHARE * total))).orderBy("declared").collect()
     ]
     if not names:
         none = F.lit(None).cast("string")
@@ -69,22 +71,19 @@ def identify(texts: DataFrame) -> DataFrame:
     scored = staged(scored.withColumn("guess", guess), "language-evidence")
 
     k = len(names)
-    tally = F.array(*(F.count_if(F.col("guess") == i).cast("double") for i in range(k)))
-    overall = scored.agg(tally.alias("n")).first()["n"]
+    guessed = scored.where("guess is not null")
+    overall = {r["guess"]: r["count"] for r in guessed.groupBy("guess").count().collect()}
+    overall = [float(overall.get(i, 0)) for i in range(k)]
     everyone = F.lit([(n + 1) / (sum(overall) + k) for n in overall])
-    by_suffix = scored.where("suffix is not null").groupBy("suffix").agg(tally.alias("n"))
-    by_suffix = by_suffix.select("suffix", _smoothed("n", everyone).alias("suffix_share"))
-    by_host = scored.where("host is not null").groupBy("host").agg(tally.alias("n"))
-    said = scored.where("guess is not null").groupBy("guess", "declared").count().where(
-        F.col("declared").isin(names) | F.col("declared").isNull()
-    )
+    by_suffix = _tallied(guessed, "suffix", k).select("suffix", _smoothed("n", everyone).alias("suffix_share"))
+    by_host = _tallied(guessed, "host", k)
+    said = guessed.groupBy("guess", "declared").count().where(F.col("declared").isin(names) | F.col("declared").isNull())
     said = {(r["guess"], r["declared"]): r["count"] for r in said.collect()}
-    trust = {d: [math.log((said.get((i, d), 0) + 1) / (overall[i] + k + 2)) for i in range(k)] for d in [*names, None]}
-    declared = F.lit([0.0] * k)
-    for name, logs in trust.items():
-        same = F.col("declared").isNull() if name is None else F.col("declared") == name
-        declared = F.when(same, F.lit(logs)).otherwise(declared)
+    trust = [(d or "", [math.log((said.get((i, d), 0) + 1) / (overall[i] + k + 2)) for i in range(k)]) for d in [*names, None]]
+    trust = F.broadcast(texts.sparkSession.createDataFrame(trust, "says string, trust array<double>"))
+    declared = F.coalesce("trust", F.lit([0.0] * k))
 
+    scored = scored.join(trust, F.coalesce("declared", F.lit("")) == F.col("says"), "left")
     fused = scored.join(by_suffix, "suffix", "left").join(by_host, "host", "left")
     parent = F.coalesce("suffix_share", everyone)
     prior = F.when(F.col("n").isNull(), parent).otherwise(_smoothed("n", parent))
@@ -129,6 +128,14 @@ def _code(declared: Column) -> Column:
     return F.nullif(F.regexp_extract(F.lower(declared), r"^\s*([a-z]+)", 1), F.lit(""))
 
 
+def _tallied(guessed: DataFrame, key: str, k: int) -> DataFrame:
+    """How many texts of each key are in each of the k languages, as an array ``n``."""
+    counts = guessed.where(F.col(key).isNotNull()).groupBy(key, "guess").agg(F.count("*").cast("double").alias("n"))
+    counts = counts.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct(F.col("guess").cast("int"), "n"))).alias("n"))
+    dense = F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.coalesce(F.try_element_at("n", i), F.lit(0.0)))
+    return counts.select(key, dense.alias("n"))
+
+
 def _smoothed(counts: str, parent: Column) -> Column:
     total = F.aggregate(counts, F.lit(0.0), lambda s, x: s + x)
     return F.zip_with(counts, parent, lambda n, p: (n + F.lit(STRENGTH) * p) / (total + F.lit(STRENGTH)))
