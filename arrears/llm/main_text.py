@@ -4,7 +4,9 @@ Every piece of text hangs from the root by a path of tags. Paragraphs of an arti
 one path and hold much text and punctuation, while menus and footers hold many short
 pieces with little punctuation. Per path the text length and the punctuation of a piece are
 averaged, smoothed over neighbouring pieces, multiplied and compared with the page's
-average. The pieces above it are content, and the element that holds most of them is the article.
+average. The pieces above it are content, and the innermost element that holds them all and their
+headline is the article. An element whose class name speaks of a sidebar, comments or the like is
+left out, unless it holds the page's main content.
 """
 
 from __future__ import annotations
@@ -45,6 +47,7 @@ _ASIDE_NAMES = re.compile(
     r"signup|login|search|pagination|pager|toolbar|widget|complementary|contentinfo|navigation)(?:$|[\s_-])",
     re.I,
 )
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # What a new element of this kind closes when it is still open.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
            "option": {"option"}}
@@ -53,24 +56,30 @@ _SCOPES = {"ul", "ol", "dl", "table", "article", "section", "div", "body", "html
 
 @dataclass
 class Piece:
-    """A run of text within one block: its path, its block, and the elements that hold it."""
+    """A run of text within one block: its path, its block, and the elements that hold it.
+
+    ``asides`` are those of the elements whose name says that they do not hold the article.
+    """
 
     path: tuple[str, ...]
     holders: tuple[int, ...]
     block: int
     text: str
+    asides: tuple[int, ...] = ()
 
 
 def pieces(page: str) -> list[Piece]:
     """The texts of a page outside elements that never hold an article, in page order."""
     out: list[Piece] = []
-    stack: list[tuple[str, int, bool]] = []  # tag, number of the element, whether it is aside
+    # Tag, number of the element, whether its kind never holds an article, and the elements around that are aside by name.
+    stack: list[tuple[str, int, bool, tuple[int, ...]]] = []
     number = block = at = 0
 
     def text(raw: str) -> None:
         if raw and not (stack and stack[-1][2]):
-            path = tuple(t for t, _, _ in stack if t not in _INLINE)
-            out.append(Piece(path, tuple(n for t, n, _ in stack if t not in _INLINE), block, raw))
+            path = tuple(t for t, *_ in stack if t not in _INLINE)
+            holders = tuple(n for t, n, *_ in stack if t not in _INLINE)
+            out.append(Piece(path, holders, block, raw, stack[-1][3] if stack else ()))
 
     while at < len(page):
         tag = _TAG.search(page, at)
@@ -111,10 +120,12 @@ def pieces(page: str) -> list[Piece]:
                 break
         number += 1
         named = " ".join("".join(m) for m in _ATTRIBUTE.findall(tag["rest"]))
-        page_header = name == "header" and not any(t in ("article", "main") for t, _, _ in stack)
+        page_header = name == "header" and not any(t in ("article", "main") for t, *_ in stack)
         aside = bool(stack and stack[-1][2]) or name in _ASIDE or page_header
-        aside = aside or (name not in ("html", "body", "article", "main") and bool(_ASIDE_NAMES.search(named)))
-        stack.append((name, number, aside))
+        asides = stack[-1][3] if stack else ()
+        if name not in ("html", "body", "article", "main") and _ASIDE_NAMES.search(named):
+            asides += (number,)
+        stack.append((name, number, aside, asides))
     return out
 
 
@@ -137,26 +148,54 @@ def content_scores(found: list[Piece]) -> np.ndarray:
     return np.where(weighed, fused / max(level, 1e-9), 0)
 
 
+def _content(found: list[Piece]) -> list[Piece]:
+    scores = content_scores(found)
+    return [p for p, score in zip(found, scores) if score >= min(1.0, scores.max())]
+
+
+def _without_asides(found: list[Piece]) -> list[Piece]:
+    """The pieces outside elements that are aside by name, unless such an element holds the main content.
+
+    It does with more than half of the content, if it also holds a headline, or if the rest of the page has
+    neither a headline or article nor much content. Long comments and advertisements beside a short
+    article stay out.
+    """
+    if not any(p.asides for p in found):
+        return found
+    held: dict[int, int] = defaultdict(int)
+    total = 0
+    for piece in _content(found):
+        size = len(piece.text.strip())
+        total += size
+        for aside in piece.asides:
+            held[aside] += size
+    headed = {a for p in found if "h1" in p.path for a in p.asides}
+    article = any(p.text.strip() and not p.asides and not {"h1", "main", "article"}.isdisjoint(p.path) for p in found)
+    main = {a for a, n in held.items() if 2 * n > total and (a in headed or (n >= 0.9 * total and not article))}
+    return [p for p in found if main.issuperset(p.asides)]
+
+
+def _headline(found: list[Piece], before: int) -> list[Piece]:
+    """The last first-level heading before a block, or else the last heading of any level."""
+    headings = [p for p in found if p.block < before and p.text.strip() and not _HEADINGS.isdisjoint(p.path)]
+    return ([p for p in headings if "h1" in p.path] or headings)[-1:]
+
+
 def main_text(page: str | None) -> str:
     """The blocks of the article, joined by line feeds; empty when the page has no text.
 
-    The article is the innermost element that holds nine tenths of the content by length.
+    The article is the innermost element that holds all content and the headline before it.
     """
-    found = [p for p in pieces(page or "")]
+    found = _without_asides(pieces(page or ""))
     if not found:
         return ""
-    scores = content_scores(found)
-    held: dict[int, int] = defaultdict(int)
-    total = 0
-    for piece, score in zip(found, scores):
-        if score >= min(1.0, scores.max()):
-            size = len(piece.text.strip())
-            total += size
-            for holder in piece.holders:
-                held[holder] += size
+    content = [p for p in _content(found) if p.text.strip()]
+    content += _headline(found, content[0].block) if content else []
     # A single paragraph is not an article: the innermost holder is sought among elements that hold others.
-    parents = {h for p in found for h in p.holders[:-1]}
-    inner = max((h for h, n in held.items() if n >= 0.9 * total and h in parents), default=None)
+    shared = {h for p in found for h in p.holders[:-1]}
+    for piece in content:
+        shared.intersection_update(piece.holders)
+    inner = max(shared, default=None)
     blocks: dict[int, list[str]] = defaultdict(list)
     for piece in found:
         if inner is None or inner in piece.holders:
