@@ -8,6 +8,7 @@ text. The attention model is fitted on a bounded sample of them.
 from __future__ import annotations
 
 import functools
+import math
 import os
 from collections.abc import Iterator
 
@@ -72,11 +73,12 @@ def score_texts(docs: DataFrame, ranks: str | None = None) -> DataFrame:
     rare = scored.select("id", F.explode(F.arrays_zip("words", "chances")).alias("x")).select("id", "x.words", "x.chances")
     rare = rare.join(counts, rare["words"] == counts["word"])
     # A rare word has been scored as if the training texts lacked it; one that they have adds the difference.
-    without = (1 - COUNTS_WEIGHT) * F.exp(F.col("chances").cast("double"))
+    # Long words have probabilities too small for a double, so the two parts are only compared as logarithms.
+    lead = F.log(COUNTS_WEIGHT / (1 - COUNTS_WEIGHT) * F.col("n") / n) - F.col("chances").cast("double")
     rare = rare.groupBy("id").agg(
         F.count("*").alias("more"),
         F.sum(F.log10(F.col("n") + 1)).alias("gain"),
-        F.sum(F.log10(1 + COUNTS_WEIGHT * F.col("n") / n / without)).alias("model_gain"),
+        F.sum((F.greatest(lead, F.lit(0.0)) + F.log1p(F.exp(-F.abs(lead)))) / math.log(10)).alias("model_gain"),
     )
     return scored.join(rare, "id", "left").select(
         F.col("id").alias("doc_id"),
@@ -149,7 +151,9 @@ def _score(shared):
                 is_end = np.zeros(len(share), bool)
                 is_end[ends] = True
                 share[is_end], share[~is_end] = n_texts, counts
-                mixed = np.log10(COUNTS_WEIGHT * share / max(1, n) + (1 - COUNTS_WEIGHT) * np.exp(chance))
+                with np.errstate(divide="ignore"):
+                    counted = np.log(COUNTS_WEIGHT * share / max(1, n))
+                mixed = np.logaddexp(counted, math.log(1 - COUNTS_WEIGHT) + chance) / math.log(10)
                 base = np.log10((share + 1) / below)
                 starts = bounds[:-1] + np.arange(len(texts))
                 rare = np.flatnonzero(counts == 0)
