@@ -99,6 +99,8 @@ def taken_ranges(sized: DataFrame, seed: int = 7) -> tuple[DataFrame, DataFrame]
     drawn = targets.where("source_size > 0").select("source", blocks.cast("long").alias("blocks"), slots.alias("slots"))
     drawn = drawn.withColumn("shards", F.ceil(F.sum("slots").over(Window.partitionBy()) / SHARD_BLOCKS).cast("long"))
     reads = drawn.mapInPandas(_deal(seed), "source string, shard long, first_slot long, slots long, blocks long")
+    # The sources are in one task here. A fixed number keeps Spark from joining the small partitions again.
+    reads = reads.repartition(int(sized.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source", "shard")
     reads = reads.withColumn("slot", F.explode(F.expr("sequence(first_slot, first_slot + slots - 1)")))
     reads = reads.mapInPandas(_permute(seed), "source string, shard long, slot long, pass long, block long")
     same = F.col("r.source").eqNullSafe(F.col("p.source")) & (F.col("r.block") == F.col("p.block"))
