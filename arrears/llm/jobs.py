@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from arrears.llm import bpe, fingerprints, jaccard_join, languages, main_text, mixing, neighbours, repeats, scoring, secrets
+from arrears.llm import (
+    bpe, fingerprints, jaccard_join, languages, main_text, mixing, neighbours, repeats, scoring, secrets, toxicity,
+)
 
 
 def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -67,3 +69,16 @@ def edit_fingerprints(spark: SparkSession, source: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth embedding."""
     return neighbours.nearest(_table(spark, source, "embeddings"), k=20, query_step=20)
+
+
+def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
+    """How likely every document is toxic, and its offending sentences.
+
+    A fifth of the documents, by a checksum of their ids, never teaches the model, so that its scores can be
+    held against their labels.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = _table(spark, source, "documents")
+    model = toxicity.fitted(toxicity.sample_of(_table(spark, source, "labels").where(~held_out), docs))
+    scores = toxicity.scored(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.5)").alias("predicted"), "offending")
