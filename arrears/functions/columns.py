@@ -27,6 +27,12 @@ def tax_id_key(col) -> Column:
     return F.nullif(digits_only(col), F.lit(""))
 
 
+def padded_tax_id(col) -> Column:
+    """Digits-only tax id with the leading zeros of its 11 digits; NULL without digits."""
+    digits = tax_id_key(col)
+    return F.when(F.length(digits) < 11, F.lpad(digits, 11, "0")).otherwise(digits)
+
+
 def full_phone(ddd, numero) -> Column:
     """Area code followed by number; NULL when either part is NULL."""
     return F.concat(_c(ddd), _c(numero))

@@ -67,4 +67,8 @@ SCHEMAS: dict[str, str] = {
         "business_nome STRING, business_apelido STRING, id_service INT, service_nome STRING, "
         "id_service_type INT, preco DECIMAL(18,4), id_step INT, step_nome STRING"
     ),
+    "cadacordoparcela": (
+        "id_parcela_acordo BIGINT, cd_acordo BIGINT, dt_acordo TIMESTAMP_NTZ, numero_parcela INT, "
+        "valor DECIMAL(18,2), data_vencimento DATE, data_pagamento DATE"
+    ),
 }

@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = [
     "contrato", "acordo", "telefone", "telefone_bloqueado", "historico", "cadcontrato", "cadprestacao",
-    "cadcontato", "cadacordo", "cadacionamento", "mensagem", "lote",
+    "cadcontato", "cadacordo", "cadacordoparcela", "cadacionamento", "mensagem", "lote",
 ]
 
 
