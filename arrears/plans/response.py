@@ -135,7 +135,8 @@ def wording_response(spark: SparkSession, source, key=None, dias: int = 7, rarid
     """
     t = tables(spark, source)
     k = resolve_key(spark, key)
-    sent = campaign_messages(t, k).select("id_message", "cpf", "sent_date", words_of(decrypt_text("text", k)).alias("palavras"))
+    sent = campaign_messages(t, k).withColumn("texto", decrypt_text("text", k))
+    sent = sent.select("cpf", "sent_date", words_of(F.col("texto")).alias("palavras"))
     readable = sent.where("palavras is not null")
     common = readable.select(F.explode(F.array_distinct("palavras")).alias("palavra")).groupBy("palavra").agg(F.count("*").alias("n"))
     total = readable.agg(F.count("*")).scalar()
