@@ -2,7 +2,9 @@
 
 Every sink writes a folder of part files through Spark's writers, so output
 scales with the cluster; nothing is gathered on the driver. Row counts come
-from an observation on the write itself, so there is no second pass.
+from an observation on the write itself. Spark removes an old output before it
+writes the new one, so the rows are computed in full first: a failing job leaves
+the old output as it was.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.settings import scratch_path
+from arrears.sources.staging import staged
 
 BOM = "﻿"
 
@@ -38,15 +40,6 @@ def _remove_own_output(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
-def _staged(df: DataFrame) -> DataFrame:
-    """The rows written to the shared folder first, so that a failing job leaves the old output in place."""
-    path = scratch_path(df.sparkSession, "output")
-    df.write.parquet(path)
-    fs, hpath = _fs(df.sparkSession, path)
-    fs.deleteOnExit(hpath)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _observed_write(df: DataFrame, write) -> int:
     obs = Observation()
     write(df.observe(obs, F.count(F.lit(1)).alias("rows")))
@@ -81,26 +74,28 @@ def write_delimited(df: DataFrame, path: str, sep: str = ";", bom: bool = False,
     output at all for an empty result.
     """
     spark = df.sparkSession
-    rows = _observed_write(df, lambda d: csv_writer(d, sep, header, bom).mode(mode).csv(path))
+    rows = _observed_write(staged(df, "output"), lambda d: csv_writer(d, sep, header, bom).mode(mode).csv(path))
     if rows == 0 and on_empty == "skip":
         _remove_own_output(spark, path)
     return rows
 
 
 def write_exclusions(df: DataFrame, path: str, mode: str = "overwrite", column: str = "linha") -> int:
-    """Dialer exclusion feed: one line per row, no header; overwrite or append.
-
-    The lines are complete before an old feed is replaced.
-    """
-    return _observed_write(_staged(df.select(column)), lambda d: d.write.mode(mode).text(path))
+    """Dialer exclusion feed: one line per row, no header; overwrite or append."""
+    return _observed_write(staged(df.select(column), "output"), lambda d: d.write.mode(mode).text(path))
 
 
 def write_batches(df: DataFrame, path: str, batch: str = "lote", columns: list[str] | None = None,
                   sep: str = ";") -> int:
-    """One output folder per batch number (``lote=N``), one file each."""
+    """One output folder per batch number (``lote=N``), one file each; those of an earlier run are replaced."""
     cols = columns or [c for c in df.columns if c != batch]
-    out = df.select(*cols, batch).repartition(batch)
-    return _observed_write(out, lambda d: csv_writer(d, sep).partitionBy(batch).mode("overwrite").csv(path))
+    return _write_folders(staged(df.select(*cols, batch), "output").repartition(batch), path, batch, sep)
+
+
+def _write_folders(df: DataFrame, path: str, by: str, sep: str) -> int:
+    """One folder per value of ``by``; folders of values that are gone go too, whatever the session's overwrite mode."""
+    return _observed_write(
+        df, lambda d: csv_writer(d, sep).option("partitionOverwriteMode", "static").partitionBy(by).mode("overwrite").csv(path))
 
 
 def write_by_segment(df: DataFrame, path: str, segment: str, sep: str = ";") -> int:
@@ -109,8 +104,7 @@ def write_by_segment(df: DataFrame, path: str, segment: str, sep: str = ";") ->
     Rows are not shuffled by segment, so a segment holding most rows is still
     written by every task in parallel (one part file per task and segment).
     """
-    out = df.sortWithinPartitions(segment)
-    return _observed_write(out, lambda d: csv_writer(d, sep).partitionBy(segment).mode("overwrite").csv(path))
+    return _write_folders(staged(df, "output").sortWithinPartitions(segment), path, segment, sep)
 
 
 def stamp(as_of: dt.date, style: str = "yyyy-MM-dd") -> str:
@@ -120,7 +114,7 @@ def stamp(as_of: dt.date, style: str = "yyyy-MM-dd") -> str:
 def write_snapshot(df: DataFrame, path: str, as_of: dt.date, style: str = "yyyy-MM-dd", fmt: str = "csv",
                    sep: str = ";", on_empty: str = "write") -> int:
     """Date-stamped output under ``path/data_ref=<stamp>``; a rerun replaces only that day."""
-    spark = df.sparkSession
+    spark, df = df.sparkSession, staged(df, "output")
     day_path = f"{path.rstrip('/')}/data_ref={stamp(as_of, style)}"
     if fmt == "csv":
         rows = _observed_write(df, lambda d: csv_writer(d, sep).mode("overwrite").csv(day_path))

@@ -22,7 +22,8 @@ def read_table(
 
     Dates are read without calendar rebasing, so the unpaid sentinel
     0001-01-01 survives unchanged. A declared column that the files lack is an
-    error: the reader alone would fill it with NULLs.
+    error: the reader alone would fill it with NULLs. The files' own columns are
+    read once and again only after the table has changed.
     """
     declared = schema if schema is not None else SCHEMAS.get(name)
     reader = spark.read.option("datetimeRebaseMode", "CORRECTED").option(
@@ -32,12 +33,24 @@ def read_table(
     if declared is None:
         return reader.parquet(path)
     frame = reader.schema(declared).parquet(path)
-    missing = sorted(set(frame.columns) - set(spark.read.parquet(path).columns))
+    missing = sorted(set(frame.columns) - _stored_columns(spark, path))
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     return frame
 
 
+_COLUMNS: dict[str, tuple[int, set[str]]] = {}
+
+
+def _stored_columns(spark: SparkSession, path: str) -> set[str]:
+    """The columns in the table's files, kept until the time of the file or folder changes."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    changed = folder.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(folder).getModificationTime()
+    if _COLUMNS.get(path, (None,))[0] != changed:
+        _COLUMNS[path] = (changed, set(spark.read.parquet(path).columns))
+    return _COLUMNS[path][1]
+
+
 def read_jdbc(
     spark: SparkSession,
     url: str,
