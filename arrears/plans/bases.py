@@ -17,12 +17,14 @@ from arrears.functions import labels as L
 from arrears.functions.columns import (
     active_or_returned, between_times, date_lit, days_since, flag, full_phone, phone_type, tax_id_key, within_days,
 )
+from arrears.operators.changes import changed_rows
 from arrears.operators.joins import attach_due_window, latest_with_ties
 from arrears.plans.aging import instalment_summary
 from arrears.plans.contacts import contract_contact_summary
 from arrears.plans.reminders import latest_phone_for
-from arrears.settings import run_date, to_datetime
-from arrears.sources.sinks import write_delimited, write_snapshot
+from arrears.settings import output_dir, run_date, to_datetime
+from arrears.sources.sinks import path_exists, write_delimited, write_snapshot
+from arrears.sources.staging import staged
 from arrears.sources.tables import tables
 
 
@@ -90,6 +92,30 @@ def portfolio_master(spark: SparkSession, source, as_of=None) -> DataFrame:
     )
 
 
+def portfolio_changes(spark: SparkSession, source, as_of=None, dias: int = 1, output: str | None = None) -> DataFrame:
+    """Rows of the master base that were added, removed or changed in the ``dias`` days up to the run date.
+
+    Each day's base is kept under ``output``/portfolio_master and its changes under ``output``/portfolio_changes, both
+    by day; a rerun replaces its own day only. The old day's base is the kept one, or computed when there is none.
+    """
+    d = run_date(spark, as_of)
+    out = output_dir(spark, output)
+    now = staged(portfolio_master(spark, source, d), "portfolio")
+    before = d - dt.timedelta(days=dias)
+    kept = f"{out}/portfolio_master/data_ref={before.isoformat()}"
+    if before == d:
+        old = now
+    elif path_exists(spark, f"{kept}/_SUCCESS"):
+        old = spark.read.schema(now.schema).parquet(kept)
+    else:
+        old = portfolio_master(spark, source, before)
+    keys = ["cd_contrato", "prestacao_atual", "vencimento_atual", "valor_atual"]
+    changes = staged(changed_rows(old, now, keys), "portfolio-changes")
+    write_snapshot(now, f"{out}/portfolio_master", d, fmt="parquet")
+    write_snapshot(changes, f"{out}/portfolio_changes", d, fmt="parquet")
+    return changes
+
+
 def running_agreements(spark: SparkSession, source, as_of=None) -> DataFrame:
     """Portfolio-111 contracts whose latest agreement is valid, multi-instalment and due
     within 15 days, with value, phase, deadline and last payment."""

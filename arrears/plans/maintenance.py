@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.settings import scratch_path
-from arrears.sources.sinks import write_table
+from arrears.settings import output_dir
+from arrears.sources import versions
+from arrears.sources.staging import staged
 from arrears.sources.tables import tables
 
 # Event classes that count as a right-party contact.
@@ -28,23 +29,17 @@ def merge_last_cpc(phones: DataFrame, events: DataFrame, cpc_classes=CPC_CLASSES
     return merged.withColumn("_new", value).withColumn("alterado", ~F.col("_new").eqNullSafe(F.col("data_ult_cpc")))
 
 
-def phone_last_cpc_upsert(spark: SparkSession, source, cpc_classes=CPC_CLASSES) -> DataFrame:
-    """Per phone, the merged last-contact time and whether the merge changed it."""
-    t = tables(spark, source)
-    merged = merge_last_cpc(t.telefone.select("id_tel", "data_ult_cpc"), t.historico, cpc_classes)
-    return merged.select("id_tel", F.col("_new").alias("data_ult_cpc"), "alterado")
-
+def phone_last_cpc_upsert(spark: SparkSession, source, cpc_classes=CPC_CLASSES, output: str | None = None) -> DataFrame:
+    """Merge contact events into the phone table kept at ``output``/telefone, and report each phone's time and whether
+    it changed.
 
-def apply_last_cpc(spark: SparkSession, source, output: str | None = None, cpc_classes=CPC_CLASSES) -> str:
-    """Write the phone table with merged last-contact times to a new version and return it.
-
-    Reading and overwriting one Parquet path in the same job is unsafe, so the
-    updated table goes to a new location; applying the merge again to it
-    changes nothing.
+    The table starts as the source's own and is then updated in place: readers (``versions.read_current``) see it before
+    or after the merge, and a second merge of the same events publishes nothing.
     """
     t = tables(spark, source)
-    merged = merge_last_cpc(t.telefone, t.historico, cpc_classes)
-    cols = [F.col("_new").alias(c) if c == "data_ult_cpc" else F.col(c) for c in t.telefone.columns]
-    target = output or scratch_path(spark, "telefone")
-    write_table(merged.select(*cols), f"{target.rstrip('/')}/telefone.parquet")
-    return target
+    path = f"{output_dir(spark, output)}/telefone"
+    kept = versions.read_current(spark, path)
+    merged = staged(merge_last_cpc(t.telefone if kept is None else kept, t.historico, cpc_classes), "merged-phones")
+    if kept is None or not merged.where("alterado").isEmpty():
+        versions.publish(merged.withColumn("data_ult_cpc", F.col("_new")).select(*t.telefone.columns), path)
+    return merged.select("id_tel", F.col("_new").alias("data_ult_cpc"), "alterado")

@@ -6,12 +6,16 @@ compared at sf0.1, where every daily job finds work.
 
 import pytest
 
-from arrears.plans import _sql, aging, analytics, bases, campaigns, contacts, dialer, exclusions, ingest, maintenance, messages, reminders
+from arrears.plans import _sql, aging, analytics, bases, campaigns, contacts, dialer, exclusions, ingest, maintenance, messages, recovery, reminders, reports
 from arrears.streaming import events
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
 JOBS = {
+    "agreement_receivables_b": recovery.agreement_receivables_b,
+    "agreement_cure_by_band": recovery.agreement_cure_by_band,
+    "recovery_curves": recovery.recovery_curves,
+    "sql_report": reports.sql_report,
     "agreement_outcomes": analytics.agreement_outcomes,
     "aging_roll_rates": analytics.aging_roll_rates,
     "contact_hour_profile": analytics.contact_hour_profile,

@@ -67,10 +67,5 @@ def test_contacted_stream_resumes_without_repeats(spark, sf0001, scratch):
 
 
 def test_last_contact_merge_is_idempotent(spark, sf0001, scratch):
-    first = maintenance.apply_last_cpc(spark, sf0001, f"{scratch}/v1")
-    for name in ("historico",):
-        shutil.copy(Path(sf0001) / f"{name}.parquet", Path(first) / f"{name}.parquet")
-    again = maintenance.phone_last_cpc_upsert(spark, first)
-    assert again.filter("alterado").count() == 0
-    changed = maintenance.phone_last_cpc_upsert(spark, sf0001).filter("alterado").count()
-    assert changed > 0
+    assert maintenance.phone_last_cpc_upsert(spark, sf0001, output=scratch).filter("alterado").count() > 0
+    assert maintenance.phone_last_cpc_upsert(spark, sf0001, output=scratch).filter("alterado").count() == 0
