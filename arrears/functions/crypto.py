@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.settings import scratch_path
+from arrears.settings import private_folder
 
 _KEY_TABLES: dict[tuple[str, bytes], str] = {}
 
@@ -20,14 +20,12 @@ _KEY_TABLES: dict[tuple[str, bytes], str] = {}
 def hidden_key(spark: SparkSession, key: bytes) -> Column:
     """The key as a scalar subquery over a one-row file in the shared folder.
 
-    The file is written once per application and removed when the application ends.
+    The file is written once per application, only its owner can read it, and it goes when the application ends.
     """
     at = (spark.sparkContext.applicationId, key)
     if at not in _KEY_TABLES:
-        path = scratch_path(spark, "message-key")
-        spark.createDataFrame([(bytearray(key),)], "k binary").write.parquet(path)
-        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+        path = private_folder(spark, "message-key")
+        spark.createDataFrame([(bytearray(key),)], "k binary").write.mode("append").parquet(path)
         _KEY_TABLES[at] = path
     return spark.read.schema("k binary").parquet(_KEY_TABLES[at]).scalar()
 

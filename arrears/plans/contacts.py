@@ -8,18 +8,18 @@ one pre-aggregated row per map task rather than a skewed sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrears.functions import labels as L
 from arrears.functions.columns import (
     date_lit,
     byte_length, csv_field, first_digit, first_mobile, full_phone, parse_phone_list, phone_type, tax_id_key,
-    trim_ws,
+    trim_ws, within_days,
 )
 from arrears.operators.joins import best_mobile_per_person, exclude_blocked, latest_phone_per_person, match_blocked
 from arrears.operators.ranking import (
-    asc, desc, first_by_order, rank_within, ranked_concat, top1,
+    asc, desc, first_by_order, rank_within, ranked_concat, to_slots, top1, top_n,
 )
 from arrears.plans.aging import oldest_unpaid
 from arrears.settings import run_date, to_date
@@ -73,12 +73,10 @@ def phone_slots_by_cpf(spark: SparkSession, source, n: int = 10) -> DataFrame:
         .groupBy("cpf_key", "telefone")
         .agg(F.max("data_ult_cpc").alias("cpc"))
     )
-    latest = Window.partitionBy("cpf_key").orderBy(F.desc_nulls_last("cpc"), "telefone")
-    person = Window.partitionBy("cpf_key")
-    ranked = distinct.select("cpf_key", "telefone", F.row_number().over(latest).alias("rank"),
-                             F.count(F.lit(1)).over(person).alias("n_telefones")).filter(F.col("rank") <= n)
-    slots = [F.max(F.when(F.col("rank") == i, F.col("telefone"))).alias(name) for i, name in enumerate(names, 1)]
-    return ranked.groupBy(F.col("cpf_key").alias("cpf")).agg(F.first("n_telefones").alias("n_telefones"), *slots)
+    counts = distinct.groupBy("cpf_key").agg(F.count("*").alias("n_telefones"))
+    latest = top_n(distinct, ["cpf_key"], [desc("cpc"), asc("telefone")], n)
+    return to_slots(latest, ["cpf_key"], "telefone", n, names).join(counts, "cpf_key").select(
+        F.col("cpf_key").alias("cpf"), "n_telefones", *names)
 
 
 def ranked_phone_list(spark: SparkSession, source) -> DataFrame:
@@ -297,7 +295,7 @@ def event_keyword_matches(spark: SparkSession, source, keywords=DEFAULT_KEYWORDS
     d_end = to_date(end) if end is not None else run_date(spark)
     d_start = to_date(start) if start is not None else d_end.replace(day=1)
     events = t.cadacionamento.filter(
-        F.to_date("data_hora").between(F.lit(d_start), F.lit(d_end)) & F.col("evento_nome").isNotNull()
+        within_days("data_hora", d_start, 0, (d_end - d_start).days) & F.col("evento_nome").isNotNull()
     ).select("cd_contrato", "cd_evento", "evento_nome", "data_hora").distinct()
     matched = events.withColumn("palavra", keyword_match("evento_nome", list(keywords)))
     return matched.filter(F.col("palavra").isNotNull())

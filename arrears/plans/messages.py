@@ -24,6 +24,7 @@ from arrears.operators.ranking import asc, top1
 from arrears.operators.select import in_or_null
 from arrears.settings import message_key, run_date, to_date, to_datetime
 from arrears.sources.sinks import write_delimited
+from arrears.sources.staging import staged
 from arrears.sources.tables import tables
 
 # Encrypted message fields and the names of their plaintexts.
@@ -123,11 +124,9 @@ def _enriched(t, lots: DataFrame, as_of: dt.date, key: Column) -> DataFrame:
         "id_lot", F.col("nome").alias("campanha"), "usuario", "start_date", "business_nome", "business_apelido",
         "service_nome", "preco", "step_nome",
     )
-    messages = t.mensagem.join(lot_cols, "id_lot", "inner")
-    dec = decrypt_fields(messages, key).withColumn("_cpf_key", tax_id_key("_p_cpf"))
-    receivers = t.mensagem.join(lots.select("id_lot"), "id_lot", "left_semi").select(
-        tax_id_key(decrypt_text("cpf_cnpj_receiver", key)).alias("cpf"))
-    parts = profile_parts(t, as_of, receivers.filter(F.col("cpf").isNotNull()).distinct())
+    # Both the persons' profiles and the report need the tax ids, so the lots' messages are decrypted once for both.
+    dec = staged(decrypt_fields(t.mensagem.join(lot_cols, "id_lot", "inner"), key).withColumn("_cpf_key", tax_id_key("_p_cpf")), "messages")
+    parts = profile_parts(t, as_of, dec.select(F.col("_cpf_key").alias("cpf")).where("cpf is not null").distinct())
     # A message without a tax id gets a key of its own that matches no one, so that these spread over all tasks.
     person = F.coalesce("_cpf_key", F.concat(F.lit("-"), F.col("id_message").cast("string")))
     return dec.withColumn("_person", person).join(parts.withColumnRenamed("cpf", "_person"), "_person", "left").drop("_person")

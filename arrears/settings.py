@@ -75,6 +75,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def private_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder under the shared one that only its owner can open; it goes when the application ends."""
+    path = scratch_path(spark, name)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(folder)
+    files.setPermission(folder, hadoop.permission.FsPermission("700"))
+    files.deleteOnExit(folder)
+    return path
+
+
 def output_dir(spark: SparkSession, output=None) -> str:
     """Where a job writes its files: the argument, the session key, or scratch."""
     if output:

@@ -4,18 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from arrears.settings import scratch_path
+from arrears.settings import private_folder
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet to the shared folder and read back.
+    """``df`` written as Parquet to a private folder under the shared one, and read back.
 
     Later readers share one computation, and a lost executor costs a reread. The files are removed when the
     application ends.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    df.write.parquet(path)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    return spark.read.schema(df.schema).parquet(path)
+    path = private_folder(df.sparkSession, name)
+    df.write.mode("append").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

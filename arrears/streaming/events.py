@@ -101,7 +101,8 @@ def start_contacted(spark: SparkSession, events: DataFrame, source, output: str,
     t = tables(spark, source)
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        known = read_feed_lines(batch.sparkSession, output).select("dia", "id_contr")
+        days = [row.dia for row in batch.select("dia").distinct().collect()]  # only their folders are read
+        known = read_feed_lines(batch.sparkSession, output).where(F.col("dia").isin(days)).select("dia", "id_contr")
         new = batch.distinct().join(known, ["dia", "id_contr"], "left_anti")
         new.select("linha", "dia").write.mode("append").partitionBy("dia").text(output)
 
