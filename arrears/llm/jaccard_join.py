@@ -2,8 +2,9 @@
 
 Two texts link when the Jaccard similarity of their shingle sets reaches a
 threshold. The join indexes the first few shingles of every set, rarest first,
-because similar sets must share one of those (the prefix filter), and skips work
-in two ways:
+because similar sets must share one of those (the prefix filter). How rare a
+shingle is follows from how frequent its words are, and from a list of those that
+very many texts share. The join skips work in two ways:
 
 * The lists of the index are cut into blocks by the position that the shingle has
   in the set. Two sets whose first common shingle stands at positions p and q
@@ -25,12 +26,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from arrears.llm.components import connected
-from arrears.llm.shingles import shingle_hashes, slices, word_hashes
+from arrears.llm.shingles import shingle_hashes, shingle_sums, slices, word_hashes
 from arrears.llm.staging import staged
 
 # A shingle in at least this share of the texts sorts behind the rarer ones. At most
 # (shingles per text) / share of them can exist, whatever the size of the corpus.
 COMMON_SHARE = 0.0001
+# A word with at least this share of all words counts as frequent; at most 1 / share words can.
+FREQUENT_SHARE = 0.00001
+# A shingle is a number: 57 bits of its hash, above them its place in the order of rarity.
+HASH_BITS = 57
 POSITION_BLOCKS = 2
 
 
@@ -46,8 +51,9 @@ def shingle_classes(
     taken as rows of one document. Further columns of ``docs`` are ignored.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    common = _common_shingles(docs, words)
-    sets = staged(docs.mapInArrow(_describe(words, percent, common), _SET), "shingle-sets")
+    frequent = _frequent_words(docs)
+    common = _common_shingles(docs, words, frequent)
+    sets = staged(docs.mapInArrow(_describe(words, percent, frequent, common), _SET), "shingle-sets")
     classes = staged(
         sets.where("n > 0").groupBy("same").agg(F.min(F.struct("id", "n", "prefix", "parity")).alias("x")).select("same", "x.*"),
         "shingle-classes",
@@ -60,7 +66,7 @@ def shingle_classes(
 
     near = postings.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
     near = near.join(_named(parity, "a"), "a").join(_named(parity, "b"), "b").where(_may_link(percent)).select("a", "b")
-    members = _members(words, common)
+    members = _members(words, frequent, common)
     links = staged(_verified(staged(near, "shingle-pairs"), docs, members, percent), "shingle-links")
     found = connected(links)
 
@@ -80,7 +86,31 @@ def shingle_classes(
 _SET = "id long, n long, same binary, prefix array<long>, parity array<long>"
 
 
-def _common_shingles(docs: DataFrame, words: int) -> np.ndarray:
+def _frequent_words(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the frequent words over all texts, sorted, and how often each doubles the least share.
+
+    A word that reaches the share overall reaches it within some batch, so batches send only those.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen = [word_hashes(data, offsets)[0] for _, _, data, offsets in slices(batch.column(0))]
+            values, counts = np.unique(np.concatenate(seen or [np.zeros(0, np.uint64)]), return_counts=True)
+            total = int(counts.sum())
+            keep = counts >= max(2, FREQUENT_SHARE * total)
+            values, counts = np.append(values[keep].view(np.int64), 0), np.append(counts[keep], total)  # 0 stands for all words
+            yield pa.record_batch([values, counts.astype(np.int64)], names=["word", "n"])
+
+    found = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    found = staged(found, "word-counts")
+    total = found.where("word = 0").agg(F.sum("n")).first()[0] or 0
+    found = found.where((F.col("word") != 0) & (F.col("n") >= FREQUENT_SHARE * total)).toArrow()
+    words, share = found["word"].to_numpy().view(np.uint64), found["n"].to_numpy() / max(1, total)
+    order = np.argsort(words)
+    return words[order], np.log2(share[order] / FREQUENT_SHARE).astype(np.int64) + 1
+
+
+def _common_shingles(docs: DataFrame, words: int, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """Shingles in a share of the texts of at least COMMON_SHARE, over all texts.
 
     One that reaches the share overall reaches it within some batch, so batches send
@@ -90,7 +120,7 @@ def _common_shingles(docs: DataFrame, words: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen = [np.unique(s) for _, s in _sets(batch.column(0), words)]
+            seen = [np.unique(s) for _, s in _sets(batch.column(0), words, frequent)]
             values, counts = np.unique(np.concatenate(seen or [np.zeros(0, np.int64)]), return_counts=True)
             keep = counts >= max(2, COMMON_SHARE * len(batch))
             yield pa.record_batch([values[keep], counts[keep].astype(np.int64)], names=["shingle", "n"])
@@ -101,11 +131,17 @@ def _common_shingles(docs: DataFrame, words: int) -> np.ndarray:
     return np.sort(found.column(0).to_numpy().astype(np.int64))
 
 
-def _sets(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Row number and shingles (not yet distinct) of each text; 58-bit values."""
+def _sets(texts: pa.Array, words: int, frequent: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+    """Row number and shingles (not yet distinct) of each text, those of rarer words being smaller numbers."""
+    known, doublings = frequent
     for first, end, data, offsets in slices(texts):
-        hashes, bounds = shingle_hashes(*word_hashes(data, offsets), words)
-        hashes = (hashes >> np.uint64(6)).astype(np.int64)
+        found, starts = word_hashes(data, offsets)
+        hashes, bounds = shingle_hashes(found, starts, words)
+        hashes = (hashes >> np.uint64(64 - HASH_BITS)).astype(np.int64)
+        if len(known) and len(found):
+            at = np.minimum(np.searchsorted(known, found), len(known) - 1)
+            weights = np.where(known[at] == found, doublings[at], 0)
+            hashes |= np.minimum(shingle_sums(weights, starts, words) // words, 15) << HASH_BITS
         for row in range(end - first):
             yield first + row, hashes[bounds[row] : bounds[row + 1]]
 
@@ -117,7 +153,7 @@ def _ordered(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(common, out), len(common) - 1)
         hot = common[at] == out
         if hot.any():
-            out = np.concatenate((out[~hot], out[hot] | (1 << 60)))
+            out = np.concatenate((out[~hot], out[hot] | (1 << 62)))
     return out
 
 
@@ -126,13 +162,13 @@ def _max_difference(n: int, percent: int) -> int:
     return n * (100 - percent) // percent
 
 
-def _describe(words: int, percent: int, common: np.ndarray):
+def _describe(words: int, percent: int, frequent: tuple[np.ndarray, np.ndarray], common: np.ndarray):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import hashlib
 
         for batch in batches:
             n, same, prefix, parity = [], [], [], []
-            for _, shingles in _sets(batch.column(1), words):
+            for _, shingles in _sets(batch.column(1), words, frequent):
                 values = _ordered(shingles, common)
                 n.append(len(values))
                 same.append(hashlib.blake2b(values, digest_size=16).digest() if len(values) else None)
@@ -151,10 +187,10 @@ def _describe(words: int, percent: int, common: np.ndarray):
     return describe
 
 
-def _members(words: int, common: np.ndarray):
+def _members(words: int, frequent: tuple[np.ndarray, np.ndarray], common: np.ndarray):
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [_ordered(s, common) for _, s in _sets(batch.column(1), words)]
+            rows = [_ordered(s, common) for _, s in _sets(batch.column(1), words, frequent)]
             yield pa.record_batch([batch.column(0), pa.array(rows, pa.list_(pa.int64()))], names=["id", "shingles"])
 
     return members

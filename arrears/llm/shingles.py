@@ -89,10 +89,29 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np
     factors = mix(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)
     counts = np.diff(bounds)
     sums = np.zeros(len(words), np.uint64)
-    left = np.repeat(bounds[1:], counts) - np.arange(len(words))  # words from here to the text's end
+    left = _left(bounds)
     for j in range(size):
         sums[: len(words) - j] += np.where(left[: len(words) - j] > j, words[j:] * factors[j], np.uint64(0))
     short = np.repeat(counts < size, counts)
-    keep = (left >= size) | (short & (left == np.repeat(counts, counts)))
+    keep = _starts(bounds, size)
     sums += np.where(short, left.astype(np.uint64), np.uint64(0))
     return mix(sums[keep]), np.concatenate(([0], np.cumsum(np.where(counts < size, np.minimum(counts, 1), counts - size + 1))))
+
+
+def shingle_sums(values: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
+    """The sum of whole ``values`` of its words for every shingle, in the order of :func:`shingle_hashes`."""
+    sums = np.concatenate(([0], np.cumsum(values)))
+    first = np.flatnonzero(_starts(bounds, size))
+    return sums[first + np.minimum(_left(bounds)[first], size)] - sums[first]
+
+
+def _left(bounds: np.ndarray) -> np.ndarray:
+    """How many words each word has from itself to the end of its text."""
+    return np.repeat(bounds[1:], np.diff(bounds)) - np.arange(bounds[-1])
+
+
+def _starts(bounds: np.ndarray, size: int) -> np.ndarray:
+    """Whether a shingle starts at each word: wherever enough words follow, and at the first word of a shorter text."""
+    counts = np.diff(bounds)
+    left = _left(bounds)
+    return (left >= size) | (np.repeat(counts < size, counts) & (left == np.repeat(counts, counts)))
