@@ -12,7 +12,6 @@ ones are Python's own, of any size.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
