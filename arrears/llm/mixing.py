@@ -5,6 +5,9 @@ fixed length. Each source gets a number of slots that fills its target. The slot
 are dealt over the output shards by multinomial draws, and a pseudorandom
 permutation of the source's own block numbers decides which block a slot reads,
 so that a source is read evenly and in an order that any task can compute alone.
+The words left over after a source's last whole block come last in every pass, and the
+last slot reads only as many words as the target still lacks. So even a source
+smaller than one block meets its target to the word.
 """
 
 from __future__ import annotations
@@ -92,21 +95,36 @@ def taken_ranges(sized: DataFrame, seed: int = 7) -> tuple[DataFrame, DataFrame]
         "doc_id",
         F.expr(f"greatest(0, block * {BLOCK_WORDS} - start)").alias("first"),
         F.expr(f"least(size, (block + 1) * {BLOCK_WORDS} - start) - greatest(0, block * {BLOCK_WORDS} - start)").alias("words"),
+        F.expr(f"greatest(0, start - block * {BLOCK_WORDS})").alias("ahead"),  # words of the block before this document
     )
 
-    blocks = F.ceil(F.col("source_size") / BLOCK_WORDS)
-    slots = F.least(F.round(F.col("target") / F.col("source_size") * blocks), MAX_REPEATS * blocks).cast("long")
-    drawn = targets.where("source_size > 0").select("source", blocks.cast("long").alias("blocks"), slots.alias("slots"))
+    drawn = targets.where("source_size > 0").select("source", "source_size", F.round("target").cast("long").alias("wanted"))
+    drawn = drawn.withColumns({
+        "blocks": F.expr(f"(source_size + {BLOCK_WORDS - 1}) div {BLOCK_WORDS}"),
+        "rest": F.expr("wanted % source_size"),  # words of the last pass, which stops early
+    })
+    drawn = drawn.select(
+        "source",
+        F.expr(f"source_size div {BLOCK_WORDS}").alias("whole"),
+        "blocks",
+        F.expr(f"wanted div source_size * blocks + (rest + {BLOCK_WORDS - 1}) div {BLOCK_WORDS}").alias("slots"),
+        F.expr(f"if(rest % {BLOCK_WORDS} = 0, {BLOCK_WORDS}, rest % {BLOCK_WORDS})").alias("last_words"),
+    ).where("slots > 0")
     drawn = drawn.withColumn("shards", F.ceil(F.sum("slots").over(Window.partitionBy()) / SHARD_BLOCKS).cast("long"))
-    reads = drawn.mapInPandas(_deal(seed), "source string, shard long, first_slot long, slots long, blocks long")
+    reads = drawn.mapInPandas(
+        _deal(seed), "source string, shard long, first_slot long, slots long, whole long, blocks long, all_slots long, last_words long"
+    )
     # The sources are in one task here. A fixed number keeps Spark from joining the small partitions again.
     reads = reads.repartition(int(sized.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source", "shard")
     reads = reads.withColumn("slot", F.explode(F.expr("sequence(first_slot, first_slot + slots - 1)")))
-    reads = reads.mapInPandas(_permute(seed), "source string, shard long, slot long, pass long, block long")
+    most = F.when(F.col("slot") == F.col("all_slots") - 1, F.col("last_words")).otherwise(BLOCK_WORDS).alias("most")
+    reads = reads.select("source", "shard", "slot", "whole", "blocks", most)
+    reads = reads.mapInPandas(_permute(seed), "source string, shard long, slot long, pass long, block long, most long")
     same = F.col("r.source").eqNullSafe(F.col("p.source")) & (F.col("r.block") == F.col("p.block"))
     # Slots come out of one row per source, so Spark takes them for a small table and would broadcast them.
-    taken = reads.hint("merge").alias("r").join(pieces.alias("p"), same).select("doc_id", "first", "words", "shard", "slot", "pass")
-    return taken, targets
+    taken = reads.hint("merge").alias("r").join(pieces.alias("p"), same & (F.col("ahead") < F.col("most")))
+    words = F.least(F.col("words"), F.col("most") - F.col("ahead")).alias("words")
+    return taken.select("doc_id", "first", words, "shard", "slot", "pass"), targets
 
 
 def mixture(docs: DataFrame, seed: int = 7) -> DataFrame:
@@ -114,8 +132,8 @@ def mixture(docs: DataFrame, seed: int = 7) -> DataFrame:
 
     ``docs`` has doc_id, source and text; other columns are ignored. Returns doc_id, size,
     source_size, target (of its source) and taken, one row per input row. A null, empty or
-    blank text has size 0 and nothing taken. A null source is a source of its own. No
-    document gives more than MAX_REPEATS times its size, as no block is read more often.
+    blank text has size 0 and nothing taken. A null source is a source of its own. The words taken
+    from a source are its target, rounded. No document gives more than MAX_REPEATS times its size, as no block is read more often.
     The draws depend on the seed and the data alone, so a rerun gives the same rows.
     """
     sized = staged(docs.select("doc_id", "source", n_words(F.col("text")).alias("size")), "document-sizes")
@@ -187,7 +205,7 @@ def _deal(seed: int):
                 counts = _generator(seed, row.source).multinomial(row.slots, np.full(row.shards, 1 / row.shards))
                 first = np.cumsum(counts) - counts
                 out = pd.DataFrame({"source": row.source, "shard": np.arange(row.shards), "first_slot": first, "slots": counts})
-                yield out[counts > 0].assign(blocks=row.blocks)
+                yield out[counts > 0].assign(whole=row.whole, blocks=row.blocks, all_slots=row.slots, last_words=row.last_words)
 
     return deal
 
@@ -218,15 +236,20 @@ def _permute(seed: int):
         for frame in frames:
             for source, rows in frame.groupby("source", dropna=False, sort=False):
                 source = None if pd.isna(source) else source
-                n = int(rows["blocks"].iloc[0])
+                whole, n = int(rows["whole"].iloc[0]), int(rows["blocks"].iloc[0])
+                slots = rows["slot"].to_numpy()
+                block = slots % n
+                full = block < whole
                 keys = _generator(seed + 1, source).integers(0, 2**63, 4, dtype=np.uint64)
+                block[full] = permuted(block[full], whole, keys)
                 yield pd.DataFrame(
                     {
                         "source": source,
                         "shard": rows["shard"].to_numpy(),
-                        "slot": rows["slot"].to_numpy(),
-                        "pass": rows["slot"].to_numpy() // n,
-                        "block": permuted(rows["slot"].to_numpy() % n, n, keys),
+                        "slot": slots,
+                        "pass": slots // n,
+                        "block": block,
+                        "most": rows["most"].to_numpy(),
                     }
                 )
 
