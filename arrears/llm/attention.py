@@ -11,6 +11,7 @@ within the class, so that a token costs two short rows instead of the vocabulary
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -75,6 +76,15 @@ class Attention:
     def parts(self) -> list[np.ndarray]:
         return [self.query, self.key, self.value, self.rest, self.near, self.classes, self.members]
 
+    def flat(self) -> np.ndarray:
+        """All parameters in one row."""
+        return np.concatenate([p.ravel() for p in self.parts()])
+
+    def with_flat(self, values: np.ndarray) -> Attention:
+        """A model of this shape with the given parameters."""
+        cuts = np.cumsum([p.size for p in self.parts()])[:-1]
+        return Attention(*(v.reshape(p.shape).astype(np.float32) for v, p in zip(np.split(values, cuts), self.parts())))
+
     def _attend(self, ids: np.ndarray, first: np.ndarray):
         """Attention weights of rows of windows, and the values they go to.
 
@@ -100,13 +110,9 @@ class Attention:
         group = wanted // CLASS
         logits = state @ self.classes[:-1] + self.classes[-1]
         out = logits[np.arange(len(wanted)), group] - np.log(np.exp(logits).sum(-1))
-        order = np.argsort(group.astype(np.uint8), kind="stable")
-        bounds = np.searchsorted(group[order], np.arange(len(self.members) + 1))
-        for c, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
-            if a < b:
-                at = order[a:b]
-                logits = state[at] @ self.members[c, :-1] + self.members[c, -1]
-                out[at] += logits[np.arange(b - a), wanted[at] % CLASS] - np.log(np.exp(logits).sum(-1))
+        for c, at in self._by_class(group):
+            logits = state[at] @ self.members[c, :-1] + self.members[c, -1]
+            out[at] += logits[np.arange(len(at)), wanted[at] % CLASS] - np.log(np.exp(logits).sum(-1))
         return out
 
     def gradients(self, ids: np.ndarray, first: np.ndarray, wanted: np.ndarray, real: np.ndarray) -> list[np.ndarray]:
@@ -114,34 +120,48 @@ class Attention:
         seen, gap, weights = self._attend(ids, first)
         values = self.value[seen]
         state = (self.rest[ids] + weights @ values).reshape(-1, WIDTH)
-        wanted, real = wanted.reshape(-1), real.reshape(-1) / max(1, real.sum())
+        wanted, real = wanted.reshape(-1), (real.reshape(-1) / max(1, real.sum())).astype(np.float32)
         grads = [np.zeros_like(p) for p in self.parts()]
-        group, rows = wanted // CLASS, np.arange(len(wanted))
+        group = wanted // CLASS
 
         def softmax_error(logits: np.ndarray, right: np.ndarray, weight: np.ndarray) -> np.ndarray:
-            share = np.exp(logits - logits.max(-1, keepdims=True))
-            share /= share.sum(-1, keepdims=True)
-            share[np.arange(len(right)), right] -= 1
-            return (share * weight[:, None]).astype(np.float32)
+            share = np.exp(np.minimum(logits, 60, out=logits), out=logits)
+            share *= (weight / share.sum(-1))[:, None]
+            share[np.arange(len(right)), right] -= weight
+            return share
 
         error = softmax_error(state @ self.classes[:-1] + self.classes[-1], group, real)
         grads[5][:-1], grads[5][-1] = state.T @ error, error.sum(0)
         back = error @ self.classes[:-1].T
-        for c in np.unique(group):
-            at = rows[group == c]
+        for c, at in self._by_class(group):
             error = softmax_error(state[at] @ self.members[c, :-1] + self.members[c, -1], wanted[at] % CLASS, real[at])
             grads[6][c, :-1], grads[6][c, -1] = state[at].T @ error, error.sum(0)
             back[at] += error @ self.members[c, :-1].T
         back = back.reshape(*ids.shape, WIDTH)
-        np.add.at(grads[3], ids, back)
-        np.add.at(grads[2], seen, weights.transpose(0, 2, 1) @ back)
         error = back @ values.transpose(0, 2, 1)
-        error = weights * (error - (error * weights).sum(-1, keepdims=True))
-        np.add.at(grads[0], ids, error @ self.key[seen])
-        np.add.at(grads[1], seen, error.transpose(0, 2, 1) @ self.query[ids])
-        np.add.at(grads[4], np.maximum(gap, 0), np.where(gap >= 0, error.sum(0), 0))
+        error -= (error * weights).sum(-1, keepdims=True)
+        error *= weights
+        _add_rows(ids, (grads[0], error @ self.key[seen]), (grads[3], back))
+        _add_rows(seen, (grads[1], error.transpose(0, 2, 1) @ self.query[ids]), (grads[2], weights.transpose(0, 2, 1) @ back))
+        grads[4][:] = np.bincount(np.maximum(gap, 0).ravel(), np.where(gap >= 0, error.sum(0), 0).ravel(), len(self.near))
         return grads
 
+    def _by_class(self, group: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each class that occurs, with the places that have it."""
+        order = np.argsort(group.astype(np.uint8), kind="stable")
+        bounds = np.searchsorted(group[order], np.arange(len(self.members) + 1))
+        return ((c, order[a:b]) for c, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if a < b)
+
+
+def _add_rows(ids: np.ndarray, *pairs: tuple[np.ndarray, np.ndarray]) -> None:
+    """Add to each table, at the row of every id, that id's values."""
+    ids = ids.ravel().astype(np.uint16)
+    order = np.argsort(ids, kind="stable")
+    ids = ids[order]
+    heads = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1])))
+    for table, values in pairs:
+        table[ids[heads]] += np.add.reduceat(values.reshape(-1, WIDTH)[order], heads, axis=0)
+
 
 def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Texts of subword ids, each ended by SUBWORDS, as rows of WINDOW tokens.
@@ -164,25 +184,37 @@ def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return before.reshape(-1, WINDOW), first, wanted.reshape(-1, WINDOW), real.reshape(-1, WINDOW)
 
 
+class Learner:
+    """Improves a model with Adam, a run of neighbouring windows at a time.
+
+    The windows of a run are neighbours because a window's context is the one before it.
+    """
+
+    def __init__(self, model: Attention) -> None:
+        self.model = model
+        self.moments = [(np.zeros_like(p), np.zeros_like(p)) for p in model.parts()]
+        self.steps = 0
+
+    def step(self, ids: np.ndarray, first: np.ndarray, wanted: np.ndarray, real: np.ndarray, rate: float) -> None:
+        opening = first.copy()
+        opening[0] = True
+        self.steps += 1
+        for p, g, (m, v) in zip(self.model.parts(), self.model.gradients(ids, opening, wanted, real), self.moments):
+            m += 0.1 * (g - m)
+            v += 0.01 * (g * g - v)
+            p -= np.float32(rate / (1 - 0.9**self.steps)) * m / (np.sqrt(v / np.float32(1 - 0.99**self.steps)) + np.float32(1e-8))
+
+
 def trained(texts: list[np.ndarray], epochs: int = 2, batch: int = 64, rate: float = 0.03, seed: int = 5) -> Attention:
-    """A model fitted to the texts with Adam; the step size falls to nothing over the run."""
+    """A model fitted to the texts in shuffled runs; the step size falls to nothing over the whole fit."""
     model = Attention.fresh(seed)
     if not texts:
         return model
-    ids, first, wanted, real = windows(texts)
+    rows = windows(texts)
     rng = np.random.default_rng(seed)
-    moments = [(np.zeros_like(p), np.zeros_like(p)) for p in model.parts()]
-    # A batch is a run of neighbouring windows, as a window's context is the one before it.
-    starts = np.arange(0, len(ids), batch)
+    learner = Learner(model)
+    starts = np.arange(0, len(rows[0]), batch)
     steps = epochs * len(starts)
     for step, start in enumerate(s for _ in range(epochs) for s in rng.permutation(starts)):
-        part = slice(start, start + batch)
-        opening = first[part].copy()
-        opening[0] = True
-        grads = model.gradients(ids[part], opening, wanted[part], real[part])
-        for p, g, (m, v) in zip(model.parts(), grads, moments):
-            m += 0.1 * (g - m)
-            v += 0.01 * (g * g - v)
-            scale = rate * (1 - step / steps) / (1 - 0.9 ** (step + 1))
-            p -= (scale * m / (np.sqrt(v / (1 - 0.99 ** (step + 1))) + 1e-8)).astype(np.float32)
+        learner.step(*(x[start : start + batch] for x in rows), rate * (1 - step / steps))
     return model

@@ -1,8 +1,9 @@
 """Scoring texts with a language model: word counts of a corpus and causal self-attention.
 
 The probability of a word is a mixture of its share of the corpus and of the product that the
-attention model gives its subwords after the words before. The word counts cover every training
-text. The attention model is fitted on a bounded sample of them.
+attention model gives its subwords after the words before. Both learn from every training text. The
+attention model starts from a first fit to a few texts. Each task then improves a copy of it with the
+gradients of all its texts, and the copies are averaged by the tokens they have seen.
 """
 
 from __future__ import annotations
@@ -16,14 +17,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from arrears.llm.attention import SUBWORDS, WINDOW, Attention, Subwords, first_merges, trained, windows
+from arrears.llm.attention import SUBWORDS, WINDOW, Attention, Learner, Subwords, first_merges, trained, windows
 from arrears.llm.shingles import slices, word_hashes
 from arrears.llm.staging import staged
 
 # Words with at least 1 / FREQUENT of all tokens: FREQUENT at most, whatever the size of the corpus.
 FREQUENT = 1 << 18
-# The attention model is fitted on about this many whole texts.
-SAMPLE_TEXTS = 1500
+# The attention model starts from a fit to about this many whole texts, before it learns from all of them.
+START_TEXTS = 1000
+# Neighbouring windows whose gradients make one step, and the size of the first step of a task.
+STEP_WINDOWS = 128
+STEP_RATE = 0.01
 # Share of the corpus counts in the probability of a word.
 COUNTS_WEIGHT = 0.3
 _HELD_WORDS = 1_000_000
@@ -60,10 +64,7 @@ def score_texts(docs: DataFrame, ranks: str | None = None) -> DataFrame:
     frequent = (frequent["word"].to_numpy()[order], frequent["n"].to_numpy()[order])
 
     merges = first_merges(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    share = min(1.0, SAMPLE_TEXTS / max(1, n_texts))
-    sample = train.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30))).limit(2 * SAMPLE_TEXTS)
-    subwords = Subwords(merges)
-    model = trained([_subword_ids(subwords, t) for t in sample.orderBy("id").select("text").toArrow()["text"].cast(pa.binary()).to_pylist()])
+    model = _fitted(train, merges, n_texts)
     shared = spark.sparkContext.broadcast((merges, model, frequent, n, n_texts, below))
 
     scored = docs.mapInArrow(
@@ -91,6 +92,43 @@ def score_texts(docs: DataFrame, ranks: str | None = None) -> DataFrame:
     )
 
 
+def _fitted(train: DataFrame, merges: dict[bytes, int], n_texts: int) -> Attention:
+    """The attention model, fitted to all training texts; without any it stays as it begins."""
+    share = min(1.0, START_TEXTS / max(1, n_texts))
+    start = train.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30))).limit(2 * START_TEXTS)
+    subwords = Subwords(merges)
+    start = start.orderBy("id").select("text").toArrow()["text"].cast(pa.binary()).to_pylist()
+    model = trained([_subword_ids(subwords, t) for t in start])
+    shared = train.sparkSession.sparkContext.broadcast((merges, model))
+    # One row per parameter; a task adds its own, weighed by its tokens.
+    sums = train.select("text").mapInArrow(_learn(shared), "at int, tokens double, value double")
+    sums = sums.groupBy("at").agg((F.sum("value") / F.sum("tokens")).alias("value")).toArrow()
+    if not sums.num_rows:
+        return model
+    return model.with_flat(sums["value"].to_numpy()[np.argsort(sums["at"].to_numpy())])
+
+
+def _learn(shared):
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merges, model = shared.value
+        subwords = _kept_subwords(tuple(merges.items()))
+        learner = Learner(model.with_flat(model.flat()))
+        tokens = 0
+        for batch in batches:
+            for _, _, data, offsets in slices(batch.column(0), 1 << 18):
+                raw = data.tobytes()
+                rows = windows([_subword_ids(subwords, raw[a:b]) for a, b in zip(offsets[:-1], offsets[1:])])
+                tokens += int(rows[3].sum())
+                for at in range(0, len(rows[0]), STEP_WINDOWS):
+                    learner.step(*(x[at : at + STEP_WINDOWS] for x in rows), STEP_RATE / math.sqrt(1 + learner.steps / 30))
+        if tokens:
+            values = learner.model.flat().astype(float)
+            columns = [np.arange(len(values), dtype=np.int32), np.full(len(values), float(tokens)), tokens * values]
+            yield pa.record_batch(columns, names=["at", "tokens", "value"])
+
+    return learn
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words and their counts, added up within the task while they are few enough to hold."""
     words, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
