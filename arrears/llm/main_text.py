@@ -5,14 +5,18 @@ one path and hold much text and punctuation, while menus and footers hold many s
 pieces with little punctuation. Per path the text length and the punctuation of a piece are
 averaged, smoothed over neighbouring pieces, multiplied and compared with the page's
 average. The pieces above it are content, and the innermost element that holds them all and their
-headline is the article. An element whose class name speaks of a sidebar, comments or the like is
-left out, unless it holds the page's main content.
+headline is the article. An element whose class name speaks of a sidebar, comments or the like is left out, and so are forms and
+articles within an article, which are reader comments, unless they hold the page's main content.
+
+Reading a page takes time in proportion to its length, however its tags are nested or broken.
 """
 
 from __future__ import annotations
 
+import functools
 import html
 import re
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,8 +26,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 _TAG = re.compile(
-    r"<!--.*?(?:-->|$)|<!\[CDATA\[(?P<cdata>.*?)(?:\]\]>|$)|<[!?][^>]*(?:>|$)"
-    r"|<(?P<close>/)?(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|$)",
+    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[(?P<cdata>.*?)(?:\]\]>|\Z)|<[!?][^>]*>?"
+    # A tag that is never closed ends where the next one begins, so that every tag is read once.
+    r"|<(?P<close>/)?(?P<name>[a-zA-Z][^\s/<>]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\"<>])*+)[^<>]*+>?",
     re.S,
 )
 _ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -38,102 +43,160 @@ _INLINE = {
 }
 # Elements that never hold the article's text.
 _ASIDE = {
-    "head", "nav", "footer", "aside", "form", "script", "style", "noscript", "template", "iframe", "button", "select", "textarea",
+    "head", "nav", "footer", "aside", "script", "style", "noscript", "template", "iframe", "button", "select", "textarea",
     "svg", "canvas", "object", "menu", "dialog", "title",
 }
 _ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|sidebar|side|menu|nav\w*|"
     r"breadcrumbs?|footer|masthead|comments?|replies|disqus|share|sharing|social|related|recommended|newsletter|subscribe|"
-    r"signup|login|search|pagination|pager|toolbar|widget|complementary|contentinfo|navigation)(?:$|[\s_-])",
+    r"signup|login|search|pagination|pager|toolbar|widget|complementary|contentinfo|navigation|responses|reactions)(?:$|[\s_-])",
     re.I,
 )
+# A single paragraph of an article may well be about a search or a social matter, so fewer names count.
+_ASIDE_PARAGRAPHS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|newsletter|subscribe|signup|share|sharing)(?:$|[\s_-])", re.I)
+_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_MARKS = _HEADINGS | {"article", "main"}
 # What a new element of this kind closes when it is still open.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
            "option": {"option"}}
 _SCOPES = {"ul", "ol", "dl", "table", "article", "section", "div", "body", "html", "blockquote", "main"}
 
 
-@dataclass
+@dataclass(slots=True)
 class Piece:
-    """A run of text within one block: its path, its block, and the elements that hold it.
-
-    ``asides`` are those of the elements whose name says that they do not hold the article.
-    """
+    """A run of text within one block, with its tag path, the innermost block element and the innermost aside around it."""
 
-    path: tuple[str, ...]
-    holders: tuple[int, ...]
+    path: int
+    holder: int
+    aside: int
     block: int
     text: str
-    asides: tuple[int, ...] = ()
-
-
-def pieces(page: str) -> list[Piece]:
-    """The texts of a page outside elements that never hold an article, in page order."""
-    out: list[Piece] = []
-    # Tag, number of the element, whether its kind never holds an article, and the elements around that are aside by name.
-    stack: list[tuple[str, int, bool, tuple[int, ...]]] = []
-    number = block = at = 0
-
-    def text(raw: str) -> None:
-        if raw and not (stack and stack[-1][2]):
-            path = tuple(t for t, *_ in stack if t not in _INLINE)
-            holders = tuple(n for t, n, *_ in stack if t not in _INLINE)
-            out.append(Piece(path, holders, block, raw, stack[-1][3] if stack else ()))
-
-    while at < len(page):
-        tag = _TAG.search(page, at)
-        text(html.unescape(page[at : tag.start() if tag else None]))
-        if not tag:
-            break
-        at = tag.end()
-        if tag["cdata"] is not None:
-            text(tag["cdata"])
-        if tag["name"] is None:
-            continue
-        name = tag["name"].lower()
-        if name == "br":
-            text(" ")
-            continue
-        if name not in _INLINE:
-            block += 1
-        if tag["close"]:
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == name:
-                    del stack[i:]
-                    break
-                if name in _INLINE and stack[i][0] not in _INLINE:
-                    break
-            continue
-        if name in _VOID:
-            continue
-        if name in _RAW:
-            end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
-            continue
-        closed = {"p"} if name not in _INLINE else set()
-        closed |= _CLOSES.get(name, set())
-        for i in range(len(stack) - 1, -1, -1):
-            if stack[i][0] in closed:
-                del stack[i:]
-            elif stack[i][0] in _SCOPES:
+
+
+@dataclass(slots=True)
+class _Open:
+    tag: str
+    number: int
+    path: int
+    holder: int
+    aside: int
+    hidden: bool  # of a kind that never holds an article, or within one
+
+
+@functools.lru_cache(maxsize=1000)
+def _kinds(tag: str) -> tuple[str, ...]:
+    """What an open element is found by: its tag, and whether it is a block or a scope."""
+    return (tag,) + ("any block",) * (tag not in _INLINE) + ("any scope",) * (tag in _SCOPES)
+
+
+class Page:
+    """The texts of a page outside elements that never hold an article, in page order.
+
+    Elements are numbered as they open, from 1; 0 is the page. So an element holds the numbers from its own to
+    ``last``. ``above`` and ``around`` lead from an element to the block element and to the aside around it.
+    An aside is an element whose name or place says that it does not hold the article.
+    """
+
+    def __init__(self, html_text: str) -> None:
+        self.pieces: list[Piece] = []
+        self.above, self.around, self.last = [0], [0], [0]
+        self.marks: list[frozenset[str]] = [frozenset()]  # per path its headings, articles and main elements
+        self._paths: dict[tuple[int, str], int] = {}
+        self._stack = [_Open("", 0, 0, 0, 0, False)]
+        # Where in the stack each tag is open, and blocks and scopes of any tag.
+        self._places: dict[str, list[int]] = defaultdict(list)
+        self._block = 0
+        self._read(html_text)
+        self._cut(1)
+        self.last[0] = len(self.above) - 1
+
+    def holds(self, element: int, piece: Piece) -> bool:
+        return element <= piece.holder <= self.last[element]
+
+    def _read(self, page: str) -> None:
+        at = 0
+        while at < len(page):
+            tag = _TAG.search(page, at)
+            self._text(html.unescape(page[at : tag.start() if tag else None]))
+            if not tag:
                 break
-        number += 1
-        named = " ".join("".join(m) for m in _ATTRIBUTE.findall(tag["rest"]))
-        page_header = name == "header" and not any(t in ("article", "main") for t, *_ in stack)
-        aside = bool(stack and stack[-1][2]) or name in _ASIDE or page_header
-        asides = stack[-1][3] if stack else ()
-        if name not in ("html", "body", "article", "main") and _ASIDE_NAMES.search(named):
-            asides += (number,)
-        stack.append((name, number, aside, asides))
-    return out
+            at = tag.end()
+            if tag["cdata"] is not None:
+                self._text(tag["cdata"])
+            if tag["name"] is None:
+                continue
+            name = tag["name"].lower()
+            if name == "br":
+                self._text(" ")
+                continue
+            self._block += name not in _INLINE
+            if tag["close"]:
+                self._close(name)
+            elif name in _RAW:
+                end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
+                at = end.end() if end else len(page)
+            elif name not in _VOID:
+                self._open(name, tag["rest"])
+
+    def _text(self, raw: str) -> None:
+        top = self._stack[-1]
+        if raw and not top.hidden:
+            self.pieces.append(Piece(top.path, top.holder, top.aside, self._block, raw))
+
+    def _cut(self, place: int) -> None:
+        """Close all elements from a place in the stack on."""
+        while len(self._stack) > place:
+            gone = self._stack.pop()
+            self.last[gone.number] = len(self.above) - 1
+            for kind in _kinds(gone.tag):
+                self._places[kind].pop()
+
+    def _close(self, name: str) -> None:
+        places, blocks = self._places[name], self._places["any block"]
+        if places and not (name in _INLINE and blocks and blocks[-1] > places[-1]):
+            self._cut(places[-1])
+
+    def _open(self, name: str, attributes: str) -> None:
+        scope = (self._places["any scope"] or [0])[-1]
+        closed = _CLOSES.get(name, set()) | ({"p"} if name not in _INLINE else set())
+        ended = [places[i] for places in map(self._places.__getitem__, closed) if (i := bisect_right(places, scope)) < len(places)]
+        if ended:
+            self._cut(min(ended))
+        top, number = self._stack[-1], len(self.above)
+        within = self._places["article"] or self._places["main"]
+        hidden = top.hidden or name in _ASIDE or (name == "header" and not within)
+        new = _Open(name, number, top.path, top.holder, top.aside, hidden)
+        if name not in _INLINE:
+            new.holder = number
+            new.path = self._paths.setdefault((top.path, name), len(self.marks))
+            if new.path == len(self.marks):
+                self.marks.append(self.marks[top.path] | {name} if name in _MARKS else self.marks[top.path])
+        if self._is_aside(name, attributes):
+            new.aside = number
+        self.above.append(top.holder)
+        self.around.append(top.aside)
+        self.last.append(number)
+        for kind in _kinds(name):
+            self._places[kind].append(len(self._stack))
+        self._stack.append(new)
+
+    def _is_aside(self, name: str, attributes: str) -> bool:
+        if name == "form" or (name == "article" and self._places["article"]):
+            return True
+        if name in ("html", "body", "article", "main"):
+            return False
+        if not attributes:
+            return False
+        named = _HUMP.sub("-", " ".join("".join(m) for m in _ATTRIBUTE.findall(attributes)))
+        return bool(named and (_ASIDE_PARAGRAPHS if name == "p" else _ASIDE_NAMES).search(named))
 
 
 def content_scores(found: list[Piece]) -> np.ndarray:
     """For each piece the fused ratio of its path; above 1 where it is content."""
     sizes = np.array([len(" ".join(p.text.split())) for p in found], float)
     marks = np.array([len(_PUNCTUATION.findall(p.text)) for p in found], float)
-    totals: dict[tuple, list[float]] = defaultdict(lambda: [0.0, 0.0, 0.0])
+    totals: dict[int, list[float]] = defaultdict(lambda: [0.0, 0.0, 0.0])
     for piece, size, mark in zip(found, sizes, marks):
         if size:
             for i, x in enumerate((size, mark, 1)):
@@ -150,55 +213,79 @@ def content_scores(found: list[Piece]) -> np.ndarray:
 
 def _content(found: list[Piece]) -> list[Piece]:
     scores = content_scores(found)
-    return [p for p, score in zip(found, scores) if score >= min(1.0, scores.max())]
+    least = min(1.0, scores.max())
+    return [p for p, score in zip(found, scores) if score >= least]
 
 
-def _without_asides(found: list[Piece]) -> list[Piece]:
-    """The pieces outside elements that are aside by name, unless such an element holds the main content.
+def _without_asides(page: Page) -> list[Piece]:
+    """The pieces outside asides, unless such an element holds the main content.
 
     It does with more than half of the content, if it also holds a headline, or if the rest of the page has
     neither a headline or article nor much content. Long comments and advertisements beside a short
     article stay out.
     """
-    if not any(p.asides for p in found):
+    found = page.pieces
+    asides = sorted({p.aside for p in found} - {0})
+    if not asides:
         return found
     held: dict[int, int] = defaultdict(int)
-    total = 0
     for piece in _content(found):
-        size = len(piece.text.strip())
-        total += size
-        for aside in piece.asides:
-            held[aside] += size
-    headed = {a for p in found if "h1" in p.path for a in p.asides}
-    article = any(p.text.strip() and not p.asides and not {"h1", "main", "article"}.isdisjoint(p.path) for p in found)
-    main = {a for a, n in held.items() if 2 * n > total and (a in headed or (n >= 0.9 * total and not article))}
-    return [p for p in found if main.issuperset(p.asides)]
+        held[piece.aside] += len(piece.text.strip())
+    total = sum(held.values())
+    headed = {p.aside for p in found if "h1" in page.marks[p.path]}
+    article = any(p.text.strip() and not p.aside and not page.marks[p.path].isdisjoint({"h1", "main", "article"}) for p in found)
+    # What an aside holds, the asides around it hold too; inner ones have higher numbers.
+    every = set(asides)
+    for aside in asides:
+        while (aside := page.around[aside]) and aside not in every:
+            every.add(aside)
+    for aside in sorted(every, reverse=True):
+        held[page.around[aside]] += held[aside]
+        if aside in headed:
+            headed.add(page.around[aside])
+    kept = {0}
+    for aside in sorted(every):
+        n = held[aside]
+        if page.around[aside] in kept and 2 * n > total and (aside in headed or (n >= 0.9 * total and not article)):
+            kept.add(aside)
+    return [p for p in found if p.aside in kept]
 
 
-def _headline(found: list[Piece], before: int) -> list[Piece]:
+def _headline(page: Page, found: list[Piece], before: int) -> list[Piece]:
     """The last first-level heading before a block, or else the last heading of any level."""
-    headings = [p for p in found if p.block < before and p.text.strip() and not _HEADINGS.isdisjoint(p.path)]
-    return ([p for p in headings if "h1" in p.path] or headings)[-1:]
+    headings = [p for p in found if p.block < before and p.text.strip() and not page.marks[p.path].isdisjoint(_HEADINGS)]
+    return ([p for p in headings if "h1" in page.marks[p.path]] or headings)[-1:]
+
+
+def _article(page: Page, found: list[Piece], content: list[Piece]) -> int:
+    """The innermost element that holds all content; a single paragraph is none, so it must hold other elements with text."""
+    outer: set[int] = set()
+    for piece in found:
+        element = piece.holder
+        while element and (element := page.above[element]) not in outer:
+            outer.add(element)
+    first, last = min(p.holder for p in content), max(p.holder for p in content)
+    element = first
+    while element and (element not in outer or page.last[element] < last):
+        element = page.above[element]
+    return element
 
 
-def main_text(page: str | None) -> str:
+def main_text(html_text: str | None) -> str:
     """The blocks of the article, joined by line feeds; empty when the page has no text.
 
     The article is the innermost element that holds all content and the headline before it.
     """
-    found = _without_asides(pieces(page or ""))
-    if not found:
+    page = Page(html_text or "")
+    found = _without_asides(page)
+    content = [p for p in _content(found) if p.text.strip()] if found else []
+    content += _headline(page, found, content[0].block) if content else []
+    if not content:
         return ""
-    content = [p for p in _content(found) if p.text.strip()]
-    content += _headline(found, content[0].block) if content else []
-    # A single paragraph is not an article: the innermost holder is sought among elements that hold others.
-    shared = {h for p in found for h in p.holders[:-1]}
-    for piece in content:
-        shared.intersection_update(piece.holders)
-    inner = max(shared, default=None)
+    article = _article(page, found, content)
     blocks: dict[int, list[str]] = defaultdict(list)
     for piece in found:
-        if inner is None or inner in piece.holders:
+        if page.holds(article, piece):
             blocks[piece.block].append(piece.text)
     lines = (" ".join("".join(parts).split()) for parts in blocks.values())
     return "\n".join(line for line in lines if line)
