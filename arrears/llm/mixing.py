@@ -20,7 +20,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from arrears.llm.staging import staged
+from arrears.llm.staging import free_name, staged
 
 BLOCK_WORDS = 128
 SHARD_BLOCKS = 4096
@@ -158,8 +158,9 @@ def mixed_texts(docs: DataFrame, seed: int = 7) -> DataFrame:
     """
     sized = staged(docs.select("doc_id", "source", n_words(F.col("text")).alias("size")), "document-sizes")
     taken, _ = taken_ranges(sized, seed)
-    parts = taken.groupBy("doc_id", "pass").agg(F.array_sort(F.collect_list(F.struct("first", "words"))).alias("_parts"))
-    rows = docs.join(parts.drop("pass"), "doc_id").select(*docs.columns, "_parts")
+    ranges = free_name(docs, "ranges")
+    parts = taken.groupBy("doc_id", "pass").agg(F.array_sort(F.collect_list(F.struct("first", "words"))).alias(ranges))
+    rows = docs.join(parts.drop("pass"), "doc_id").select(*docs.columns, ranges)
     names = docs.columns
     at = names.index("text")
 
