@@ -12,6 +12,7 @@ Texts repeat most of their words, so a task keeps what recent words encode to.
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import os
 import unicodedata
@@ -21,7 +22,9 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, functions as F
 
+# Parts of texts that a task remembers, and how many of them its worker process keeps for the next one.
 KNOWN_PARTS = 400_000
+KEPT_PARTS = 50_000
 _NONE = 1 << 60
 
 
@@ -62,7 +65,8 @@ class WordBpe:
         self.pairs: dict[int, int] = {}  # two ids in one number, to the rank of their merge
         for rank, (a, b) in enumerate(merges):
             self.pairs.setdefault(self.ids[a] << 20 | self.ids[b], rank)
-        self.known_words = KnownParts(lambda word: " ".join(map(str, self.encode_word(word))))
+        # Plain words are parts as well and are known as such; here are the others.
+        self.known_words = KnownParts(self.word_ids)
         self.known = KnownParts(self.encode_part)
 
     def words(self, text: str) -> Iterator[str | int]:
@@ -127,17 +131,32 @@ class WordBpe:
     def encode_part(self, part: str) -> str:
         """The ids of a part of a text that stands between spaces."""
         if part.isascii() and part.isalpha():
-            return self.known_words[part.lower()]
-        ids = (str(w) if isinstance(w, int) else self.known_words[w] for w in self.words(part))
+            return self.word_ids(part) if part.islower() else self.known[part.lower()]
+        ids = (
+            str(w) if isinstance(w, int) else (self.known if w.isascii() and w.isalpha() else self.known_words)[w]
+            for w in self.words(part)
+        )
         return " ".join(filter(None, ids))
 
+    def word_ids(self, word: str) -> str:
+        """The ids of one lower-case word, as text."""
+        return " ".join(map(str, self.encode_word(word)))
+
+    def rest(self) -> None:
+        """Give back most of the memory, as the process may wait or do other work after a task."""
+        self.known.shrink()
+        self.known_words.shrink()
+
     def decode(self, ids: str) -> str:
         """The tokens of these ids joined by one space, as the file names no decoder."""
         return " ".join(map(self.tokens.__getitem__, ids.split()))
 
 
 class KnownParts(dict):
-    """Parts of texts that a task has met and their ids; starts afresh when full."""
+    """Parts of texts that a task has met and their ids; when full it forgets all but the first ones.
+
+    Common parts turn up early, so the first ones are those that save the most work.
+    """
 
     def __init__(self, encode: Callable[[str], str]) -> None:
         super().__init__()
@@ -147,10 +166,18 @@ class KnownParts(dict):
         ids = self.encode(part)
         if len(part) <= 64:
             if len(self) >= KNOWN_PARTS:
-                self.clear()
+                self.shrink()
             self[part] = ids
         return ids
 
+    def shrink(self) -> None:
+        """Forget all but the first KEPT_PARTS."""
+        if len(self) <= KEPT_PARTS:
+            return
+        kept = list(itertools.islice(self.items(), KEPT_PARTS))
+        self.clear()
+        self.update(kept)
+
 
 @functools.lru_cache(maxsize=2)
 def word_bpe(config: str) -> WordBpe:
@@ -179,6 +206,13 @@ def encoded(docs: DataFrame, tokenizer: str | None = None, text_col: str = "text
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = word_bpe(config.value)
+        try:
+            yield from encode_all(bpe, batches)
+        finally:
+            bpe.rest()
+            pa.default_memory_pool().release_unused()
+
+    def encode_all(bpe: WordBpe, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.get_field_index(text_col)
             for first in range(0, batch.num_rows, 256):
