@@ -95,62 +95,83 @@ class Attention:
         seen = np.hstack((before, ids))
         gap = np.arange(WINDOW)[:, None] + CONTEXT - np.arange(WINDOW + CONTEXT)
         bias = np.where(gap >= 0, self.near[np.maximum(gap, 0)], _MASKED)
-        scores = self.query[ids] @ self.key[seen].transpose(0, 2, 1)
+        scores = self.query.take(ids, 0) @ self.key.take(seen, 0).transpose(0, 2, 1)
         scores += bias
         scores[first, :, :CONTEXT] = _MASKED
         weights = np.exp(np.minimum(scores, 30, out=scores), out=scores)
-        weights /= weights.sum(-1, keepdims=True)
+        weights /= _row_sums(weights)[..., None]
         return seen, gap, weights
 
+    def _states(self, ids: np.ndarray, weights: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """What the output layers see of every token: its state, and a one for the bias."""
+        out = np.ones((*ids.shape, WIDTH + 1), np.float32)
+        np.add(self.rest.take(ids, 0), weights @ values, out=out[..., :WIDTH])
+        return out.reshape(-1, WIDTH + 1)
+
     def log_probabilities(self, ids: np.ndarray, first: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """Natural log probability of each wanted token after the tokens before it."""
         seen, _, weights = self._attend(ids, first)
-        state = (self.rest[ids] + weights @ self.value[seen]).reshape(-1, WIDTH)
+        state = self._states(ids, weights, self.value.take(seen, 0))
         wanted = wanted.reshape(-1)
-        group = wanted // CLASS
-        logits = state @ self.classes[:-1] + self.classes[-1]
-        out = logits[np.arange(len(wanted)), group] - np.log(np.exp(logits).sum(-1))
-        for c, at in self._by_class(group):
-            logits = state[at] @ self.members[c, :-1] + self.members[c, -1]
-            out[at] += logits[np.arange(len(at)), wanted[at] % CLASS] - np.log(np.exp(logits).sum(-1))
+        every = np.arange(len(wanted))
+        order, parts = self._by_class(wanted // CLASS)
+        logits = self._member_logits(state.take(order, 0), parts)
+        inner = logits[every, wanted[order] % CLASS] - np.log(_row_sums(np.exp(logits, out=logits)))
+        logits = state @ self.classes
+        out = logits[every, wanted // CLASS] - np.log(_row_sums(np.exp(logits, out=logits)))
+        out[order] += inner
         return out
 
     def gradients(self, ids: np.ndarray, first: np.ndarray, wanted: np.ndarray, real: np.ndarray) -> list[np.ndarray]:
         """Gradients of the mean negative log probability over the real (not padded) tokens."""
         seen, gap, weights = self._attend(ids, first)
-        values = self.value[seen]
-        state = (self.rest[ids] + weights @ values).reshape(-1, WIDTH)
+        values = self.value.take(seen, 0)
+        state = self._states(ids, weights, values)
         wanted, real = wanted.reshape(-1), (real.reshape(-1) / max(1, real.sum())).astype(np.float32)
         grads = [np.zeros_like(p) for p in self.parts()]
-        group = wanted // CLASS
 
         def softmax_error(logits: np.ndarray, right: np.ndarray, weight: np.ndarray) -> np.ndarray:
             share = np.exp(np.minimum(logits, 60, out=logits), out=logits)
-            share *= (weight / share.sum(-1))[:, None]
+            share *= (weight / _row_sums(share))[:, None]
             share[np.arange(len(right)), right] -= weight
             return share
 
-        error = softmax_error(state @ self.classes[:-1] + self.classes[-1], group, real)
-        grads[5][:-1], grads[5][-1] = state.T @ error, error.sum(0)
+        order, parts = self._by_class(wanted // CLASS)
+        sorted_state = state.take(order, 0)
+        error = softmax_error(self._member_logits(sorted_state, parts), wanted[order] % CLASS, real[order])
+        sorted_back = np.empty((len(order), WIDTH), np.float32)
+        for c, part in parts:
+            np.matmul(sorted_state[part].T, error[part], out=grads[6][c])
+            np.matmul(error[part], self.members[c, :-1].T, out=sorted_back[part])
+        error = softmax_error(state @ self.classes, wanted // CLASS, real)
+        np.matmul(state.T, error, out=grads[5])
         back = error @ self.classes[:-1].T
-        for c, at in self._by_class(group):
-            error = softmax_error(state[at] @ self.members[c, :-1] + self.members[c, -1], wanted[at] % CLASS, real[at])
-            grads[6][c, :-1], grads[6][c, -1] = state[at].T @ error, error.sum(0)
-            back[at] += error @ self.members[c, :-1].T
+        back[order] += sorted_back
         back = back.reshape(*ids.shape, WIDTH)
         error = back @ values.transpose(0, 2, 1)
-        error -= (error * weights).sum(-1, keepdims=True)
+        error -= _row_sums(error * weights)[..., None]
         error *= weights
-        _add_rows(ids, (grads[0], error @ self.key[seen]), (grads[3], back))
-        _add_rows(seen, (grads[1], error.transpose(0, 2, 1) @ self.query[ids]), (grads[2], weights.transpose(0, 2, 1) @ back))
+        _add_rows(ids, (grads[0], error @ self.key.take(seen, 0)), (grads[3], back))
+        _add_rows(seen, (grads[1], error.transpose(0, 2, 1) @ self.query.take(ids, 0)), (grads[2], weights.transpose(0, 2, 1) @ back))
         grads[4][:] = np.bincount(np.maximum(gap, 0).ravel(), np.where(gap >= 0, error.sum(0), 0).ravel(), len(self.near))
         return grads
 
-    def _by_class(self, group: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each class that occurs, with the places that have it."""
+    def _by_class(self, group: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+        """The places in order of their class, and where each class that occurs lies in that order."""
         order = np.argsort(group.astype(np.uint8), kind="stable")
-        bounds = np.searchsorted(group[order], np.arange(len(self.members) + 1))
-        return ((c, order[a:b]) for c, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if a < b)
+        bounds = np.concatenate(([0], np.cumsum(np.bincount(group, minlength=len(self.members))))).tolist()
+        return order, [(c, slice(a, b)) for c, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if a < b]
+
+    def _member_logits(self, sorted_state: np.ndarray, parts: list[tuple[int, slice]]) -> np.ndarray:
+        out = np.empty((len(sorted_state), CLASS), np.float32)
+        for c, part in parts:
+            np.matmul(sorted_state[part], self.members[c], out=out[part])
+        return out
+
+
+def _row_sums(x: np.ndarray) -> np.ndarray:
+    """Sums over the last axis; for short rows a product with ones is faster than a sum."""
+    return (x.reshape(-1, x.shape[-1]) @ np.ones(x.shape[-1], x.dtype)).reshape(x.shape[:-1])
 
 
 def _add_rows(ids: np.ndarray, *pairs: tuple[np.ndarray, np.ndarray]) -> None:
@@ -160,7 +181,7 @@ def _add_rows(ids: np.ndarray, *pairs: tuple[np.ndarray, np.ndarray]) -> None:
     ids = ids[order]
     heads = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1])))
     for table, values in pairs:
-        table[ids[heads]] += np.add.reduceat(values.reshape(-1, WIDTH)[order], heads, axis=0)
+        table[ids[heads]] += np.add.reduceat(values.reshape(-1, WIDTH).take(order, 0), heads, axis=0)
 
 
 def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
